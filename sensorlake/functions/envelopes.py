@@ -129,3 +129,18 @@ def envelope_columns() -> list[Column]:
         data_kind.alias("data_kind"),
         F.when(is_string(ts), as_text(ts)).alias("ts_text"),
     ]
+
+
+def with_envelope_fields(messages: DataFrame, keep: list[str] | None = None,
+                         extra: list[Column] | None = None) -> DataFrame:
+    """``keep`` columns of the messages plus the envelope columns (and ``extra``).
+
+    The parsed columns come out of a one-row ``inline`` generator. Catalyst
+    never pushes a filter on generated columns below the generator, so a
+    later filter or join on ``device_code`` runs on the parsed value instead
+    of being rewritten into a second, inlined copy of the whole parse.
+    """
+    env = with_envelope(messages)
+    keep = list(messages.columns) if keep is None else keep
+    parsed = envelope_columns() + list(extra or [])
+    return env.select(*keep, F.inline(F.array(F.struct(*parsed))))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.envelopes import (
-    NOTIFICATION_CON, as_text, embedded_object, envelope_columns, field, truthy, with_envelope)
+    NOTIFICATION_CON, as_text, embedded_object, field, truthy, with_envelope_fields)
 from sensorlake.functions.hexcodec import is_well_formed_hex
 from sensorlake.functions.timestamps import parse_event_time
 from sensorlake.functions.timeutil import floor_minute
@@ -23,7 +23,7 @@ OUTCOMES = ("too_large", "rate_limited", "malformed_json", "empty_payload", "unp
 
 def parse_envelopes(messages: DataFrame) -> DataFrame:
     """Device name, hex data and time text from every message shape."""
-    return with_envelope(messages).select("message_id", *envelope_columns())
+    return with_envelope_fields(messages, ["message_id"])
 
 
 def parse_notifications(messages: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def event_time(ts_text: Column, received_at: Column) -> list[Column]:
 
 def normalize_timestamps(messages: DataFrame) -> DataFrame:
     """UTC event time per message, falling back to its arrival time."""
-    env = with_envelope(messages).select("message_id", "received_at", *envelope_columns())
+    env = with_envelope_fields(messages, ["message_id", "received_at"])
     return env.select("message_id", *event_time(F.col("ts_text"), F.col("received_at")))
 
 
@@ -102,21 +102,21 @@ def listed_codes(allowlist: DataFrame) -> DataFrame:
 
 
 def route(messages: DataFrame, allowlist: DataFrame, devices: DataFrame,
-          limit: int = RATE_LIMIT, max_bytes: int = MAX_BYTES,
-          admitted: DataFrame | None = None) -> DataFrame:
+          limit: int = RATE_LIMIT, max_bytes: int = MAX_BYTES) -> DataFrame:
     """Every message with its parsed fields, ``device_id`` and ``outcome``.
 
-    ``admitted``, when given, carries rate-limit decisions already made (by a
-    stream's stateful limiter) as ``message_id, admitted``; otherwise the batch
-    rate limit decides.
+    Messages that already carry ``admitted`` (decided by a stream's stateful
+    limiter across micro-batches) keep it; otherwise the batch rate limit
+    decides.
     """
-    if admitted is None:
-        limited = rate_limit(messages, limit, max_bytes)
+    if "admitted" in messages.columns:
+        limited = messages
     else:
-        limited = messages.join(admitted, "message_id", "left")
-    env = with_envelope(limited)
+        limited = rate_limit(messages, limit, max_bytes)
     nonempty = F.coalesce(truthy(F.col("_doc")), F.lit(False))
-    parsed = env.select("*", *envelope_columns(), nonempty.alias("_nonempty"))
+    parsed = with_envelope_fields(limited, extra=[
+        F.col("_doc").isNull().alias("_malformed"), F.col("_obj").alias("_is_obj"),
+        nonempty.alias("_nonempty")])
     codes = listed_codes(allowlist)
     catalog = devices.select(F.col("code").alias("_catalog_code"), "device_id")
     joined = (parsed.join(codes, parsed.device_code == codes._listed_code, "left")
@@ -124,9 +124,9 @@ def route(messages: DataFrame, allowlist: DataFrame, devices: DataFrame,
     data = F.col("encoded_data")
     outcome = (F.when(oversize(F.col("content_length"), max_bytes), "too_large")
                .when(F.col("admitted") == F.lit(False), "rate_limited")
-               .when(F.col("_doc").isNull(), "malformed_json")
+               .when(F.col("_malformed"), "malformed_json")
                .when(~F.col("_nonempty"), "empty_payload")
-               .when(~F.col("_obj") | F.col("device_code").isNull()
+               .when(~F.col("_is_obj") | F.col("device_code").isNull()
                      | (F.col("data_kind") == "missing"), "unparseable")
                .when(F.col("_listed_code").isNull(), "unknown_device")
                .when((F.col("data_kind") != "string") | ~is_well_formed_hex(data), "invalid_data")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.operators import decode, timeseries
+from sensorlake.operators import decode, retention, timeseries
 from sensorlake.plans.params import DEFAULT_AS_OF, DEFAULT_DEVICE_CODE
 from sensorlake.sources.tables import read_tables
 
@@ -82,3 +82,28 @@ def decode_wide(spark: SparkSession, location: str) -> DataFrame:
 def decode_long(spark: SparkSession, location: str) -> DataFrame:
     tables = read_tables(spark, location, "readings", "devices", "device_sensors", "sensors")
     return decode.decode_long(*tables)
+
+
+def retain_hourly(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    (readings,) = read_tables(spark, location, "readings")
+    return retention.retain_hourly(readings, as_of)
+
+
+def retain_daily(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    (readings,) = read_tables(spark, location, "readings")
+    return retention.retain_daily(readings, as_of)
+
+
+def retain_weekly(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    (readings,) = read_tables(spark, location, "readings")
+    return retention.retain_weekly(readings, as_of)
+
+
+def retain_tiered(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    (readings,) = read_tables(spark, location, "readings")
+    return retention.retain_tiered(readings, as_of)
+
+
+def retention_report(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    (readings,) = read_tables(spark, location, "readings")
+    return retention.retention_report(readings, as_of)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorlake import schemas
 
@@ -42,5 +43,5 @@ def scan_tables(spark: SparkSession, location: str) -> dict[str, DataFrame]:
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """Read a readings store written by :func:`sensorlake.sources.storage.write_readings_store`."""
-    schema = schemas.READINGS.add("reading_date", "date")
+    schema = T.StructType([*schemas.READINGS.fields, T.StructField("reading_date", T.DateType())])
     return spark.read.schema(schema).parquet(path)
