@@ -217,3 +217,27 @@ def missing_devices(allowlist: DataFrame, devices: DataFrame) -> DataFrame:
     return codes.join(devices.select(F.col("code").alias("device_code")), "device_code",
                       "left_anti")
 
+
+
+VALIDATE_PAYLOADS_SQL = """
+SELECT reading_id, coalesce(regexp_full_match(encoded_data, '([0-9A-Fa-f]{2})+'), false) AS is_valid
+FROM readings
+"""
+
+FILTER_OVERSIZE_SQL = """
+SELECT * FROM messages WHERE content_length IS NULL OR content_length <= 5242880
+"""
+
+RATE_LIMIT_SQL = """
+SELECT message_id,
+  CASE WHEN content_length > 5242880 THEN NULL
+       ELSE row_number() OVER (PARTITION BY client_ip, date_trunc('minute', received_at),
+                                            coalesce(content_length, 0) > 5242880
+                               ORDER BY received_at, message_id) <= 1000 END AS admitted
+FROM messages
+"""
+
+MISSING_DEVICES_SQL = """
+SELECT DISTINCT device_code FROM allowlist
+WHERE device_code NOT IN (SELECT code FROM devices WHERE code IS NOT NULL)
+"""

@@ -216,3 +216,55 @@ def webhook_monitor_report(readings: DataFrame, devices: DataFrame, events: Data
         F.to_json(F.struct("level", "kind", "device_code", "message")).alias("detail"))
     return reduce(DataFrame.unionByName, [state, totals, activity, outcomes, successes, recent])
 
+
+
+THRESHOLD_STATUS_SQL = """
+WITH t(metric, warning, critical) AS (VALUES ('disk', 80.0, 90.0), ('memory', 80.0, 90.0),
+                                             ('cpu_temp', 70.0, 80.0))
+SELECT m.entity, m.ts, m.metric, m.value,
+  CASE WHEN m.value IS NULL THEN NULL WHEN m.value > t.critical THEN 'critical'
+       WHEN m.value > t.warning THEN 'warning' ELSE 'good' END AS status
+FROM metrics m JOIN t ON t.metric = m.metric
+"""
+
+ISSUE_COUNTS_SQL = """
+WITH r(metric, lim) AS (VALUES ('memory', 80.0), ('swap', 50.0), ('cpu_temp', 75.0), ('disk', 85.0))
+SELECT m.entity, m.ts,
+  count(DISTINCT CASE WHEN m.value > r.lim THEN m.metric END)::BIGINT AS issues
+FROM metrics m LEFT JOIN r ON r.metric = m.metric
+GROUP BY m.entity, m.ts
+"""
+
+HOST_HEALTH_REPORT_SQL = """
+WITH s AS (
+  SELECT entity, ts,
+    max(CASE WHEN metric = 'disk' THEN value END) AS disk,
+    max(CASE WHEN metric = 'memory' THEN value END) AS memory,
+    max(CASE WHEN metric = 'swap' THEN value END) AS swap,
+    max(CASE WHEN metric = 'cpu_temp' THEN value END) AS cpu_temp
+  FROM metrics GROUP BY entity, ts),
+l AS (SELECT * FROM s WHERE ts = (SELECT max(ts) FROM metrics m WHERE m.entity = s.entity)),
+g AS (SELECT *,
+  CASE WHEN disk > 90 THEN 2 WHEN disk > 80 THEN 1 WHEN disk IS NOT NULL THEN 0 END AS gd,
+  CASE WHEN memory > 90 THEN 2 WHEN memory > 80 THEN 1 WHEN memory IS NOT NULL THEN 0 END AS gm,
+  CASE WHEN cpu_temp > 80 THEN 2 WHEN cpu_temp > 70 THEN 1 WHEN cpu_temp IS NOT NULL THEN 0 END AS gc
+  FROM l)
+SELECT entity, ts, disk, memory, swap, cpu_temp,
+  CASE greatest(coalesce(gd, -1), coalesce(gm, -1), coalesce(gc, -1))
+       WHEN 2 THEN 'critical' WHEN 1 THEN 'warning' WHEN 0 THEN 'good' END AS status,
+  ((coalesce(memory > 80, false))::INT + (coalesce(swap > 50, false))::INT
+   + (coalesce(cpu_temp > 75, false))::INT + (coalesce(disk > 85, false))::INT)::BIGINT AS issues
+FROM g
+"""
+
+DEPLOYMENT_CHECK_SQL = """
+SELECT 'devices_registered' AS check_name, count(*)::BIGINT AS observed, count(*) > 0 AS passed
+FROM devices
+UNION ALL
+SELECT 'allowlist_covered', count(*)::BIGINT, count(*) = 0 FROM (
+  SELECT DISTINCT device_code FROM allowlist
+  WHERE device_code NOT IN (SELECT code FROM devices WHERE code IS NOT NULL))
+UNION ALL
+SELECT 'recent_ingest', count(*)::BIGINT, count(*) > 0 FROM readings
+WHERE ts >= TIMESTAMP '2026-03-01 00:00:00' - INTERVAL 5 MINUTE
+"""

@@ -124,7 +124,7 @@ def daily_average_raw(readings: DataFrame, devices: DataFrame, as_of, code: str
     digits = F.col("encoded_data").rlike(r"\A[0-9]{1,28}\z")
     number = F.when(digits, F.col("encoded_data").cast("decimal(28,0)"))
     per_day = (recent.groupBy("device_id", F.to_date("ts").alias("day"))
-               .agg(F.avg(number).cast("double").alias("avg_encoded"),
+               .agg((F.sum(number).cast("double") / F.count(number)).alias("avg_encoded"),
                     F.min("ts").alias("sample_time")))
     return (per_day.join(devices_with_code(devices, code).select("device_id", "code"), "device_id")
             .select("code", "day", "avg_encoded", "sample_time")
@@ -159,3 +159,112 @@ def daily_average_decoded(readings: DataFrame, devices: DataFrame, device_sensor
                     "avg_value", "n", "sample_time")
             .orderBy(F.col("day").desc(), "code", "sensor_order"))
 
+
+
+# Oracles over the tables as views, with as_of 2026-03-01 00:00:00.
+
+LATEST_READINGS_SQL = """
+SELECT d.code, r.reading_id, z.zone_code, r.encoded_data, r.ts
+FROM (SELECT *, row_number() OVER (PARTITION BY device_id
+                                   ORDER BY ts DESC NULLS LAST, reading_id DESC) AS rn
+      FROM readings) r
+JOIN devices d ON d.device_id = r.device_id
+JOIN zones z ON z.zone_id = d.zone_id
+WHERE r.rn = 1
+"""
+
+
+def _word_sql(k: str) -> str:
+    text = f"substr(encoded_data, 4 * ({k}) - 3, 4)"
+    return (f"CASE WHEN ({k}) >= 1 AND regexp_full_match({text}, '[0-9A-Fa-f]{{4}}') "
+            f"THEN ('0x' || {text})::INTEGER END")
+
+
+LATEST_DECODED_SQL = f"""
+WITH l AS ({LATEST_READINGS_SQL}),
+w AS (SELECT *, {_word_sql('1')} AS w1, {_word_sql('2')} AS w2, {_word_sql('3')} AS w3,
+             {_word_sql('4')} AS w4 FROM l)
+SELECT code, zone_code, reading_id, ts, encoded_data,
+  CASE WHEN code LIKE 'CZ%' OR code LIKE 'MZ%' OR code LIKE 'SZ%' THEN w1 / 100.0 END AS ph,
+  CASE WHEN code LIKE 'CZ%' THEN w2 / 10.0 END AS moisture,
+  CASE WHEN code LIKE 'CZ%' THEN w3 / 100.0
+       WHEN code LIKE 'MZ%' OR code LIKE 'SZ%' THEN w2 / 100.0 END AS ec,
+  CASE WHEN code LIKE 'CZ%' THEN w4 / 10.0
+       WHEN code LIKE 'MZ%' OR code LIKE 'SZ%' THEN w3 / 10.0
+       WHEN code LIKE 'GZ%' THEN w1 / 10.0 END AS temperature,
+  CASE WHEN code LIKE 'GZ%' THEN w2 / 10.0 END AS humidity,
+  CASE WHEN code LIKE 'GZ%' THEN w3 * 1.0 END AS light
+FROM w
+"""
+
+LATEST_FOR_DEVICE_SQL = """
+SELECT r.encoded_data, r.ts FROM readings r JOIN devices d ON d.device_id = r.device_id
+WHERE d.code = 'CZ101' ORDER BY r.ts DESC NULLS LAST, r.reading_id DESC LIMIT 1
+"""
+
+DEVICE_HISTORY_SQL = """
+SELECT r.reading_id, d.code, r.encoded_data, r.ts FROM readings r
+JOIN devices d ON d.device_id = r.device_id
+WHERE r.ts >= TIMESTAMP '2026-03-01 00:00:00' - INTERVAL 24 HOUR
+"""
+
+SAMPLE_4H_SQL = """
+SELECT code, bucket_start, reading_id, encoded_data, ts FROM (
+  SELECT d.code, date_trunc('day', r.ts) + INTERVAL 4 HOUR * (hour(r.ts) // 4) AS bucket_start,
+         r.reading_id, r.encoded_data, r.ts,
+         row_number() OVER (PARTITION BY r.device_id, date_trunc('day', r.ts) + INTERVAL 4 HOUR * (hour(r.ts) // 4)
+                            ORDER BY r.ts DESC, r.reading_id DESC) AS rn
+  FROM readings r JOIN devices d ON d.device_id = r.device_id
+  WHERE r.ts >= TIMESTAMP '2026-03-01 00:00:00' - INTERVAL 24 HOUR) WHERE rn = 1
+"""
+
+RECENT_READINGS_SQL = """
+SELECT r.reading_id, d.code, r.encoded_data, r.ts FROM readings r
+JOIN devices d ON d.device_id = r.device_id
+WHERE r.ts >= TIMESTAMP '2026-03-01 00:00:00' - INTERVAL 1 HOUR
+ORDER BY r.ts DESC, r.reading_id DESC LIMIT 10
+"""
+
+READING_COUNTS_SQL = """
+SELECT count(*)::BIGINT AS total,
+  count_if(ts >= TIMESTAMP '2026-03-01 00:00:00' - INTERVAL 5 MINUTE)::BIGINT AS last_5m,
+  count_if(ts >= TIMESTAMP '2026-03-01 00:00:00' - INTERVAL 1 HOUR)::BIGINT AS last_1h,
+  count_if(ts >= TIMESTAMP '2026-03-01 00:00:00' - INTERVAL 24 HOUR)::BIGINT AS last_24h
+FROM readings
+"""
+
+DEVICE_ACTIVITY_SQL = """
+SELECT d.code AS device,
+  (SELECT count(*) FROM readings r WHERE r.device_id = d.device_id
+     AND r.ts >= TIMESTAMP '2026-03-01 00:00:00' - INTERVAL 1 HOUR)::BIGINT AS last_1h,
+  (SELECT count(*) FROM readings r WHERE r.device_id = d.device_id
+     AND r.ts >= TIMESTAMP '2026-03-01 00:00:00' - INTERVAL 24 HOUR)::BIGINT AS last_24h,
+  (SELECT max(ts) FROM readings r WHERE r.device_id = d.device_id) AS latest
+FROM devices d
+"""
+
+DAILY_AVERAGE_RAW_SQL = """
+SELECT d.code, r.ts::DATE AS day,
+  avg(CASE WHEN regexp_full_match(r.encoded_data, '[0-9]{1,28}')
+           THEN r.encoded_data::DECIMAL(38,0) END)::DOUBLE AS avg_encoded,
+  min(r.ts) AS sample_time
+FROM readings r JOIN devices d ON d.device_id = r.device_id
+WHERE r.ts >= TIMESTAMP '2026-03-01 00:00:00' - INTERVAL 7 DAY
+GROUP BY d.code, r.ts::DATE
+"""
+
+DECODED_HISTORY_SQL = f"""
+SELECT r.reading_id, ds.device_sensor_id, d.code, r.ts, ds.sensor_order, s.sensor_type,
+  ({_word_sql('ds.sensor_order')}) / s.divisor AS value
+FROM readings r JOIN devices d ON d.device_id = r.device_id
+JOIN device_sensors ds ON ds.device_id = d.device_id
+JOIN sensors s ON s.sensor_id = ds.sensor_id
+WHERE r.ts >= TIMESTAMP '2026-03-01 00:00:00' - INTERVAL 7 DAY
+"""
+
+DAILY_AVERAGE_DECODED_SQL = f"""
+SELECT code, ts::DATE AS day, device_sensor_id, sensor_order, sensor_type,
+  avg(value) AS avg_value, count(value)::BIGINT AS n, min(ts) AS sample_time
+FROM ({DECODED_HISTORY_SQL}) h
+GROUP BY code, ts::DATE, device_sensor_id, sensor_order, sensor_type
+"""
