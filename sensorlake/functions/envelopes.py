@@ -26,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.functions.columns import computed_once
+
 CIN_CON = '$["m2m:cin"].con'
 NOTIFICATION_CON = '$["m2m:sgn"].nev.rep["m2m:cin"].con'
 
@@ -143,4 +145,4 @@ def with_envelope_fields(messages: DataFrame, keep: list[str] | None = None,
     env = with_envelope(messages)
     keep = list(messages.columns) if keep is None else keep
     parsed = envelope_columns() + list(extra or [])
-    return env.select(*keep, F.inline(F.array(F.struct(*parsed))))
+    return computed_once(env, keep, parsed)

@@ -7,8 +7,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake.functions.columns import computed_once
 from sensorlake.functions.timeutil import as_timestamp, ts_lit
 
+__all__ = ["computed_once", "since", "before", "newest_first", "oldest_first", "top1",
+           "devices_with_code"]
+
 
 def since(readings: DataFrame, lower: dt.datetime | str, column: str = "ts") -> DataFrame:
     """Rows with ``column >= lower``: inclusive, no upper bound, null times excluded.
@@ -62,3 +66,4 @@ def top1(df: DataFrame, window: Window) -> DataFrame:
 def devices_with_code(devices: DataFrame, code: str | None) -> DataFrame:
     """All devices, or those whose code equals ``code`` exactly."""
     return devices if code is None else devices.where(F.col("code") == F.lit(code))
+

@@ -15,6 +15,7 @@ from sensorlake.functions.envelopes import (
 from sensorlake.functions.hexcodec import is_well_formed_hex
 from sensorlake.functions.timestamps import parse_event_time
 from sensorlake.functions.timeutil import floor_minute
+from sensorlake.operators.common import computed_once
 from sensorlake.plans.params import MAX_BYTES, MAX_PAYLOAD_CHARS, RATE_LIMIT
 
 OUTCOMES = ("too_large", "rate_limited", "malformed_json", "empty_payload", "unparseable",
@@ -29,7 +30,7 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
 def parse_notifications(messages: DataFrame) -> DataFrame:
     """Messages carrying a subscription notification, unwrapped."""
     inner = embedded_object(field(F.try_parse_json(F.col("body")), NOTIFICATION_CON))
-    unwrapped = messages.select("message_id", inner.alias("_inner")).where(
+    unwrapped = computed_once(messages, ["message_id"], [inner.alias("_inner")]).where(
         F.col("_inner").isNotNull())
     dn = F.nullif(F.try_variant_get(F.col("_inner"), "$.deviceName", "string"), F.lit(""))
     dev = F.nullif(F.try_variant_get(F.col("_inner"), "$.device", "string"), F.lit(""))

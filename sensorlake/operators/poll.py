@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.envelopes import CIN_CON, embedded_object, field, is_object, is_string
-from sensorlake.operators.common import top1
+from sensorlake.operators.common import computed_once, top1
 
 POLL_KEY = ["run_id", "app_name", "device_code"]
 
@@ -28,8 +28,8 @@ def first_usable_attempts(poll_responses: DataFrame) -> DataFrame:
     """
     doc = F.try_parse_json(F.when(F.col("http_status") == 200, F.col("body")))
     inner = embedded_object(field(F.when(is_object(doc), doc), CIN_CON))
-    usable = poll_responses.select("response_id", *POLL_KEY, "attempt", "fetched_at",
-                                   inner.alias("_inner")).where(F.col("_inner").isNotNull())
+    usable = computed_once(poll_responses, ["response_id", *POLL_KEY, "attempt", "fetched_at"],
+                           [inner.alias("_inner")]).where(F.col("_inner").isNotNull())
     order = Window.partitionBy(*POLL_KEY).orderBy("attempt", "response_id")
     first = top1(usable, order)
     data = field(F.col("_inner"), "$.data")

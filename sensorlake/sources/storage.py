@@ -1,9 +1,9 @@
 """The readings store: Parquet partitioned by ``reading_date``.
 
 Date partitions let time-bounded queries prune whole folders and let
-retention rewrite only the dates it changes. Within a date, rows are range
-partitioned and sorted by device and time, so files are well sized and the
-Parquet statistics on ``device_id`` and ``ts`` skip row groups.
+retention rewrite only the dates it changes. Within a date, files are sized by
+adaptive execution and sorted by device and time, so the Parquet statistics
+on ``device_id`` and ``ts`` skip row groups.
 """
 
 from __future__ import annotations
@@ -18,10 +18,11 @@ STORE_COLUMNS = ["reading_id", "device_id", "ts", "encoded_data", "reading_date"
 
 def _laid_out(readings: DataFrame) -> DataFrame:
     rows = readings if "reading_date" in readings.columns else with_reading_date(readings)
-    # Range partitioning spreads a busy date over several tasks instead of
-    # sending it to one; adaptive execution coalesces the small ranges.
+    # Rebalancing by date lets adaptive execution split a date that holds a
+    # large share of the rows over several tasks (one file each) and coalesce
+    # small dates, so neither a hot date nor many cold ones make bad files.
     return (rows.select(*STORE_COLUMNS)
-            .repartitionByRange("reading_date", "device_id", "ts")
+            .hint("rebalance", "reading_date")
             .sortWithinPartitions("reading_date", "device_id", "ts"))
 
 
