@@ -11,7 +11,7 @@ from sensorlake.functions.columns import computed_once
 from sensorlake.functions.timeutil import as_timestamp, ts_lit
 
 __all__ = ["computed_once", "since", "before", "newest_first", "oldest_first", "top1",
-           "devices_with_code"]
+           "devices_with_code", "readings_of"]
 
 
 def since(readings: DataFrame, lower: dt.datetime | str, column: str = "ts") -> DataFrame:
@@ -67,3 +67,18 @@ def devices_with_code(devices: DataFrame, code: str | None) -> DataFrame:
     """All devices, or those whose code equals ``code`` exactly."""
     return devices if code is None else devices.where(F.col("code") == F.lit(code))
 
+
+def readings_of(readings: DataFrame, devices: DataFrame, code: str | None) -> DataFrame:
+    """Readings, narrowed to one device's id when a code is given.
+
+    The id is looked up first (codes are unique, so at most a few ids) and
+    applied as a literal, which reaches the Parquet scan as a pushed filter:
+    files sorted by device skip every row group of other devices, instead of
+    a full scan followed by a join.
+    """
+    if code is None:
+        return readings
+    ids = [row.device_id for row in devices_with_code(devices, code).select("device_id")
+           .distinct().collect()]
+    return readings.where(F.col("device_id").isin(ids) if ids else F.lit(False))
+

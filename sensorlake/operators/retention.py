@@ -6,12 +6,12 @@ Monday-based week beyond. The passes run in that order, each on the
 survivors of the one before, with one ``as_of`` for all of them.
 
 Because hours nest in days and days in weeks, and every pass keeps the
-earliest row, the three passes collapse into one window: a row in a tier
-survives exactly when the previous row of its device in the same week (by
-``ts`` then ``reading_id``) lies before the start of the row's bucket in the
-coarsest tier it falls in. That previous row also tells which pass removes
-it. The window is keyed by device and week, so a busy device spreads over
-many tasks, and rows newer than the first cutoff never enter it.
+earliest row, the passes need no sequence of rewrites. The hourly pass is a
+top-1 per device and hour. On its survivors, a row in a later tier survives
+exactly when the previous survivor of its device in the same week (by ``ts``
+then ``reading_id``) lies before the start of the row's bucket in the
+coarsest tier it falls in; that previous row also tells which pass removes
+it. Rows newer than the first cutoff never enter either step.
 """
 
 from __future__ import annotations
@@ -75,31 +75,44 @@ def nests(policy) -> bool:
                for a, b in zip(policy, policy[1:]))
 
 
-def retention_flags(readings: DataFrame, as_of, policy=DEFAULT_POLICY) -> DataFrame:
-    """Every reading with ``removed_by``: the index of the pass that removes it, or null.
-
-    Needs a nesting policy (see :func:`nests`); the result equals running the
-    passes one after another.
-    """
-    if not policy or not nests(policy):
-        raise ValueError("retention_flags needs tiers whose buckets nest; use retain_sequential")
+def split_tiered(readings: DataFrame, as_of, policy=DEFAULT_POLICY) -> tuple[DataFrame, DataFrame]:
+    """``(rest, tiered)``: rows no pass touches (newer than the first cutoff or
+    without a time) and rows older than the first cutoff."""
     first_cutoff = ts_lit(policy[0].cutoff(as_of))
     tiered = readings.where(F.col("ts") < first_cutoff)
     rest = readings.where((F.col("ts") >= first_cutoff) | F.col("ts").isNull())
+    return rest, tiered
+
+
+def tiered_survivors(tiered: DataFrame, as_of, policy=DEFAULT_POLICY) -> DataFrame:
+    """Survivors of the first pass, with ``removed_by``: the index of the later
+    pass that removes the row, or null when it survives them all.
+
+    The first pass is a top-1 per device and finest bucket, which Spark limits
+    before the shuffle, so a device holding a third of all rows sends at most
+    one row per bucket and map task. Its survivors hold at most one row per
+    device and finest bucket, so the window of the later passes, keyed by
+    device and coarsest bucket, stays small however busy the device.
+    """
+    if not policy or not nests(policy):
+        raise ValueError("tiered_survivors needs tiers whose buckets nest; use retain_sequential")
+    finest = FLOORS[policy[0].unit]
+    first = top1(tiered.withColumn("_bucket", finest(F.col("ts"))),
+                 oldest_first("device_id", "_bucket")).drop("_bucket")
+    removed: Column = F.lit(None).cast("int")
+    if len(policy) == 1:
+        return first.withColumn("removed_by", removed)
     coarsest = FLOORS[policy[-1].unit]
     window = Window.partitionBy("device_id", coarsest(F.col("ts"))).orderBy("ts", "reading_id")
-    prev_ts = F.lag("ts").over(window)
-    flagged = tiered.withColumn("_prev_ts", prev_ts)
-    removed: Column = F.lit(None).cast("int")
-    # The first pass (in order) whose cutoff the row is older than and whose
-    # bucket already holds an earlier row removes it.
-    for index in range(len(policy) - 1, -1, -1):
+    flagged = first.withColumn("_prev_ts", F.lag("ts").over(window))
+    # The first later pass (in order) whose cutoff the row is older than and
+    # whose bucket already holds an earlier row removes it.
+    for index in range(len(policy) - 1, 0, -1):
         tier = policy[index]
         hit = ((F.col("ts") < ts_lit(tier.cutoff(as_of)))
                & (F.col("_prev_ts") >= FLOORS[tier.unit](F.col("ts"))))
         removed = F.when(hit, F.lit(index)).otherwise(removed)
-    flagged = flagged.withColumn("removed_by", removed).drop("_prev_ts")
-    return rest.withColumn("removed_by", F.lit(None).cast("int")).unionByName(flagged)
+    return flagged.withColumn("removed_by", removed).drop("_prev_ts")
 
 
 def retain_sequential(readings: DataFrame, as_of, policy=DEFAULT_POLICY) -> DataFrame:
@@ -114,22 +127,45 @@ def retain_tiered(readings: DataFrame, as_of, policy=DEFAULT_POLICY) -> DataFram
     """Readings that survive the policy's passes, unchanged."""
     if not nests(policy):
         return retain_sequential(readings, as_of, policy)
-    flags = retention_flags(readings.select(*READING_COLUMNS), as_of, policy)
-    return flags.where(F.col("removed_by").isNull()).select(*READING_COLUMNS)
+    rest, tiered = split_tiered(readings.select(*READING_COLUMNS), as_of, policy)
+    kept = tiered_survivors(tiered, as_of, policy).where(F.col("removed_by").isNull())
+    return rest.unionByName(kept.select(*READING_COLUMNS))
+
+
+def _one_row(parts: list[tuple[str, DataFrame]]) -> DataFrame:
+    """Fold single-count frames ``(name, df with column n)`` into one row."""
+    tagged = [df.select(F.lit(name).alias("_k"), F.col("n")) for name, df in parts]
+    union = tagged[0]
+    for other in tagged[1:]:
+        union = union.unionByName(other)
+    return union.agg(*[F.coalesce(F.sum(F.when(F.col("_k") == name, F.col("n"))), F.lit(0))
+                       .cast("bigint").alias(name) for name, _ in parts])
+
+
+def pass_deletions(readings: DataFrame, as_of, policy=DEFAULT_POLICY) -> DataFrame:
+    """One row with the rows each pass removes, named ``hourly_deleted`` and so on."""
+    _, tiered = split_tiered(readings.select("reading_id", "device_id", "ts"), as_of, policy)
+    survivors = tiered_survivors(tiered, as_of, policy)
+    names = [f"{PASS_NAMES[t.unit]}_deleted" for t in policy]
+    counts = _one_row([("tiered", tiered.agg(F.count(F.lit(1)).alias("n"))),
+                       ("first", survivors.agg(F.count(F.lit(1)).alias("n")))]
+                      + [(names[i], survivors.agg(F.count_if(F.col("removed_by") == i)
+                                                  .alias("n")))
+                         for i in range(1, len(policy))])
+    return counts.select((F.col("tiered") - F.col("first")).alias(names[0]), *names[1:])
 
 
 def retention_report(readings: DataFrame, as_of, policy=DEFAULT_POLICY) -> DataFrame:
-    """Rows before and after retention and rows deleted, in one aggregate."""
-    flags = retention_flags(readings.select("reading_id", "device_id", "ts"), as_of, policy)
-    return flags.agg(F.count(F.lit(1)).alias("total_before"),
-                     F.count_if(F.col("removed_by").isNull()).alias("total_after"),
-                     F.count_if(F.col("removed_by").isNotNull()).alias("deleted"))
-
-
-def removed_per_pass(flags: DataFrame, policy=DEFAULT_POLICY) -> list[Column]:
-    """Aggregate columns counting the rows each pass removes."""
-    return [F.count_if(F.col("removed_by") == index).alias(f"{PASS_NAMES[tier.unit]}_deleted")
-            for index, tier in enumerate(policy)]
+    """Rows before and after retention and rows deleted."""
+    cols = readings.select("reading_id", "device_id", "ts")
+    rest, tiered = split_tiered(cols, as_of, policy)
+    kept = tiered_survivors(tiered, as_of, policy).where(F.col("removed_by").isNull())
+    counts = _one_row([("before", cols.agg(F.count(F.lit(1)).alias("n"))),
+                       ("rest", rest.agg(F.count(F.lit(1)).alias("n"))),
+                       ("kept", kept.agg(F.count(F.lit(1)).alias("n")))])
+    after = F.col("rest") + F.col("kept")
+    return counts.select(F.col("before").alias("total_before"), after.alias("total_after"),
+                         (F.col("before") - after).alias("deleted"))
 
 
 def _passes_sql(as_of_sql: str) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.hexcodec import decode_wide_columns, word
 from sensorlake.functions.timeutil import floor_hours, minus, ts_lit
-from sensorlake.operators.common import devices_with_code, newest_first, since, top1
+from sensorlake.operators.common import devices_with_code, newest_first, readings_of, since, top1
 from sensorlake.operators.decode import sensor_layouts
 
 DAY = dt.timedelta(days=1)
@@ -47,7 +47,7 @@ def latest_decoded(readings: DataFrame, devices: DataFrame, zones: DataFrame) ->
 def latest_for_device(readings: DataFrame, devices: DataFrame, code: str) -> DataFrame:
     """Newest reading of one device; empty for unknown and silent devices alike."""
     device = devices_with_code(devices, code).select("device_id")
-    return (readings.join(device, "device_id")
+    return (readings_of(readings, devices, code).join(device, "device_id")
             .orderBy(F.col("ts").desc_nulls_last(), F.col("reading_id").desc())
             .limit(1)
             .select("encoded_data", "ts"))
@@ -56,7 +56,7 @@ def latest_for_device(readings: DataFrame, devices: DataFrame, code: str) -> Dat
 def device_history(readings: DataFrame, devices: DataFrame, as_of, code: str | None = None,
                    lookback: dt.timedelta = DAY) -> DataFrame:
     """Raw readings with ``ts >= as_of - lookback``, newest first."""
-    recent = since(readings, minus(as_of, lookback))
+    recent = since(readings_of(readings, devices, code), minus(as_of, lookback))
     return (recent.join(devices_with_code(devices, code).select("device_id", "code"), "device_id")
             .select("reading_id", "code", "encoded_data", "ts")
             .orderBy(F.col("ts").desc(), F.col("reading_id").desc()))
@@ -65,7 +65,7 @@ def device_history(readings: DataFrame, devices: DataFrame, as_of, code: str | N
 def sample_4h(readings: DataFrame, devices: DataFrame, as_of, code: str | None = None,
               lookback: dt.timedelta = DAY, step_hours: int = 4) -> DataFrame:
     """Newest reading per device and ``step_hours`` bucket from midnight of the last day."""
-    recent = since(readings, minus(as_of, lookback)).select(
+    recent = since(readings_of(readings, devices, code), minus(as_of, lookback)).select(
         "reading_id", "device_id", "ts", "encoded_data")
     bucketed = recent.withColumn("bucket_start", floor_hours(F.col("ts"), step_hours))
     newest = top1(bucketed, newest_first("device_id", "bucket_start"))
@@ -120,7 +120,7 @@ def daily_average_raw(readings: DataFrame, devices: DataFrame, as_of, code: str
     hex payloads such as ``01E2`` would otherwise be read as numbers in
     exponent notation.
     """
-    recent = since(readings, minus(as_of, dt.timedelta(days=days)))
+    recent = since(readings_of(readings, devices, code), minus(as_of, dt.timedelta(days=days)))
     digits = F.col("encoded_data").rlike(r"\A[0-9]{1,28}\z")
     number = F.when(digits, F.col("encoded_data").cast("decimal(28,0)"))
     per_day = (recent.groupBy("device_id", F.to_date("ts").alias("day"))
@@ -149,7 +149,8 @@ def daily_average_decoded(readings: DataFrame, devices: DataFrame, device_sensor
                           sensors: DataFrame, as_of, code: str | None = None,
                           days: int = 7) -> DataFrame:
     """Daily mean of each decoded sensor value per device over the trailing days."""
-    history = decoded_history(readings, devices_with_code(devices, code), device_sensors,
+    history = decoded_history(readings_of(readings, devices, code),
+                              devices_with_code(devices, code), device_sensors,
                               sensors, as_of, dt.timedelta(days=days))
     return (history.groupBy("code", F.to_date("ts").alias("day"), "device_sensor_id",
                             "sensor_order", "sensor_type")

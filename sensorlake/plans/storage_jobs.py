@@ -136,31 +136,36 @@ def apply_retention_to_store(spark: SparkSession, store: str, as_of, work: str,
                              policy=retention.DEFAULT_POLICY) -> dict[int, int]:
     """Thin the store in place and return the rows each pass removed.
 
-    Only partitions up to the first cutoff's date are read (partition pruning),
-    and only dates that lose rows are rewritten, so a second run with the same
-    ``as_of`` reads the history once and writes nothing.
+    Only partitions up to the first cutoff's date are read (partition
+    pruning). Survivors of the first pass are staged once; per-date counts of
+    the old rows and of their survivors (one row per date, so bounded by the
+    calendar, not the data) tell which dates change. Only those dates are
+    rewritten, so a second run with the same ``as_of`` writes nothing.
     """
     first_cutoff = as_timestamp(as_of) - dt.timedelta(days=policy[0].older_than_days)
     history = storage.open_store(spark, store).where(
         F.col("reading_date") <= F.lit(first_cutoff.date()))
-    flags = retention.retention_flags(history, as_of, policy)
-    per_date = (flags.groupBy("reading_date", "removed_by").agg(F.count(F.lit(1)).alias("n"))
-                .collect())
-    removed_by_pass = {i: 0 for i in range(len(policy))}
-    changed, kept_dates = set(), set()
-    for row in per_date:
-        if row.removed_by is None:
-            kept_dates.add(row.reading_date)
-        else:
-            removed_by_pass[row.removed_by] += row.n
-            changed.add(row.reading_date)
+    rest, tiered = retention.split_tiered(history, as_of, policy)
+    flagged = storage.staged(spark, retention.tiered_survivors(tiered, as_of, policy),
+                             f"{work}/first-pass-survivors")
+    old_per_date = {r.reading_date: r.n for r in tiered.groupBy("reading_date").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    kept = flagged.where(F.col("removed_by").isNull())
+    kept_per_date = {r.reading_date: r.n for r in kept.groupBy("reading_date").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    later = {r.removed_by: r.n for r in flagged.where(F.col("removed_by").isNotNull())
+             .groupBy("removed_by").agg(F.count(F.lit(1)).alias("n")).collect()}
+    removed_by_pass = {i: later.get(i, 0) for i in range(len(policy))}
+    removed_by_pass[0] = sum(old_per_date.values()) - flagged.count()
+    changed = sorted(d for d, n in old_per_date.items() if n > kept_per_date.get(d, 0))
     if not changed:
         return removed_by_pass
-    survivors = flags.where(F.col("removed_by").isNull() & F.col("reading_date").isin(
-        *sorted(changed))).select(*storage.STORE_COLUMNS)
-    staged = storage.staged(spark, survivors, f"{work}/retention-survivors")
-    emptied = sorted(changed - kept_dates)
-    storage.replace_dates(spark, store, staged, emptied)
+    in_changed = F.col("reading_date").isin(*changed)
+    new_content = rest.where(in_changed).unionByName(
+        kept.where(in_changed).select(*storage.STORE_COLUMNS))
+    staged = storage.staged(spark, new_content, f"{work}/rewritten-dates")
+    still_there = {r.reading_date for r in staged.select("reading_date").distinct().collect()}
+    storage.replace_dates(spark, store, staged, [d for d in changed if d not in still_there])
     return removed_by_pass
 
 

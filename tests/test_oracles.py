@@ -48,8 +48,8 @@ CASES = {
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def tables(request, data_root):
-    location = str(data_root / request.param) if request.param != "odd" else \
-        str(data_root.parent / "odd") if not (data_root / "odd").exists() else str(data_root / "odd")
+    """The medium tables, and the small copy with nulls, repeats and dangling keys."""
+    location = str(data_root / request.param)
     return location, connect(location)
 
 

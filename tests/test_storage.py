@@ -60,8 +60,7 @@ def test_retention_is_idempotent(spark, boundary):
 
 
 def test_passes_report_their_deletions(spark, boundary):
-    flags = retention.retention_flags(boundary, AS_OF)
-    counts = flags.agg(*retention.removed_per_pass(flags)).first()
+    counts = retention.pass_deletions(boundary, AS_OF).first()
     # Pass 1 removes 9 and 12, pass 2 removes 5 and 8, pass 3 removes 3 and 4.
     assert (counts.hourly_deleted, counts.daily_deleted, counts.weekly_deleted) == (2, 2, 2)
 
