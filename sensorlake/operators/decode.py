@@ -20,15 +20,20 @@ def decode_wide(readings: DataFrame, devices: DataFrame) -> DataFrame:
                          *decode_wide_columns(F.col("code"), F.col("encoded_data")))
 
 
-def sensor_layouts(devices: DataFrame, device_sensors: DataFrame,
-                   sensors: DataFrame) -> DataFrame:
-    """Each device's layout rows with the sensor's type, unit and divisor.
+def with_layout(readings: DataFrame, devices: DataFrame, device_sensors: DataFrame,
+                sensors: DataFrame) -> DataFrame:
+    """Readings joined to each layout row of their device, with the sensor's
+    type, unit and divisor and the device's code.
 
-    Bounded by fleet size times sensors per device, so it is the small side of
-    the join to readings; Spark broadcasts it when its size is under the
-    broadcast threshold and shuffles otherwise.
+    The readings are joined to one catalog table at a time, so each join's
+    small side is a plain catalog table whose size Spark knows from its files:
+    Spark broadcasts it while under the broadcast threshold and shuffles
+    otherwise. (Joining the catalog tables first would make Spark estimate
+    their join as a product of sizes and broadcast the readings instead.)
     """
-    return (device_sensors.select("device_sensor_id", "device_id", "sensor_id", "sensor_order")
+    return (readings
+            .join(device_sensors.select("device_sensor_id", "device_id", "sensor_id",
+                                        "sensor_order"), "device_id")
             .join(sensors.select("sensor_id", "sensor_type", "unit", "divisor"), "sensor_id")
             .join(devices.select("device_id", "code"), "device_id"))
 
@@ -36,11 +41,10 @@ def sensor_layouts(devices: DataFrame, device_sensors: DataFrame,
 def decode_long(readings: DataFrame, devices: DataFrame, device_sensors: DataFrame,
                 sensors: DataFrame) -> DataFrame:
     """One row per reading and layout row of its device, with the decoded value."""
-    layout = sensor_layouts(devices, device_sensors, sensors)
+    joined = with_layout(readings.select("reading_id", "device_id", "ts", "encoded_data"),
+                         devices, device_sensors, sensors)
     raw = word(F.col("encoded_data"), F.col("sensor_order"))
-    return (readings.select("reading_id", "device_id", "ts", "encoded_data")
-            .join(layout, "device_id")
-            .withColumn("raw", raw)
+    return (joined.withColumn("raw", raw)
             .select("reading_id", "device_sensor_id", "code", "ts", "sensor_order",
                     "sensor_type", "unit", "raw", "divisor",
                     F.try_divide(F.col("raw").cast("double"), F.col("divisor")).alias("value")))

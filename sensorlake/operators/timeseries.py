@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.hexcodec import decode_wide_columns, word
 from sensorlake.functions.timeutil import floor_hours, minus, ts_lit
 from sensorlake.operators.common import devices_with_code, newest_first, readings_of, since, top1
-from sensorlake.operators.decode import sensor_layouts
+from sensorlake.operators.decode import with_layout
 
 DAY = dt.timedelta(days=1)
 HOUR = dt.timedelta(hours=1)
@@ -137,10 +137,9 @@ def decoded_history(readings: DataFrame, devices: DataFrame, device_sensors: Dat
     """Decoded measurements of the trailing window, one row per reading and sensor."""
     recent = since(readings, minus(as_of, lookback)).select(
         "reading_id", "device_id", "ts", "encoded_data")
-    layout = sensor_layouts(devices, device_sensors, sensors)
     value = F.try_divide(word(F.col("encoded_data"), F.col("sensor_order")).cast("double"),
                          F.col("divisor"))
-    return (recent.join(layout, "device_id")
+    return (with_layout(recent, devices, device_sensors, sensors)
             .select("reading_id", "device_sensor_id", "code", "ts", "sensor_order",
                     "sensor_type", value.alias("value")))
 

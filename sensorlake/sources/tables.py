@@ -14,9 +14,30 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
+# Tables that grow with time; the rest grow with the fleet and stay small.
+FACT_TABLES = ("readings", "messages", "poll_responses", "log_lines", "metrics")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A fact table that arrives as fewer splits than the cluster has cores
+    (a few large row groups, or a small table) would parse and decode in a
+    few tasks while the other cores idle. It is then spread round-robin.
+    A scan that already has enough splits, as any large table does, is left
+    alone, so no shuffle is added at scale. Filters and column pruning still
+    reach the Parquet scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read one table under its declared schema (file or folder of Parquet)."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(location, name))
+    df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(location, name))
+    return spread(df) if name in FACT_TABLES else df
 
 
 def read_tables(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:
