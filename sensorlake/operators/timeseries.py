@@ -161,6 +161,21 @@ def daily_average_decoded(readings: DataFrame, devices: DataFrame, device_sensor
 
 
 
+def silent_devices(devices: DataFrame, readings: DataFrame, as_of,
+                   window: dt.timedelta = DAY) -> DataFrame:
+    """Devices with no reading in the trailing window, with when they were last seen.
+
+    ``last_seen`` is the device's greatest reading time (null when it never
+    reported); ``silent_for`` is ``as_of - last_seen``. Ordered by code.
+    """
+    activity = device_activity(devices, readings, as_of)
+    since_window = ts_lit(minus(as_of, window))
+    return (activity.where(F.col("latest").isNull() | (F.col("latest") < since_window))
+            .select("device", F.col("latest").alias("last_seen"),
+                    (ts_lit(as_of) - F.col("latest")).alias("silent_for"))
+            .orderBy("device"))
+
+
 # Oracles over the tables as views, with as_of 2026-03-01 00:00:00.
 
 LATEST_READINGS_SQL = """
@@ -268,3 +283,11 @@ SELECT code, ts::DATE AS day, device_sensor_id, sensor_order, sensor_type,
 FROM ({DECODED_HISTORY_SQL}) h
 GROUP BY code, ts::DATE, device_sensor_id, sensor_order, sensor_type
 """
+
+SILENT_DEVICES_SQL = """
+SELECT d.code AS device, max(r.ts) AS last_seen,
+       TIMESTAMP '2026-03-01 00:00:00' - max(r.ts) AS silent_for
+FROM devices d LEFT JOIN readings r ON r.device_id = d.device_id
+GROUP BY d.device_id, d.code
+HAVING max(r.ts) IS NULL OR max(r.ts) < TIMESTAMP '2026-03-01 00:00:00' - INTERVAL 24 HOUR
+"""

@@ -107,3 +107,8 @@ def retain_tiered(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> Da
 def retention_report(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     (readings,) = read_tables(spark, location, "readings")
     return retention.retention_report(readings, as_of)
+
+
+def silent_devices(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    devices, readings = read_tables(spark, location, "devices", "readings")
+    return timeseries.silent_devices(devices, readings, as_of)

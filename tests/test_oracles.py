@@ -43,6 +43,7 @@ CASES = {
     "issue_counts": (catalog_jobs.issue_counts, monitoring.ISSUE_COUNTS_SQL),
     "host_health_report": (catalog_jobs.host_health_report, monitoring.HOST_HEALTH_REPORT_SQL),
     "deployment_check": (catalog_jobs.deployment_check, monitoring.DEPLOYMENT_CHECK_SQL),
+    "silent_devices": (reads.silent_devices, timeseries.SILENT_DEVICES_SQL),
 }
 
 
