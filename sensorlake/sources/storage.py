@@ -63,11 +63,6 @@ def open_store(spark: SparkSession, path: str) -> DataFrame:
     return read_store(spark, path)
 
 
-def store_dates(store: DataFrame) -> DataFrame:
-    """Distinct dates of a store (read from partition values only)."""
-    return store.select("reading_date").distinct()
-
-
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 

@@ -14,8 +14,9 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
-# Tables that grow with time; the rest grow with the fleet and stay small.
-FACT_TABLES = ("readings", "messages", "poll_responses", "log_lines", "metrics")
+# Raw text tables whose every row is parsed (JSON bodies, log lines): their
+# scans are spread over all cores. Other tables are read as they are split.
+PARSED_TABLES = ("messages", "poll_responses", "log_lines")
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def spread(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read one table under its declared schema (file or folder of Parquet)."""
     df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(location, name))
-    return spread(df) if name in FACT_TABLES else df
+    return spread(df) if name in PARSED_TABLES else df
 
 
 def read_tables(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:
