@@ -79,7 +79,7 @@ def test_directory_and_zone_counts(spark, catalog_frames):
     assert [r.code for r in listing] == sorted(c for _, _, c, _ in DEVICES) + ["XZ9"]
     assert {r.code: r.plant_name for r in listing}["GZ1"] is None
     counts = {r.name: r.zone_count for r in catalog.plant_zone_counts(plants, zones).collect()}
-    assert counts == {"Cabai": 4, "Melon": 2, "Selada": 3}
+    assert counts == {"Chili": 4, "Melon": 2, "Lettuce": 3}
 
 
 @settings(max_examples=10, deadline=None)

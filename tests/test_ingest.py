@@ -40,7 +40,7 @@ CASES = [
     ('{"deviceName":"CZ1","data":"0x1F"}', "invalid_data"),
     ('{"deviceName":"CZ1","data":"01F4\\n"}', "invalid_data"),
     ('{"deviceName":"CZ1","data":1234}', "invalid_data"),
-    ('{"deviceName":"Monitoring_Hidroponik","data":"01F4"}', "unregistered_device"),
+    ('{"deviceName":"Probe_NFT_01","data":"01F4"}', "unregistered_device"),
     ('{"deviceName":"CZ1","data":"' + "01F4" * 16 + '"}', "accepted"),
     ('{"deviceName":"CZ1","data":"' + "01F4" * 16 + '01"}', "too_long"),
 ]

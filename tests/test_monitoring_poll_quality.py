@@ -9,6 +9,7 @@ from tests.seed import DEVICES, PLANTS, SENSORS, ZONES, frame
 
 
 def test_log_shapes(spark):
+    # Made-up service log lines in each shape, plus a traceback line and a blank.
     lines = [
         "2025-08-15 10:00:00,123 [INFO] webhook: Webhook processed: CZ1 -> 01F4",
         "2025-08-15 10:00:01,456 [ERROR] MELON/MZ1 - Timeout (attempt 1)",
@@ -62,6 +63,7 @@ def test_health_grades_and_issues(spark):
 
 
 def test_poll_attempts(spark):
+    # Made-up poll responses: server errors, a timeout, malformed and good bodies.
     good = '{"m2m:cin":{"con":"{\\"data\\":\\"01F4006400C8\\"}"}}'
     t = dt.datetime(2026, 2, 28, 0, 0)
     rows = [
@@ -72,10 +74,10 @@ def test_poll_attempts(spark):
         (4, 1, "MELON", "MZ2", 1, 200, t, "<html>"),
         (5, 1, "MELON", "MZ2", 2, 200, t + dt.timedelta(seconds=5), good),
         # well-formed without data ends the retries: no reading
-        (6, 1, "CABAI", "CZ1", 1, 200, t, '{"m2m:cin":{"con":"{\\"x\\":1}"}}'),
-        (7, 1, "CABAI", "CZ1", 2, 200, t, good),
+        (6, 1, "CHILI", "CZ1", 1, 200, t, '{"m2m:cin":{"con":"{\\"x\\":1}"}}'),
+        (7, 1, "CHILI", "CZ1", 2, 200, t, good),
         # non-hex data is stored unchanged
-        (8, 1, "CABAI", "CZ2", 1, 200, t, '{"m2m:cin":{"con":"{\\"data\\":\\"zz\\"}"}}'),
+        (8, 1, "CHILI", "CZ2", 1, 200, t, '{"m2m:cin":{"con":"{\\"data\\":\\"zz\\"}"}}'),
         # device not in the catalog
         (9, 1, "X", "Nope", 1, 200, t, good),
     ]
@@ -91,6 +93,8 @@ def test_poll_attempts(spark):
 
 
 def test_planted_violations(spark):
+    # Catalog rows deliberately broken for the test: long and missing names,
+    # wrong case, dangling keys and repeated keys.
     plants = frame(spark, "plants", PLANTS + [(4, "x" * 51, "tanah", None), (4, None, None, None)])
     zones = frame(spark, "zones", ZONES + [(11, 77, "Z11", None, None), (12, None, "Z12", None, None)])
     devices = frame(spark, "devices", DEVICES + [(20, 99, "CZ1", None)])
