@@ -7,6 +7,8 @@ import json
 from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from sensorlake.operators import retention
 from sensorlake.plans import storage_jobs
@@ -124,3 +126,20 @@ def test_registered_store_jobs_run(spark, sf_small):
         - report.weekly_deleted == report.total_after
     kept = storage_jobs.apply_retention(spark, sf_small).count()
     assert kept == report.total_after
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 3), st.integers(0, 800 * 24 * 60)), min_size=1,
+                max_size=40))
+def test_one_pass_matches_sequential_passes(spark, points):
+    """Random readings over two years: the one-pass plan equals three passes,
+    running it again removes nothing, and the last week is untouched."""
+    as_of = dt.datetime(2026, 3, 1)
+    rows = [(i + 1, device, as_of - dt.timedelta(minutes=minutes), "0001")
+            for i, (device, minutes) in enumerate(points)]
+    readings = frame(spark, "readings", rows)
+    once = retention.retain_tiered(readings, as_of)
+    assert kept_ids(once) == kept_ids(retention.retain_sequential(readings, as_of))
+    assert kept_ids(retention.retain_tiered(once, as_of)) == kept_ids(once)
+    recent = {i + 1 for i, (_, minutes) in enumerate(points) if minutes <= 7 * 24 * 60}
+    assert recent <= set(kept_ids(once))
