@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from sensorlake.operators import ingest
 from tests.seed import ALLOWLIST, DEVICES, frame
@@ -127,3 +129,26 @@ def test_accepted_plus_rejected_is_input(spark, catalog):
     accepted = ingest.accepted_readings(routed).count()
     rejected = ingest.rejected_messages(routed).count()
     assert accepted + rejected == len(CASES)
+
+
+# Made-up message fragments combined at random into bodies, valid or not.
+NAMES = ["CZ1", "MZ1", "cz1", " CZ1", "Probe_NFT_01", "", "Z"]
+DATA = ["01F4", "01f4006400c8", "01F", "0x1F", "ZZZZ", "", "01F4" * 17]
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.one_of(
+    st.builds(lambda n, d: '{"deviceName":"%s","data":"%s"}' % (n, d),
+              st.sampled_from(NAMES), st.sampled_from(DATA)),
+    st.builds(lambda n, d: '{"payload":{"deviceName":"%s","data":"%s"}}' % (n, d),
+              st.sampled_from(NAMES), st.sampled_from(DATA)),
+    st.sampled_from(["{", "{}", "null", "[1,2]", '{"data":7}', '"text"'])), min_size=1,
+    max_size=20))
+def test_every_message_gets_exactly_one_outcome(spark, catalog, bodies):
+    allowlist, devices = catalog
+    routed = ingest.route(messages_frame(spark, bodies), allowlist, devices, limit=5)
+    rows = routed.select("message_id", "outcome").collect()
+    assert sorted(r.message_id for r in rows) == list(range(1, len(bodies) + 1))
+    assert all(r.outcome in ingest.OUTCOMES for r in rows)
+    accepted = ingest.accepted_readings(routed).count()
+    assert accepted + ingest.rejected_messages(routed).count() == len(bodies)
