@@ -21,8 +21,12 @@ def as_timestamp(value: str | dt.datetime) -> dt.datetime:
 
 
 def ts_lit(value: str | dt.datetime) -> Column:
-    """A ``timestamp_ntz`` literal, folded into plans as a constant."""
-    return F.lit(as_timestamp(value)).cast("timestamp_ntz")
+    """A ``timestamp_ntz`` literal, folded into plans as a constant.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift it.
+    """
+    return F.lit(as_timestamp(value).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def minus(as_of: str | dt.datetime, delta: dt.timedelta) -> dt.datetime:

@@ -18,11 +18,12 @@ from sensorlake.functions.timeutil import minus, ts_lit
 from sensorlake.operators.common import newest_first, top1
 from sensorlake.operators.timeseries import device_activity, reading_counts
 
-# Log line shapes: application log, maintenance log and poller log.
-SHAPE_APP = r"\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}),(\d{3}) \[([^\]]*)\] (.*)\z"
-SHAPE_MAINT = r"\A\[(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\] (.*)\z"
-SHAPE_POLL = r"\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}) - (.*)\z"
-LOGGER_PREFIX = r"\A([A-Za-z0-9_.\-]+): (.*)\z"
+# Log line shapes: application log, maintenance log and poller log. (?s) lets
+# the trailing text hold any character, including stray carriage returns.
+SHAPE_APP = r"(?s)\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}),(\d{3}) \[([^\]]*)\] (.*)\z"
+SHAPE_MAINT = r"(?s)\A\[(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\] (.*)\z"
+SHAPE_POLL = r"(?s)\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}) - (.*)\z"
+LOGGER_PREFIX = r"(?s)\A([A-Za-z0-9_.\-]+): (.*)\z"
 POLL_DEVICE = r"\A[^ /]+/([^ /]+) - "
 
 SUCCESS_MARK, ERROR_MARK, RECEIVED_MARK = "✅", "❌", "\U0001f4e8"
