@@ -269,3 +269,57 @@ UNION ALL
 SELECT 'recent_ingest', count(*)::BIGINT, count(*) > 0 FROM readings
 WHERE ts >= TIMESTAMP '2026-03-01 00:00:00' - INTERVAL 5 MINUTE
 """
+
+PARSE_LOGS_SQL = r"""
+WITH s AS (
+  SELECT value,
+    regexp_full_match(value, '(?s)\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3} \[[^\]]*\] .*') AS is_a,
+    regexp_full_match(value, '(?s)\[\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\] .*') AS is_b,
+    regexp_full_match(value, '(?s)\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} - .*') AS is_c
+  FROM log_lines),
+p AS (
+  SELECT value,
+    CASE WHEN is_a THEN try_strptime(substr(value, 1, 19), '%Y-%m-%d %H:%M:%S')
+                        + to_milliseconds(substr(value, 21, 3)::INTEGER)
+         WHEN is_b THEN try_strptime(substr(value, 2, 19), '%Y-%m-%d %H:%M:%S')
+         WHEN is_c THEN try_strptime(substr(value, 1, 19), '%Y-%m-%d %H:%M:%S') END AS ts,
+    CASE WHEN is_a THEN regexp_extract(value, '^[^\[]*\[([^\]]*)\]', 1) END AS level,
+    CASE WHEN is_a THEN regexp_extract(value, '(?s)^[^\]]*\] (.*)$', 1)
+         WHEN is_b OR is_c THEN substr(value, 23) END AS rest
+  FROM s),
+q AS (
+  SELECT value, ts, level,
+    CASE WHEN regexp_full_match(rest, '(?s)[A-Za-z0-9_.\-]+: .*')
+         THEN regexp_extract(rest, '^([A-Za-z0-9_.\-]+): ', 1) END AS logger,
+    CASE WHEN regexp_full_match(rest, '(?s)[A-Za-z0-9_.\-]+: .*')
+         THEN regexp_extract(rest, '(?s)^[A-Za-z0-9_.\-]+: (.*)$', 1)
+         ELSE coalesce(rest, value) END AS message
+  FROM p)
+SELECT value, ts, level, logger, message,
+  CASE WHEN contains(value, '✅') OR contains(value, 'processed:') THEN 'success'
+       WHEN contains(value, '❌') OR coalesce(level IN ('ERROR', 'CRITICAL'), false) THEN 'error'
+       WHEN contains(value, '📨') THEN 'received' ELSE 'other' END AS kind,
+  CASE WHEN contains(value, 'processed: ') THEN regexp_extract(value, 'processed: ([^ ]*)', 1)
+       WHEN regexp_matches(message, '^[^ /]+/[^ /]+ - ')
+       THEN regexp_extract(message, '^[^ /]+/([^ /]+) - ', 1) END AS device_code
+FROM q
+"""
+
+LOG_OUTCOME_COUNTS_SQL = f"""
+SELECT ts::DATE AS day, count_if(kind = 'success')::BIGINT AS successes,
+       count_if(kind = 'error')::BIGINT AS errors
+FROM ({PARSE_LOGS_SQL}) e WHERE ts IS NOT NULL GROUP BY ts::DATE
+"""
+
+LOG_DEVICE_COUNTS_SQL = f"""
+SELECT ts::DATE AS day, device_code, count(*)::BIGINT AS n
+FROM ({PARSE_LOGS_SQL}) e
+WHERE kind = 'success' AND ts IS NOT NULL AND device_code IS NOT NULL
+GROUP BY ts::DATE, device_code
+"""
+
+LOG_TAIL_SQL = f"""
+SELECT ts, level, kind, device_code, message FROM ({PARSE_LOGS_SQL}) e
+WHERE ts IS NOT NULL AND kind IN ('success', 'error', 'received')
+ORDER BY ts DESC, message DESC LIMIT 10
+"""

@@ -106,7 +106,8 @@ def orphan_rows(tables: dict[str, DataFrame], foreign_keys=FOREIGN_KEYS) -> Data
     for child, column, parent, parent_column in foreign_keys:
         df = tables[child]
         keys = tables[parent].select(F.col(parent_column).alias(column)).distinct()
-        missing = df.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
+        missing = (df.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
+                   .select(*df.columns))
         parts.append(missing.select(F.lit(child).alias("child_table"),
                                     F.col(df.columns[0]).cast("bigint").alias("child_key"),
                                     F.lit(column).alias("fk_column"),
@@ -159,29 +160,34 @@ def cascade_delete(tables: dict[str, DataFrame], plant_ids=(), sensor_ids=()
     """
     plants, zones, devices = tables["plants"], tables["zones"], tables["devices"]
     sensors, layouts, readings = tables["sensors"], tables["device_sensors"], tables["readings"]
+
+    def matching(df: DataFrame, keys: DataFrame, column: str, how: str) -> DataFrame:
+        # A join on a column name lists that column first; keep the table's order.
+        return df.join(keys, column, how).select(*df.columns)
+
     gone_plants = plants.where(F.col("plant_id").isin(list(plant_ids))).select("plant_id")
-    gone_zones = zones.join(gone_plants, "plant_id", "left_semi").select("zone_id")
-    gone_devices = devices.join(gone_zones, "zone_id", "left_semi").select("device_id")
+    gone_zones = matching(zones, gone_plants, "plant_id", "left_semi").select("zone_id")
+    gone_devices = matching(devices, gone_zones, "zone_id", "left_semi").select("device_id")
     gone_sensors = sensors.where(F.col("sensor_id").isin(list(sensor_ids))).select("sensor_id")
     layout_flags = (layouts
                     .join(gone_devices.withColumn("_by_device", F.lit(True)), "device_id", "left")
                     .join(gone_sensors.withColumn("_by_sensor", F.lit(True)), "sensor_id", "left"))
     layout_gone = F.coalesce(F.col("_by_device"), F.col("_by_sensor"), F.lit(False))
     removed = {
-        "plants": plants.join(gone_plants, "plant_id", "left_semi"),
-        "zones": zones.join(gone_zones, "zone_id", "left_semi"),
-        "devices": devices.join(gone_devices, "device_id", "left_semi"),
-        "sensors": sensors.join(gone_sensors, "sensor_id", "left_semi"),
+        "plants": matching(plants, gone_plants, "plant_id", "left_semi"),
+        "zones": matching(zones, gone_zones, "zone_id", "left_semi"),
+        "devices": matching(devices, gone_devices, "device_id", "left_semi"),
+        "sensors": matching(sensors, gone_sensors, "sensor_id", "left_semi"),
         "device_sensors": layout_flags.where(layout_gone).select(*layouts.columns),
-        "readings": readings.join(gone_devices, "device_id", "left_semi"),
+        "readings": matching(readings, gone_devices, "device_id", "left_semi"),
     }
     survivors = {
-        "plants": plants.join(gone_plants, "plant_id", "left_anti"),
-        "zones": zones.join(gone_zones, "zone_id", "left_anti"),
-        "devices": devices.join(gone_devices, "device_id", "left_anti"),
-        "sensors": sensors.join(gone_sensors, "sensor_id", "left_anti"),
+        "plants": matching(plants, gone_plants, "plant_id", "left_anti"),
+        "zones": matching(zones, gone_zones, "zone_id", "left_anti"),
+        "devices": matching(devices, gone_devices, "device_id", "left_anti"),
+        "sensors": matching(sensors, gone_sensors, "sensor_id", "left_anti"),
         "device_sensors": layout_flags.where(~layout_gone).select(*layouts.columns),
-        "readings": readings.join(gone_devices, "device_id", "left_anti"),
+        "readings": matching(readings, gone_devices, "device_id", "left_anti"),
     }
     listing = reduce(DataFrame.unionByName, [
         df.select(F.lit(name).alias("table_name"), F.col(df.columns[0]).cast("bigint").alias("row_key"))
@@ -238,3 +244,14 @@ def _constraints_sql() -> str:
 
 
 CHECK_CONSTRAINTS_SQL = _constraints_sql()
+
+CATALOG_QUALITY_AUDIT_SQL = f"""
+SELECT 'constraint' AS audit, table_name, row_key, rule AS detail, 1::BIGINT AS n
+FROM ({CHECK_CONSTRAINTS_SQL}) c
+UNION ALL
+SELECT 'orphan', child_table, child_key, fk_column || '=' || fk_value::VARCHAR, 1::BIGINT
+FROM ({ORPHAN_ROWS_SQL}) o
+UNION ALL
+SELECT 'duplicate', table_name, NULL::BIGINT, key_columns || '=' || key_value, n
+FROM ({DUPLICATE_KEYS_SQL}) d
+"""

@@ -168,7 +168,8 @@ def retention_report(readings: DataFrame, as_of, policy=DEFAULT_POLICY) -> DataF
                          (F.col("before") - after).alias("deleted"))
 
 
-def _passes_sql(as_of_sql: str) -> str:
+def passes_sql(as_of_sql: str) -> str:
+    """DuckDB CTEs p1, p2, p3: the survivors of the three passes, one after another."""
     steps = []
     source = "readings"
     for name, days, unit in (("p1", 7, "hour"), ("p2", 90, "day"), ("p3", 365, "week")):
@@ -186,9 +187,9 @@ def _passes_sql(as_of_sql: str) -> str:
 
 
 # Oracle: the three passes of the default policy run one after another.
-RETAIN_TIERED_SQL = _passes_sql("TIMESTAMP '2026-03-01 00:00:00'") + "\nSELECT * FROM p3"
+RETAIN_TIERED_SQL = passes_sql("TIMESTAMP '2026-03-01 00:00:00'") + "\nSELECT * FROM p3"
 
-RETENTION_REPORT_SQL = (_passes_sql("TIMESTAMP '2026-03-01 00:00:00'") + """
+RETENTION_REPORT_SQL = (passes_sql("TIMESTAMP '2026-03-01 00:00:00'") + """
 SELECT (SELECT count(*) FROM readings)::BIGINT AS total_before,
        (SELECT count(*) FROM p3)::BIGINT AS total_after,
        ((SELECT count(*) FROM readings) - (SELECT count(*) FROM p3))::BIGINT AS deleted""")

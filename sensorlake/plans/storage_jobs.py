@@ -258,3 +258,31 @@ def export_json(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> Data
     docs = spark.read.text(f"{work}/documents")
     return docs.select(F.get_json_object("value", "$.device_code").alias("code"),
                        F.col("value").alias("doc"))
+
+
+SCAN_TABLES_SQL = """
+SELECT reading_id, device_id, ts, encoded_data, ts::DATE AS reading_date FROM readings
+"""
+
+NIGHTLY_MAINTENANCE_SQL = retention.passes_sql("TIMESTAMP '2026-03-01 00:00:00'") + """
+SELECT TIMESTAMP '2026-03-01 00:00:00' AS as_of,
+  (SELECT count(*) FROM readings)::BIGINT AS total_before,
+  ((SELECT count(*) FROM readings) - (SELECT count(*) FROM p1))::BIGINT AS hourly_deleted,
+  ((SELECT count(*) FROM p1) - (SELECT count(*) FROM p2))::BIGINT AS daily_deleted,
+  ((SELECT count(*) FROM p2) - (SELECT count(*) FROM p3))::BIGINT AS weekly_deleted,
+  (SELECT count(*) FROM p3)::BIGINT AS total_after
+"""
+
+CASCADE_DELETE_SQL = """
+WITH gp AS (SELECT plant_id FROM plants WHERE plant_id IN (1)),
+gz AS (SELECT zone_id FROM zones WHERE plant_id IN (SELECT plant_id FROM gp)),
+gd AS (SELECT device_id FROM devices WHERE zone_id IN (SELECT zone_id FROM gz)),
+gs AS (SELECT sensor_id FROM sensors WHERE sensor_id IN (7))
+SELECT 'plants' AS table_name, plant_id AS row_key FROM plants WHERE plant_id IN (SELECT plant_id FROM gp)
+UNION ALL SELECT 'zones', zone_id FROM zones WHERE zone_id IN (SELECT zone_id FROM gz)
+UNION ALL SELECT 'devices', device_id FROM devices WHERE device_id IN (SELECT device_id FROM gd)
+UNION ALL SELECT 'sensors', sensor_id FROM sensors WHERE sensor_id IN (SELECT sensor_id FROM gs)
+UNION ALL SELECT 'device_sensors', device_sensor_id FROM device_sensors
+  WHERE device_id IN (SELECT device_id FROM gd) OR sensor_id IN (SELECT sensor_id FROM gs)
+UNION ALL SELECT 'readings', reading_id FROM readings WHERE device_id IN (SELECT device_id FROM gd)
+"""

@@ -6,7 +6,7 @@ import pytest
 
 from sensorlake.operators import catalog, decode, ingest, monitoring, quality, retention
 from sensorlake.operators import timeseries
-from sensorlake.plans import catalog_jobs, ingest_jobs, reads
+from sensorlake.plans import catalog_jobs, ingest_jobs, reads, storage_jobs
 from tests.oracle import assert_same, connect
 
 CASES = {
@@ -44,6 +44,15 @@ CASES = {
     "host_health_report": (catalog_jobs.host_health_report, monitoring.HOST_HEALTH_REPORT_SQL),
     "deployment_check": (catalog_jobs.deployment_check, monitoring.DEPLOYMENT_CHECK_SQL),
     "silent_devices": (reads.silent_devices, timeseries.SILENT_DEVICES_SQL),
+    "parse_logs": (catalog_jobs.parse_logs, monitoring.PARSE_LOGS_SQL),
+    "log_outcome_counts": (catalog_jobs.log_outcome_counts, monitoring.LOG_OUTCOME_COUNTS_SQL),
+    "log_device_counts": (catalog_jobs.log_device_counts, monitoring.LOG_DEVICE_COUNTS_SQL),
+    "log_tail": (catalog_jobs.log_tail, monitoring.LOG_TAIL_SQL),
+    "catalog_quality_audit": (catalog_jobs.catalog_quality_audit,
+                              quality.CATALOG_QUALITY_AUDIT_SQL),
+    "scan_tables": (storage_jobs.scan_tables, storage_jobs.SCAN_TABLES_SQL),
+    "cascade_delete": (storage_jobs.cascade_delete, storage_jobs.CASCADE_DELETE_SQL),
+    "nightly_maintenance": (storage_jobs.nightly_maintenance, storage_jobs.NIGHTLY_MAINTENANCE_SQL),
 }
 
 
