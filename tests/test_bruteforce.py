@@ -281,3 +281,85 @@ def test_ingest_poll_responses(spark, medium):
     got = {tuple(r) for r in poll.ingest_poll_responses(frames["poll_responses"],
                                                         frames["devices"]).collect()}
     assert got == want
+
+
+def _named(rows):
+    out = {}
+    for m in rows["messages"]:
+        name = envelope(m.body)[2]
+        if name is not None and as_text(name) is not None:
+            out[m.message_id] = as_text(name)
+    return out
+
+
+def test_name_lookups(spark, medium):
+    frames, rows = medium
+    named = _named(rows)
+    codes = {d.code: d.device_id for d in rows["devices"]}
+    first_app = {}
+    for a in sorted(rows["allowlist"], key=lambda a: (a.app_order, a.app_name)):
+        first_app.setdefault(a.device_code, a.app_name)
+    resolved = {(r.message_id, r.device_code, r.device_id) for r in ingest.resolve_device_ids(
+        frames["messages"], frames["devices"]).collect()}
+    assert {t for t in resolved if t[0] in named} == {
+        (i, n, codes[n]) for i, n in named.items() if n in codes}
+    known = {(r.message_id, r.device_code) for r in ingest.filter_known_devices(
+        frames["messages"], frames["allowlist"]).collect()}
+    assert {t for t in known if t[0] in named} == {
+        (i, n) for i, n in named.items() if n in first_app}
+    apps = {r.message_id: r.app_name for r in ingest.attach_application(
+        frames["messages"], frames["allowlist"]).collect()}
+    assert {i: a for i, a in apps.items() if i in named} == {
+        i: first_app.get(n) for i, n in named.items()}
+
+
+def test_parse_notifications(spark, medium):
+    frames, rows = medium
+    want = {}
+    for m in rows["messages"]:
+        try:
+            doc = strict_json(m.body)
+        except Invalid:
+            continue
+        inner = _embedded(_at(doc, "m2m:sgn", "nev", "rep", "m2m:cin", "con"))
+        if inner is None:
+            continue
+        name = inner.get("deviceName")
+        name = name if name not in (None, "") else inner.get("device")
+        data = inner.get("data")
+        want[m.message_id] = (as_text(name) if name not in (None, "") else None,
+                              data if isinstance(data, str) and data else None)
+    got = {r.message_id: (r.device_code, r.encoded_data) for r in
+           ingest.parse_notifications(frames["messages"]).collect()}
+    assert got == want
+
+
+def test_quarantine_report(spark, medium):
+    frames, rows = medium
+    outcome = {r.message_id: r.outcome for r in ingest.route_messages(
+        frames["messages"], frames["allowlist"], frames["devices"]).collect()}
+    groups = defaultdict(list)
+    for m in rows["messages"]:
+        groups[(m.received_at.date(), outcome[m.message_id])].append(m.client_ip)
+    want = {k: (len(v), len(set(v))) for k, v in groups.items()}
+    got = {(r.day, r.outcome): (r.n, r.clients) for r in ingest.quarantine_report(
+        frames["messages"], frames["allowlist"], frames["devices"]).collect()}
+    assert got == want
+
+
+def test_poll_run_summary(spark, medium):
+    frames, rows = medium
+    stored = {(r.run_id, r.response_id) for r in poll.ingest_poll_responses(
+        frames["poll_responses"], frames["devices"]).collect()}
+    by_response = {r.response_id: r for r in rows["poll_responses"]}
+    pairs = defaultdict(set)
+    for r in rows["poll_responses"]:
+        pairs[r.run_id].add((r.app_name, r.device_code))
+    ok = defaultdict(set)
+    for run_id, response_id in stored:
+        r = by_response[response_id]
+        ok[run_id].add((r.app_name, r.device_code))
+    want = {run: (len(ok[run]), len(p)) for run, p in pairs.items()}
+    got = {r.run_id: (r.successful, r.total) for r in poll.poll_run_summary(
+        frames["poll_responses"], frames["devices"]).collect()}
+    assert got == want
