@@ -3,9 +3,9 @@
 Messages landed as files are read as a stream, rate limited across
 micro-batches by a stateful limiter, and routed per micro-batch against the
 catalog as it is at that moment (the allowlist and devices are re-read for
-every batch). Accepted readings and quarantined rejects are written per batch
-id, so a replay after a failure rewrites the same batch instead of storing it
-twice. No watermark drops late event times; the only watermark is on arrival
+every batch). Accepted readings (partitioned by reading date, then batch id)
+and quarantined rejects are written per batch id, so a replay after a failure
+rewrites the same batch instead of storing it twice. No watermark drops late event times; the only watermark is on arrival
 time and expires rate counters.
 """
 
@@ -33,7 +33,8 @@ def start_stream_ingest(spark: SparkSession, source_dir: str, catalog_location:
         allowlist, devices = read_tables(spark, catalog_location, "allowlist", "devices")
         routed = ingest.route(batch, allowlist, devices, limit, max_bytes).persist()
         try:
-            write_batch(ingest.accepted_readings(routed), batch_id, f"{out_dir}/readings")
+            write_batch(ingest.accepted_readings(routed), batch_id, f"{out_dir}/readings",
+                        by_date="ts")
             write_batch(ingest.rejected_messages(routed), batch_id, f"{out_dir}/quarantine")
         finally:
             routed.unpersist()

@@ -26,7 +26,8 @@ def start_stream_poll_ingest(spark: SparkSession, source_dir: str, catalog_locat
 
     def process(batch: DataFrame, batch_id: int) -> None:
         devices = read_table(spark, catalog_location, "devices")
-        write_batch(poll.ingest_poll_responses(batch, devices), batch_id, f"{out_dir}/readings")
+        write_batch(poll.ingest_poll_responses(batch, devices), batch_id, f"{out_dir}/readings",
+                    by_date="ts")
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else \

@@ -13,7 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+def write_batch(df: DataFrame, batch_id: int, path: str, by_date: str | None = None) -> None:
+    """Write one micro-batch under ``batch_id=<n>``, replacing a replayed batch.
+
+    With ``by_date`` (a timestamp column), rows are first partitioned by its
+    calendar date, ``reading_date=<d>/batch_id=<n>``, so readers prune by date
+    while replays still replace exactly the leaves their batch wrote.
+    """
+    rows = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    partitions = ["batch_id"]
+    if by_date:
+        rows = rows.withColumn("reading_date", F.to_date(by_date))
+        partitions = ["reading_date", "batch_id"]
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partitions).parquet(path))
