@@ -123,6 +123,19 @@ def threshold_status(metrics: DataFrame, thresholds: DataFrame) -> DataFrame:
                     grade(F.col("value"), F.col("warning"), F.col("critical")).alias("status")))
 
 
+def grade_measurements(measurements: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Decoded measurements graded like host samples.
+
+    ``measurements`` is the long decoded form (one row per reading and sensor,
+    with ``sensor_type`` and ``value``); ``thresholds`` holds ``metric`` rows
+    named by sensor type. Sensors without thresholds give no row.
+    """
+    limits = thresholds.withColumnRenamed("metric", "sensor_type")
+    return (measurements.join(limits, "sensor_type")
+            .withColumn("status", grade(F.col("value"), F.col("warning"), F.col("critical")))
+            .drop("warning", "critical"))
+
+
 def issue_counts(metrics: DataFrame, rules=DEFAULT_ISSUE_RULES) -> DataFrame:
     """Rules broken per host snapshot (all rows of one entity and ts).
 

@@ -35,7 +35,9 @@ def spread(df: DataFrame) -> DataFrame:
     except Exception:
         # Sessions without RDD access (Spark Connect) keep the scan as it is.
         return df
-    return df.repartition(cores) if splits < cores else df
+    # At most 64 tasks per split, so a small table on a big cluster does not
+    # turn into thousands of near-empty tasks.
+    return df.repartition(min(cores, 64 * max(splits, 1))) if splits < cores else df
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:

@@ -136,3 +136,17 @@ def test_cascade_delete(spark):
                           ("readings", 1)])
     assert survivors["zones"].where("zone_id = 10").count() == 1
     assert survivors["readings"].count() == 1
+
+
+def test_grade_measurements(spark):
+    from sensorlake.operators import catalog, decode
+    devices = frame(spark, "devices", DEVICES)
+    sensors = frame(spark, "sensors", SENSORS)
+    layouts = catalog.assign_sensor_layouts(devices, sensors, catalog.templates_frame(spark))
+    readings = frame(spark, "readings", [(1, 1, dt.datetime(2026, 1, 1), "02BC02BC006403E8")])
+    long = decode.decode_long(readings, devices, layouts, sensors)
+    limits = monitoring.thresholds_frame(spark, [("Temperature", 30.0, 40.0), ("pH", 6.5, 7.5)])
+    graded = {r.sensor_type: r.status
+              for r in monitoring.grade_measurements(long, limits).collect()}
+    # pH 7.00 is above 6.5 (warning); temperature 100.0 is above 40 (critical).
+    assert graded == {"pH": "warning", "Temperature": "critical"}
