@@ -79,3 +79,37 @@ def merge_feeds(pushed: DataFrame, polled: DataFrame) -> DataFrame:
     poll = polled.select(F.lit("poll").alias("feed"), F.col("response_id").alias("source_id"),
                          "device_id", "ts", "encoded_data")
     return push.unionByName(poll)
+
+
+# Oracles: the first usable attempt per run, application and device, in DuckDB's JSON functions.
+_FIRST_USABLE_SQL = """
+WITH a AS (
+  SELECT p.*,
+    CASE WHEN http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+         THEN json_extract(body, '$."m2m:cin".con') END AS con_json
+  FROM poll_responses p),
+b AS (SELECT *, CASE WHEN json_type(con_json) = 'VARCHAR' THEN con_json ->> '$' END AS con FROM a),
+c AS (SELECT *, CASE WHEN json_valid(con) AND json_type(con) = 'OBJECT' THEN con END AS inner_obj
+      FROM b),
+u AS (SELECT *, row_number() OVER (PARTITION BY run_id, app_name, device_code
+                                   ORDER BY attempt, response_id) AS rn
+      FROM c WHERE inner_obj IS NOT NULL),
+f AS (SELECT *, json_extract(inner_obj, '$.data') AS data_json FROM u WHERE rn = 1),
+g AS (SELECT f.*, d.device_id FROM f JOIN devices d ON d.code = f.device_code
+      WHERE data_json IS NOT NULL AND json_type(data_json) <> 'NULL')
+"""
+
+INGEST_POLL_RESPONSES_SQL = _FIRST_USABLE_SQL + """
+SELECT response_id, run_id, device_id, fetched_at AS ts,
+  CASE WHEN json_type(data_json) = 'VARCHAR' THEN data_json ->> '$'
+       ELSE data_json::VARCHAR END AS encoded_data
+FROM g
+"""
+
+POLL_RUN_SUMMARY_SQL = _FIRST_USABLE_SQL + """
+SELECT p.run_id, count(DISTINCT g.app_name || chr(0) || g.device_code)::BIGINT AS successful,
+       count(DISTINCT p.app_name || chr(0) || p.device_code)::BIGINT AS total
+FROM poll_responses p
+LEFT JOIN g ON g.run_id = p.run_id AND g.app_name = p.app_name AND g.device_code = p.device_code
+GROUP BY p.run_id
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sensorlake.operators import catalog, decode, ingest, monitoring, quality, retention
+from sensorlake.operators import catalog, decode, ingest, monitoring, poll, quality, retention
 from sensorlake.operators import timeseries
 from sensorlake.plans import catalog_jobs, ingest_jobs, reads, storage_jobs
 from tests.oracle import assert_same, connect
@@ -53,6 +53,8 @@ CASES = {
     "scan_tables": (storage_jobs.scan_tables, storage_jobs.SCAN_TABLES_SQL),
     "cascade_delete": (storage_jobs.cascade_delete, storage_jobs.CASCADE_DELETE_SQL),
     "nightly_maintenance": (storage_jobs.nightly_maintenance, storage_jobs.NIGHTLY_MAINTENANCE_SQL),
+    "ingest_poll_responses": (storage_jobs.ingest_poll_responses, poll.INGEST_POLL_RESPONSES_SQL),
+    "poll_run_summary": (ingest_jobs.poll_run_summary, poll.POLL_RUN_SUMMARY_SQL),
 }
 
 
