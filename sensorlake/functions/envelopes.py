@@ -1,7 +1,7 @@
 """JSON envelope expressions for push messages.
 
-Bodies are parsed once into a VARIANT with ``try_parse_json``, which gives null
-for text that is not JSON and for objects that repeat a key; every field is
+Bodies are parsed into a VARIANT with :func:`strict_json`, which gives null for
+text that is not exactly one JSON value and for objects that repeat a key; every field is
 then read with variant path expressions. Python-style truthiness decides what
 counts as missing: null, ``""``, ``false``, ``0`` and empty containers.
 
@@ -58,15 +58,27 @@ def as_text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
+def strict_json(text: Column) -> Column:
+    """Parse text that is exactly one JSON value; null for any other text.
+
+    The parser stops after the first value, so text after it would be accepted.
+    Inside brackets such text breaks the array or adds an element; a text that
+    closes the bracket itself breaks the object.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    whole = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when(whole & field(listed, "$[1]").isNull(), field(listed, "$[0]"))
+
+
 def embedded_object(text_variant: Column) -> Column:
     """Parse a variant holding JSON object text; null unless it is such text."""
-    parsed = F.try_parse_json(F.when(is_string(text_variant), as_text(text_variant)))
+    parsed = strict_json(F.when(is_string(text_variant), as_text(text_variant)))
     return F.when(is_object(parsed), parsed)
 
 
 def with_envelope(messages: DataFrame, body: str = "body") -> DataFrame:
     """Add ``_doc`` (the parsed body), ``_obj`` and the resolved ``_name``, ``_data``, ``_ts``."""
-    df = messages.withColumn("_doc", F.try_parse_json(F.col(body)))
+    df = messages.withColumn("_doc", strict_json(F.col(body)))
     df = df.withColumn("_obj", is_object(F.col("_doc")))
     d = F.when(F.col("_obj"), F.col("_doc"))
     df = df.select(

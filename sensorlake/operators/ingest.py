@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.envelopes import (
-    NOTIFICATION_CON, as_text, embedded_object, field, truthy, with_envelope_fields)
+    NOTIFICATION_CON, as_text, embedded_object, field, strict_json, truthy, with_envelope_fields)
 from sensorlake.functions.hexcodec import is_well_formed_hex
 from sensorlake.functions.timestamps import parse_event_time
 from sensorlake.functions.timeutil import floor_minute
@@ -29,7 +29,7 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
 
 def parse_notifications(messages: DataFrame) -> DataFrame:
     """Messages carrying a subscription notification, unwrapped."""
-    inner = embedded_object(field(F.try_parse_json(F.col("body")), NOTIFICATION_CON))
+    inner = embedded_object(field(strict_json(F.col("body")), NOTIFICATION_CON))
     unwrapped = computed_once(messages, ["message_id"], [inner.alias("_inner")]).where(
         F.col("_inner").isNotNull())
     dn = F.nullif(F.try_variant_get(F.col("_inner"), "$.deviceName", "string"), F.lit(""))
@@ -68,7 +68,7 @@ def filter_oversize(messages: DataFrame, max_bytes: int = MAX_BYTES) -> DataFram
 
 
 def rate_limit(messages: DataFrame, limit: int = RATE_LIMIT,
-               max_bytes: int = MAX_BYTES) -> DataFrame:
+               max_bytes: int = MAX_BYTES, earlier: DataFrame | None = None) -> DataFrame:
     """Add ``admitted``: within the first ``limit`` arrivals of the client's minute.
 
     Oversize messages use no quota and get null. Instead of ranking every
@@ -78,6 +78,9 @@ def rate_limit(messages: DataFrame, limit: int = RATE_LIMIT,
     Messages are then compared with that threshold; groups below the limit
     have none and admit everything. Only bursting groups produce a threshold,
     so that side is small and adaptive execution broadcasts it.
+
+    ``earlier`` (``client_ip, minute, n``) holds messages that earlier batches
+    counted; they use quota before those of this batch.
     """
     minute = floor_minute(F.col("received_at"))
     keyed = messages.withColumn("_minute", minute).withColumn(
@@ -85,16 +88,25 @@ def rate_limit(messages: DataFrame, limit: int = RATE_LIMIT,
     order = Window.partitionBy("client_ip", "_minute").orderBy("received_at", "message_id")
     thresholds = (keyed.where("_counted").select("client_ip", "_minute", "received_at", "message_id")
                   .withColumn("_rank", F.row_number().over(order))
-                  .where(F.col("_rank") <= limit)
-                  .where(F.col("_rank") == limit)
-                  .select("client_ip", "_minute", F.col("received_at").alias("_t_at"),
+                  .where(F.col("_rank") <= limit))
+    keys = ["client_ip", "_minute"]
+    if earlier is None:
+        keyed = keyed.withColumn("_used", F.lit(0))
+        thresholds = thresholds.where(F.col("_rank") == limit)
+    else:
+        used = earlier.groupBy("client_ip", F.col("minute").alias("_minute")).agg(F.sum("n").alias("_used"))
+        keyed = keyed.join(used, keys, "left")
+        thresholds = thresholds.join(used, keys, "left").where(
+            F.col("_rank") == limit - F.coalesce("_used", F.lit(0)))
+    thresholds = (thresholds.select("client_ip", "_minute", F.col("received_at").alias("_t_at"),
                           F.col("message_id").alias("_t_id")))
-    joined = keyed.join(thresholds, ["client_ip", "_minute"], "left")
-    within = (F.col("_t_at").isNull()
+    joined = keyed.join(thresholds, keys, "left")
+    room = F.coalesce("_used", F.lit(0)) < limit
+    within = room & (F.col("_t_at").isNull()
               | (F.col("received_at") < F.col("_t_at"))
               | ((F.col("received_at") == F.col("_t_at")) & (F.col("message_id") <= F.col("_t_id"))))
     admitted = F.when(F.col("_counted"), within)
-    return joined.withColumn("admitted", admitted).drop("_minute", "_counted", "_t_at", "_t_id")
+    return joined.withColumn("admitted", admitted).drop("_minute", "_counted", "_used", "_t_at", "_t_id")
 
 
 def listed_codes(allowlist: DataFrame) -> DataFrame:
@@ -103,21 +115,19 @@ def listed_codes(allowlist: DataFrame) -> DataFrame:
 
 
 def route(messages: DataFrame, allowlist: DataFrame, devices: DataFrame,
-          limit: int = RATE_LIMIT, max_bytes: int = MAX_BYTES) -> DataFrame:
+          limit: int = RATE_LIMIT, max_bytes: int = MAX_BYTES,
+          earlier: DataFrame | None = None) -> DataFrame:
     """Every message with its parsed fields, ``device_id`` and ``outcome``.
 
-    Messages that already carry ``admitted`` (decided by a stream's stateful
-    limiter across micro-batches) keep it; otherwise the batch rate limit
-    decides.
+    Bodies are parsed first and stay behind: only their short fields go through
+    the shuffles of the rate limit. ``earlier`` is as for :func:`rate_limit`.
     """
-    if "admitted" in messages.columns:
-        limited = messages
-    else:
-        limited = rate_limit(messages, limit, max_bytes)
     nonempty = F.coalesce(truthy(F.col("_doc")), F.lit(False))
-    parsed = with_envelope_fields(limited, extra=[
+    short = ["message_id", "received_at", "client_ip", "content_length"]
+    parsed = with_envelope_fields(messages, short, extra=[
         F.col("_doc").isNull().alias("_malformed"), F.col("_obj").alias("_is_obj"),
         nonempty.alias("_nonempty")])
+    parsed = rate_limit(parsed, limit, max_bytes, earlier)
     codes = listed_codes(allowlist)
     catalog = devices.select(F.col("code").alias("_catalog_code"), "device_id")
     joined = (parsed.join(codes, parsed.device_code == codes._listed_code, "left")

@@ -41,7 +41,8 @@ THRESHOLD_SCHEMA = T.StructType([T.StructField("metric", T.StringType()),
 def _time(text: Column, pattern: str, millis: bool) -> Column:
     parts = [F.regexp_extract(text, pattern, i).cast("int") for i in range(1, 7)]
     millis_part = F.regexp_extract(text, pattern, 7).cast("int") if millis else F.lit(0)
-    seconds = ((parts[5] * 1000 + millis_part).cast("decimal(10,0)") / 1000).cast("decimal(8,6)")
+    second = F.when(parts[5] <= 59, parts[5])  # a 60th second is no time, not the next minute
+    seconds = ((second * 1000 + millis_part).cast("decimal(10,0)") / 1000).cast("decimal(8,6)")
     return F.try_make_timestamp_ntz(*parts[:5], seconds)
 
 
@@ -117,8 +118,11 @@ def grade(value: Column, warning: Column, critical: Column) -> Column:
 
 
 def threshold_status(metrics: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Each sample of a metric with thresholds, graded with strict comparisons."""
-    return (metrics.join(thresholds, "metric")
+    """Each sample of a metric with thresholds, graded with strict comparisons.
+
+    Thresholds are settings, a row for each metric name, so they go to the samples.
+    """
+    return (metrics.join(F.broadcast(thresholds), "metric")
             .select("entity", "ts", "metric", "value",
                     grade(F.col("value"), F.col("warning"), F.col("critical")).alias("status")))
 
@@ -131,7 +135,7 @@ def grade_measurements(measurements: DataFrame, thresholds: DataFrame) -> DataFr
     named by sensor type. Sensors without thresholds give no row.
     """
     limits = thresholds.withColumnRenamed("metric", "sensor_type")
-    return (measurements.join(limits, "sensor_type")
+    return (measurements.join(F.broadcast(limits), "sensor_type")
             .withColumn("status", grade(F.col("value"), F.col("warning"), F.col("critical")))
             .drop("warning", "critical"))
 

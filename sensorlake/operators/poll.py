@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.envelopes import CIN_CON, embedded_object, field, is_object, is_string
+from sensorlake.functions.envelopes import CIN_CON, as_text, embedded_object, field, is_object, strict_json
 from sensorlake.operators.common import computed_once, top1
 
 POLL_KEY = ["run_id", "app_name", "device_code"]
@@ -26,17 +26,16 @@ def first_usable_attempts(poll_responses: DataFrame) -> DataFrame:
     before the shuffle, and the key includes the run, so no device gathers its
     whole history in one task.
     """
-    doc = F.try_parse_json(F.when(F.col("http_status") == 200, F.col("body")))
-    inner = embedded_object(field(F.when(is_object(doc), doc), CIN_CON))
+    doc = strict_json(F.when(F.col("http_status") == 200, F.col("body")))
+    con = field(F.when(is_object(doc), doc), CIN_CON)
+    # The text itself is kept: a number read back from a parsed value can change its digits.
+    inner = F.when(embedded_object(con).isNotNull(), as_text(con))
     usable = computed_once(poll_responses, ["response_id", *POLL_KEY, "attempt", "fetched_at"],
                            [inner.alias("_inner")]).where(F.col("_inner").isNotNull())
     order = Window.partitionBy(*POLL_KEY).orderBy("attempt", "response_id")
     first = top1(usable, order)
-    data = field(F.col("_inner"), "$.data")
-    text = (F.when(data.isNull() | F.is_variant_null(data), F.lit(None).cast("string"))
-            .when(is_string(data), F.try_variant_get(data, "$", "string"))
-            .otherwise(F.to_json(data)))
-    return first.select("response_id", *POLL_KEY, "fetched_at", text.alias("data"))
+    return first.select("response_id", *POLL_KEY, "fetched_at",
+                        F.get_json_object("_inner", "$.data").alias("data"))
 
 
 def ingest_poll_responses(poll_responses: DataFrame, devices: DataFrame) -> DataFrame:

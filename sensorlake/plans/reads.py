@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators import decode, retention, timeseries
 from sensorlake.plans.params import DEFAULT_AS_OF, DEFAULT_DEVICE_CODE
-from sensorlake.sources.tables import read_tables, spread
+from sensorlake.sources.tables import read_tables
 
 
 def latest_readings(spark: SparkSession, location: str) -> DataFrame:
@@ -75,16 +75,15 @@ def decoded_history(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) ->
 
 
 def decode_wide(spark: SparkSession, location: str) -> DataFrame:
-    """Every stored payload decoded; the scan is spread over all cores, as
-    every row runs the word checks."""
+    """Every stored payload decoded, one column for each quantity."""
     readings, devices = read_tables(spark, location, "readings", "devices")
-    return decode.decode_wide(spread(readings), devices)
+    return decode.decode_wide(readings, devices)
 
 
 def decode_long(spark: SparkSession, location: str) -> DataFrame:
     readings, devices, layouts, sensors = read_tables(
         spark, location, "readings", "devices", "device_sensors", "sensors")
-    return decode.decode_long(spread(readings), devices, layouts, sensors)
+    return decode.decode_long(readings, devices, layouts, sensors)
 
 
 def retain_hourly(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:

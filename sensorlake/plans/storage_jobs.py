@@ -1,9 +1,8 @@
 """Jobs that write: ingest into the readings store, retention, exports, catalog loads.
 
-Each job has a core that works on an existing store path, and a wrapper of
-``(spark, location)`` that first builds a store in a fresh folder below the
-cluster's shared checkpoint folder from the readings table in ``location``,
-runs the core on it and returns what it wrote, read back.
+Jobs on readings work on the store whose path they are given: ingest writes
+only new rows, retention only rewrites dates that change. Scratch files go to
+a work folder; logs and quarantines that should last have paths of their own.
 
 Intermediate results that feed several writes are staged once as Parquet in
 the work folder, which cuts the lineage: later steps read the staged rows
@@ -18,24 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
-from sensorlake.functions.timeutil import as_timestamp, ts_lit
+from sensorlake.functions.timeutil import as_timestamp
 from sensorlake.operators import catalog, ingest, poll, quality, retention, timeseries
 from sensorlake.plans.params import DEFAULT_AS_OF, MAX_BYTES, RATE_LIMIT
 from sensorlake.session import new_work_dir
 from sensorlake.sources import storage
-from sensorlake.sources.tables import read_table, read_tables, with_reading_date
-
-READING_COLUMNS = ["reading_id", "device_id", "ts", "encoded_data"]
-
-
-def _bootstrap_store(spark: SparkSession, location: str, work: str) -> str:
-    path = f"{work}/readings"
-    storage.write_readings_store(read_table(spark, location, "readings"), path)
-    return path
-
-
-def _read_back(spark: SparkSession, store: str) -> DataFrame:
-    return storage.open_store(spark, store).select(*READING_COLUMNS)
+from sensorlake.sources.tables import check_stored_schema, read_table, read_tables, with_reading_date
 
 
 # Scanning ------------------------------------------------------------------
@@ -44,12 +31,11 @@ def scan_tables(spark: SparkSession, location: str) -> DataFrame:
     """Read the six stored tables under their declared schemas; return the
     readings with the ``reading_date`` that partitions them.
 
-    Listing each table's files makes a missing table fail here, before any job
-    runs on a partial catalog.
+    A missing table, a missing column or a changed type fails here, before any
+    job runs on a partial catalog.
     """
     for name in (*schemas.CATALOG_TABLES, "readings"):
-        if not read_table(spark, location, name).inputFiles():
-            raise FileNotFoundError(f"table {name} has no files under {location}")
+        check_stored_schema(spark, location, name)
     return with_reading_date(read_table(spark, location, "readings"))
 
 
@@ -57,9 +43,11 @@ def scan_tables(spark: SparkSession, location: str) -> DataFrame:
 
 def ingest_messages_into(spark: SparkSession, store: str, messages: DataFrame,
                          allowlist: DataFrame, devices: DataFrame, work: str,
-                         limit: int = RATE_LIMIT, max_bytes: int = MAX_BYTES) -> DataFrame:
+                         limit: int = RATE_LIMIT, max_bytes: int = MAX_BYTES,
+                         quarantine: str | None = None) -> DataFrame:
     """Route messages, append accepted readings to ``store``, quarantine the rest.
 
+    Rejects are appended to ``quarantine``, by default a folder in ``work``.
     Returns the accepted rows (``message_id, device_id, ts, encoded_data,
     ts_defaulted``). New reading ids are the store's greatest id plus the
     message id, so they are unique and collide with no stored id. Raises when
@@ -73,45 +61,20 @@ def ingest_messages_into(spark: SparkSession, store: str, messages: DataFrame,
     new_rows = accepted.select((F.lit(base) + F.col("message_id")).alias("reading_id"),
                                "device_id", "ts", "encoded_data")
     storage.append_to_store(new_rows, store)
-    storage.write_table(rejected, f"{work}/quarantine")
+    storage.write_table(rejected, quarantine or f"{work}/quarantine", "append")
     n_in = messages.count()
     n_ok = accepted.count()
-    n_bad = spark.read.parquet(f"{work}/quarantine").count()
+    n_bad = rejected.count()
     if n_ok + n_bad != n_in:
         raise RuntimeError(f"ingest lost messages: {n_ok} accepted + {n_bad} rejected != {n_in}")
     return accepted
 
 
-def ingest_messages(spark: SparkSession, location: str) -> DataFrame:
-    work = new_work_dir(spark, "ingest-messages")
-    store = _bootstrap_store(spark, location, work)
-    messages, allowlist, devices = read_tables(spark, location, "messages", "allowlist", "devices")
-    return ingest_messages_into(spark, store, messages, allowlist, devices, work)
-
-
-def append_readings(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The readings table after appending the accepted push messages.
-
-    Appended rows keep their event time; a row without one gets ``as_of``.
-    """
-    work = new_work_dir(spark, "append-readings")
-    store = _bootstrap_store(spark, location, work)
-    messages, allowlist, devices = read_tables(spark, location, "messages", "allowlist", "devices")
-    accepted = ingest.accepted_readings(ingest.route(messages, allowlist, devices))
-    routed_rows = storage.staged(spark, accepted, f"{work}/accepted")
-    base = storage.max_or_zero(storage.open_store(spark, store), "reading_id")
-    new_rows = routed_rows.select(
-        (F.lit(base) + F.col("message_id")).alias("reading_id"), "device_id",
-        F.coalesce(F.col("ts"), ts_lit(as_of)).alias("ts"), "encoded_data")
-    storage.append_to_store(new_rows, store)
-    return _read_back(spark, store)
-
-
 # Poll ingest ---------------------------------------------------------------
 
 def ingest_poll_into(spark: SparkSession, store: str, poll_responses: DataFrame,
-                     devices: DataFrame, work: str) -> DataFrame:
-    """Append readings of poll runs to ``store`` and log polled devices without one."""
+                     devices: DataFrame, work: str, poll_log: str | None = None) -> DataFrame:
+    """Append readings of poll runs to ``store``, and polled devices without one to ``poll_log``."""
     readings = storage.staged(spark, poll.ingest_poll_responses(poll_responses, devices),
                               f"{work}/poll-readings")
     base = storage.max_or_zero(storage.open_store(spark, store), "reading_id")
@@ -119,17 +82,10 @@ def ingest_poll_into(spark: SparkSession, store: str, poll_responses: DataFrame,
         (F.lit(base) + F.col("response_id")).alias("reading_id"), "device_id", "ts",
         "encoded_data"), store)
     missed = poll.poll_outcomes(poll_responses, devices).where(~F.col("stored"))
-    storage.write_table(missed, f"{work}/poll-log")
+    storage.write_table(missed, poll_log or f"{work}/poll-log", "append")
     return readings
 
 
-def ingest_poll_responses(spark: SparkSession, location: str) -> DataFrame:
-    work = new_work_dir(spark, "ingest-poll")
-    store = _bootstrap_store(spark, location, work)
-    responses, devices = read_tables(spark, location, "poll_responses", "devices")
-    return ingest_poll_into(spark, store, responses, devices, work)
-
-
 # Retention -----------------------------------------------------------------
 
 def apply_retention_to_store(spark: SparkSession, store: str, as_of, work: str,
@@ -169,21 +125,13 @@ def apply_retention_to_store(spark: SparkSession, store: str, as_of, work: str,
     return removed_by_pass
 
 
-def apply_retention(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    work = new_work_dir(spark, "retention")
-    store = _bootstrap_store(spark, location, work)
-    apply_retention_to_store(spark, store, as_of, work)
-    return _read_back(spark, store)
+def run_nightly_maintenance(spark: SparkSession, store: str, as_of=DEFAULT_AS_OF,
+                            log: str | None = None) -> DataFrame:
+    """Count and thin the store in place with one ``as_of``; report the counts.
 
-
-def nightly_maintenance(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Count, thin the store with one ``as_of``, log the counts and report them."""
+    A line with them is appended to the text files in ``log``, if given.
+    """
     work = new_work_dir(spark, "nightly")
-    store = _bootstrap_store(spark, location, work)
-    return run_nightly_maintenance(spark, store, as_of, work)
-
-
-def run_nightly_maintenance(spark: SparkSession, store: str, as_of, work: str) -> DataFrame:
     as_of = as_timestamp(as_of)
     before = storage.open_store(spark, store).count()
     removed = apply_retention_to_store(spark, store, as_of, f"{work}/pass")
@@ -197,8 +145,8 @@ def run_nightly_maintenance(spark: SparkSession, store: str, as_of, work: str) -
                                           "weekly_deleted bigint, total_after bigint")
     line = (f"[{as_of:%Y-%m-%d %H:%M:%S}] Cleanup completed: before={before} "
             f"hourly_deleted={hourly} daily_deleted={daily} weekly_deleted={weekly} after={after}")
-    spark.createDataFrame([(line,)], "value string").write.mode("append").text(
-        f"{work}/maintenance-log")
+    if log:
+        spark.createDataFrame([(line,)], "value string").write.mode("append").text(log)
     return report
 
 

@@ -14,36 +14,22 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
-# Raw text tables whose every row is parsed (JSON bodies, log lines): their
-# scans are spread over all cores. Other tables are read as they are split.
-PARSED_TABLES = ("messages", "poll_responses", "log_lines")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
+def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """Read one table under its declared schema (file or folder of Parquet).
 
-    A fact table that arrives as fewer splits than the cluster has cores
-    (a few large row groups, or a small table) would parse and decode in a
-    few tasks while the other cores idle. It is then spread round-robin.
-    A scan that already has enough splits, as any large table does, is left
-    alone, so no shuffle is added at scale. Filters and column pruning still
-    reach the Parquet scan below the repartition.
+    ``spark.sql.files.maxPartitionBytes`` and ``spark.sql.files.minPartitionNum``
+    say how finely a scan is split; tables of JSON text gain from small splits.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    # At most 64 tasks per split, so a small table on a big cluster does not
-    # turn into thousands of near-empty tasks.
-    return df.repartition(min(cores, 64 * max(splits, 1))) if splits < cores else df
+    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(location, name))
 
 
-def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read one table under its declared schema (file or folder of Parquet)."""
-    df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(location, name))
-    return spread(df) if name in PARSED_TABLES else df
+def check_stored_schema(spark: SparkSession, location: str, name: str) -> None:
+    """Raise ValueError if a stored table lacks a declared column or holds it with another type."""
+    stored = {f.name: f.dataType for f in spark.read.parquet(table_path(location, name)).schema}
+    for field in schemas.TABLES[name]:
+        if stored.get(field.name) != field.dataType:
+            raise ValueError(f"table {name}: column {field.name} should be {field.dataType.simpleString()}, "
+                             f"found {stored[field.name].simpleString() if field.name in stored else 'none'}")
 
 
 def read_tables(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:

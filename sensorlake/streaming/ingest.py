@@ -1,12 +1,11 @@
 """Continuous push ingest.
 
-Messages landed as files are read as a stream, rate limited across
-micro-batches by a stateful limiter, and routed per micro-batch against the
-catalog as it is at that moment (the allowlist and devices are re-read for
-every batch). Accepted readings (partitioned by reading date, then batch id)
-and quarantined rejects are written per batch id, so a replay after a failure
-rewrites the same batch instead of storing it twice. No watermark drops late event times; the only watermark is on arrival
-time and expires rate counters.
+Messages landed as files are read as a stream and routed per micro-batch
+against the catalog as it is at that moment (the allowlist and devices are
+re-read for every batch), with a rate limit that counts over batches. Accepted
+readings and quarantined rejects are written per batch id, so a replay after
+a failure replaces the same batch instead of storing it twice. No watermark
+drops a message, however late.
 """
 
 from __future__ import annotations
@@ -16,42 +15,45 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.operators import ingest
 from sensorlake.plans.params import MAX_BYTES, RATE_LIMIT
+from sensorlake.session import new_work_dir
+from sensorlake.sources.storage import staged
 from sensorlake.sources.tables import read_tables
-from sensorlake.streaming.rate_limit import message_stream, stream_rate_limit
+from sensorlake.streaming.rate_limit import counted_earlier, message_stream
 from sensorlake.streaming.sinks import write_batch
 
 
 def start_stream_ingest(spark: SparkSession, source_dir: str, catalog_location: str,
                         out_dir: str, checkpoint: str, limit: int = RATE_LIMIT,
                         max_bytes: int = MAX_BYTES, available_now: bool = True,
-                        processing_time: str | None = None) -> StreamingQuery:
-    """Start the ingest stream; accepted rows go to ``<out_dir>/readings`` and
-    rejects to ``<out_dir>/quarantine``."""
-    limited = stream_rate_limit(message_stream(spark, source_dir), limit, max_bytes)
-
+                        processing_time: str | None = None,
+                        files_per_batch: int | None = None) -> StreamingQuery:
+    """Start the ingest stream; accepted rows go to ``<out_dir>/readings``, rejects to
+    ``<out_dir>/quarantine`` and the limiter's counts to ``<out_dir>/rate-counts``."""
     def process(batch: DataFrame, batch_id: int) -> None:
         allowlist, devices = read_tables(spark, catalog_location, "allowlist", "devices")
-        routed = ingest.route(batch, allowlist, devices, limit, max_bytes).persist()
-        try:
-            write_batch(ingest.accepted_readings(routed), batch_id, f"{out_dir}/readings",
-                        by_date="ts")
-            write_batch(ingest.rejected_messages(routed), batch_id, f"{out_dir}/quarantine")
-        finally:
-            routed.unpersist()
-
-    writer = limited.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+        earlier = counted_earlier(batch, batch_id, f"{out_dir}/rate-counts", max_bytes)
+        # Both outputs come from one decision, read back from the shared work folder.
+        routed = staged(spark, ingest.route(batch, allowlist, devices, limit, max_bytes, earlier),
+                        new_work_dir(spark, "routed-batch"))
+        write_batch(ingest.accepted_readings(routed), batch_id, f"{out_dir}/readings", by_date="ts")
+        write_batch(ingest.rejected_messages(routed), batch_id, f"{out_dir}/quarantine")
+
+    writer = (message_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(process)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(processingTime=processing_time) if processing_time else \
         writer.trigger(availableNow=available_now)
     return writer.start()
 
 
 def stream_rate_limit_to(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                         limit: int = RATE_LIMIT, max_bytes: int = MAX_BYTES) -> StreamingQuery:
-    """Run only the stateful limiter, writing ``message_id, admitted`` per batch."""
-    limited = stream_rate_limit(message_stream(spark, source_dir), limit, max_bytes)
-
+                         limit: int = RATE_LIMIT, max_bytes: int = MAX_BYTES,
+                         files_per_batch: int | None = None) -> StreamingQuery:
+    """Run only the limiter: ``message_id, admitted`` in ``<out_dir>/admitted``, per batch."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("message_id", "admitted"), batch_id, out_dir)
+        short = batch.select("message_id", "client_ip", "received_at", "content_length")
+        earlier = counted_earlier(short, batch_id, f"{out_dir}/rate-counts", max_bytes)
+        write_batch(ingest.rate_limit(short, limit, max_bytes, earlier).select("message_id", "admitted"),
+                    batch_id, f"{out_dir}/admitted")
 
-    return (limited.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    return (message_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(process)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -11,13 +11,14 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.operators.monitoring import parse_logs
+from sensorlake.streaming.rate_limit import file_stream
 
 
 def start_stream_log_events(spark: SparkSession, source_dir: str, out_dir: str,
-                            checkpoint: str, processing_time: str | None = None
+                            checkpoint: str, processing_time: str | None = None,
+                            files_per_batch: int | None = None
                             ) -> StreamingQuery:
-    lines = (spark.readStream.option("maxFilesPerTrigger", 1).option("lineSep", "\n")
-             .text(source_dir))
+    lines = file_stream(spark, files_per_batch).option("lineSep", "\n").text(source_dir)
     writer = (parse_logs(lines).writeStream.format("parquet").option("path", out_dir)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(processingTime=processing_time) if processing_time else \

@@ -15,14 +15,15 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorlake import schemas
 from sensorlake.operators import poll
 from sensorlake.sources.tables import read_table
+from sensorlake.streaming.rate_limit import file_stream
 from sensorlake.streaming.sinks import write_batch
 
 
 def start_stream_poll_ingest(spark: SparkSession, source_dir: str, catalog_location: str,
                              out_dir: str, checkpoint: str,
-                             processing_time: str | None = None) -> StreamingQuery:
-    stream = (spark.readStream.schema(schemas.POLL_RESPONSES)
-              .option("maxFilesPerTrigger", 1).parquet(source_dir))
+                             processing_time: str | None = None,
+                             files_per_batch: int | None = None) -> StreamingQuery:
+    stream = file_stream(spark, files_per_batch).schema(schemas.POLL_RESPONSES).parquet(source_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         devices = read_table(spark, catalog_location, "devices")

@@ -1,73 +1,48 @@
 """Per-client, per-minute admission kept across micro-batches.
 
-Structured Streaming has no ``row_number``, so the limiter is a stateful
-function keyed by client and clock minute: the state holds how many messages
-the minute has admitted so far, and each micro-batch's rows of that minute
-are ranked after them in arrival order. Counters expire two minutes after
-their minute ends, by a watermark on arrival time (never on event time, which
-may be late by days). Results equal the batch limiter when messages arrive
-in arrival-time order.
+Each micro-batch is ranked by the batch limiter, after what earlier batches
+counted for the same client and minute. Those counts are written per batch
+id beside the stream's output, so they survive a restart and a replay reads
+exactly what its first attempt read. No watermark is involved: a message that
+arrives late by minutes or days is admitted or rejected like any other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sensorlake import schemas
 from sensorlake.functions.timeutil import floor_minute
-from sensorlake.plans.params import MAX_BYTES, RATE_LIMIT
-
-STATE_SCHEMA = T.StructType([T.StructField("admitted_so_far", T.LongType())])
-EXPIRY_MS = 2 * 60 * 1000
-MINUTE_MS = 60 * 1000
+from sensorlake.operators.ingest import oversize
+from sensorlake.plans.params import MAX_BYTES
+from sensorlake.streaming.sinks import write_batch
 
+COUNTS = "client_ip string, minute timestamp_ntz, n bigint, batch_id bigint"
 
-def output_schema(input_schema: T.StructType) -> T.StructType:
-    fields = [f for f in input_schema.fields if f.name not in ("_minute", "_arrival")]
-    return T.StructType(fields + [T.StructField("admitted", T.BooleanType())])
 
+def counted_earlier(messages: DataFrame, batch_id: int, counts_dir: str,
+                    max_bytes: int = MAX_BYTES) -> DataFrame:
+    """Store this batch's counts per client and minute; return those of earlier batches.
 
-def _limiter(limit: int, max_bytes: int, columns: list[str]):
-    def admit(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        so_far = state.get[0] if state.exists else 0
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(["received_at", "message_id"], kind="mergesort")
-        counted = ~(pdf["content_length"].fillna(0) > max_bytes)
-        rank = so_far + counted.astype("int64").cumsum()
-        admitted = (rank <= limit).astype(object)
-        admitted[~counted] = None
-        out = pdf[columns].copy()
-        out["admitted"] = admitted.values
-        state.update((int(so_far + counted.sum()),))
-        minute_start_ms = int(pd.Timestamp(key[1]).value // 1_000_000)
-        expiry = minute_start_ms + MINUTE_MS + EXPIRY_MS
-        state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs() + 1))
-        yield out
-    return admit
+    Only minutes between the first and the last of this batch are read.
+    """
+    counts = (messages.where(~oversize(F.col("content_length"), max_bytes))
+              .groupBy("client_ip", floor_minute(F.col("received_at")).alias("minute"))
+              .agg(F.count("*").alias("n")))
+    write_batch(counts, batch_id, counts_dir)
+    first, last = messages.agg(F.min(floor_minute(F.col("received_at"))), F.max("received_at")).first()
+    stored = messages.sparkSession.read.schema(COUNTS).parquet(counts_dir)
+    return stored.where((F.col("batch_id") < batch_id)
+                        & F.col("minute").between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")))
 
 
-def stream_rate_limit(messages: DataFrame, limit: int = RATE_LIMIT,
-                      max_bytes: int = MAX_BYTES) -> DataFrame:
-    """A message stream with ``admitted`` added (null for oversize messages)."""
-    columns = messages.columns
-    keyed = (messages.withColumn("_minute", floor_minute(F.col("received_at")))
-             .withColumn("_arrival", F.col("received_at").cast("timestamp"))
-             .withWatermark("_arrival", "2 minutes"))
-    return keyed.groupBy("client_ip", "_minute").applyInPandasWithState(
-        _limiter(limit, max_bytes, columns), output_schema(keyed.schema), STATE_SCHEMA,
-        "append", GroupStateTimeout.EventTimeTimeout)
+def message_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Landed message files read as a stream under the declared schema."""
+    return file_stream(spark, files_per_batch).schema(schemas.MESSAGES).parquet(source_dir)
 
 
-def message_stream(spark, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Landed message files read as a stream under the declared schema."""
-    return (spark.readStream.schema(schemas.MESSAGES)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
+def file_stream(spark: SparkSession, files_per_batch: int | None):
+    """A file stream reader that takes all new files, or ``files_per_batch`` at a time."""
+    reader = spark.readStream
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

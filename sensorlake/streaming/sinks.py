@@ -1,10 +1,9 @@
 """Idempotent micro-batch writes.
 
 ``foreachBatch`` is at-least-once: after a failure Spark replays the last
-micro-batch with the same id. Each batch's rows go to their own
-``batch_id=<n>`` partition with dynamic partition overwrite, so a replay
-replaces what the first attempt wrote instead of adding to it, while real
-duplicates in the data are kept.
+micro-batch with the same id. Each batch has a ``batch_id=<n>`` folder of its
+own that a write replaces as a whole, so nothing of a first attempt is left,
+even if the replay has fewer rows or none.
 """
 
 from __future__ import annotations
@@ -14,16 +13,14 @@ from pyspark.sql import functions as F
 
 
 def write_batch(df: DataFrame, batch_id: int, path: str, by_date: str | None = None) -> None:
-    """Write one micro-batch under ``batch_id=<n>``, replacing a replayed batch.
+    """Write one micro-batch as ``<path>/batch_id=<n>``, replacing what a first attempt wrote.
 
-    With ``by_date`` (a timestamp column), rows are first partitioned by its
-    calendar date, ``reading_date=<d>/batch_id=<n>``, so readers prune by date
-    while replays still replace exactly the leaves their batch wrote.
+    With ``by_date`` (a timestamp column) its rows are partitioned by calendar
+    date inside, so readers prune by date.
     """
-    rows = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    partitions = ["batch_id"]
+    folder = f"{path}/batch_id={batch_id}"
     if by_date:
-        rows = rows.withColumn("reading_date", F.to_date(by_date))
-        partitions = ["reading_date", "batch_id"]
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partitions).parquet(path))
+        df.withColumn("reading_date", F.to_date(by_date)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "static").partitionBy("reading_date").parquet(folder)
+    else:
+        df.write.mode("overwrite").parquet(folder)

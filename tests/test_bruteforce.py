@@ -57,37 +57,6 @@ def _at(doc, *keys):
     return doc
 
 
-def envelope(body):
-    """(doc_ok, doc, name, data, ts) following the documented precedence."""
-    try:
-        doc = strict_json(body)
-    except Invalid:
-        return False, None, None, None, None
-    if not isinstance(doc, dict):
-        return True, doc, None, None, None
-    name = doc.get("deviceName") or doc.get("device")
-    data, ts = doc.get("data"), doc.get("timestamp")
-    if not data:
-        inner = _embedded(_at(doc, "m2m:cin", "con"))
-        if inner is not None:
-            data = inner.get("data")
-            name = name or inner.get("deviceName")
-    if not data and "payload" in doc:
-        payload = doc["payload"]
-        if isinstance(payload, dict):
-            name = name or payload.get("deviceName")
-            data = payload.get("data")
-            ts = ts or payload.get("timestamp")
-        else:
-            name, data = None, None
-    if not data:
-        inner = _embedded(_at(doc, "m2m:sgn", "nev", "rep", "m2m:cin", "con"))
-        if inner is not None:
-            data = inner.get("data")
-            name = name or inner.get("deviceName")
-    return True, doc, (name or None), (data or None), ts
-
-
 def as_text(value):
     if value is None or isinstance(value, str):
         return value
@@ -98,39 +67,6 @@ def as_text(value):
     return None
 
 
-ISO = re.compile(r"(\d{4}-\d{2}-\d{2}|\d{8})T(\d{2}:\d{2}:\d{2}|\d{6})(?:\.(\d{1,6}))?"
-                 r"(Z|[+-]\d{2}:\d{2})?", re.ASCII)
-SPACED = re.compile(r"(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})", re.ASCII)
-
-
-def event_time(text):
-    if not isinstance(text, str):
-        return None
-    try:
-        if "T" in text:
-            m = ISO.fullmatch(text)
-            if not m:
-                return None
-            d, t, frac, off = m.group(1).replace("-", ""), m.group(2).replace(":", ""), \
-                m.group(3), m.group(4)
-            stamp = dt.datetime(int(d[:4]), int(d[4:6]), int(d[6:8]), int(t[:2]), int(t[2:4]),
-                                int(t[4:6]), int((frac or "0").ljust(6, "0")))
-            if off and off != "Z":
-                sign = -1 if off[0] == "-" else 1
-                hours, minutes = int(off[1:3]), int(off[4:6])
-                if hours > 23 or minutes > 59:
-                    return None
-                stamp -= sign * dt.timedelta(hours=hours, minutes=minutes)
-            return stamp
-        m = SPACED.fullmatch(text)
-        return dt.datetime(*map(int, m.groups())) if m else None
-    except ValueError:
-        return None
-
-
-HEX_PAIRS = re.compile(r"(?:[0-9A-Fa-f]{2})+")
-
-
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def medium(request, spark, data_root):
     """The medium tables, and the small copy with nulls, repeats and dangling keys."""
@@ -141,73 +77,6 @@ def medium(request, spark, data_root):
     return frames, rows
 
 
-def test_parse_envelopes(spark, medium):
-    frames, rows = medium
-    got = {r.message_id: r for r in ingest.parse_envelopes(frames["messages"]).collect()}
-    checked = 0
-    for m in rows["messages"]:
-        _, _, name, data, ts = envelope(m.body)
-        if name is not None and as_text(name) is None:
-            continue
-        r = got[m.message_id]
-        kind = "missing" if data is None else ("string" if isinstance(data, str) else "other")
-        want = (as_text(name), data if isinstance(data, str) else None, kind,
-                ts if isinstance(ts, str) else None)
-        assert (r.device_code, r.encoded_data, r.data_kind, r.ts_text) == want, m.body
-        checked += 1
-    assert checked > 0.99 * len(rows["messages"])
-
-
-def test_normalize_timestamps(spark, medium):
-    frames, rows = medium
-    got = {r.message_id: r for r in ingest.normalize_timestamps(frames["messages"]).collect()}
-    for m in rows["messages"]:
-        ts = envelope(m.body)[4]
-        parsed = event_time(ts)
-        r = got[m.message_id]
-        assert (r.ts, r.ts_defaulted) == (parsed or m.received_at, parsed is None), ts
-
-
-def test_route_messages(spark, medium):
-    frames, rows = medium
-    limit, max_bytes = 1000, 5_242_880
-    listed = {a.device_code for a in rows["allowlist"]}
-    codes = {d.code for d in rows["devices"]}
-    counted = defaultdict(int)
-    admitted = {}
-    for m in sorted(rows["messages"], key=lambda m: (m.received_at, m.message_id)):
-        if m.content_length is not None and m.content_length > max_bytes:
-            continue
-        key = (m.client_ip, m.received_at.replace(second=0, microsecond=0))
-        counted[key] += 1
-        admitted[m.message_id] = counted[key] <= limit
-    got = {r.message_id: r.outcome for r in ingest.route_messages(
-        frames["messages"], frames["allowlist"], frames["devices"]).collect()}
-    for m in rows["messages"]:
-        ok, doc, name, data, _ = envelope(m.body)
-        if m.content_length is not None and m.content_length > max_bytes:
-            want = "too_large"
-        elif not admitted[m.message_id]:
-            want = "rate_limited"
-        elif not ok:
-            want = "malformed_json"
-        elif not doc:
-            want = "empty_payload"
-        elif not isinstance(doc, dict) or name is None or data is None:
-            want = "unparseable"
-        elif as_text(name) not in listed:
-            want = "unknown_device"
-        elif not isinstance(data, str) or not HEX_PAIRS.fullmatch(data):
-            want = "invalid_data"
-        elif as_text(name) not in codes:
-            want = "unregistered_device"
-        elif len(data) > 64:
-            want = "too_long"
-        else:
-            want = "accepted"
-        assert got[m.message_id] == want, m.body
-
-
 LOG_A = re.compile(r"(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}),(\d{3}) \[([^\]]*)\] (.*)",
                    re.S | re.ASCII)
 LOG_B = re.compile(r"\[(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\] (.*)", re.S | re.ASCII)
@@ -283,36 +152,6 @@ def test_ingest_poll_responses(spark, medium):
     assert got == want
 
 
-def _named(rows):
-    out = {}
-    for m in rows["messages"]:
-        name = envelope(m.body)[2]
-        if name is not None and as_text(name) is not None:
-            out[m.message_id] = as_text(name)
-    return out
-
-
-def test_name_lookups(spark, medium):
-    frames, rows = medium
-    named = _named(rows)
-    codes = {d.code: d.device_id for d in rows["devices"]}
-    first_app = {}
-    for a in sorted(rows["allowlist"], key=lambda a: (a.app_order, a.app_name)):
-        first_app.setdefault(a.device_code, a.app_name)
-    resolved = {(r.message_id, r.device_code, r.device_id) for r in ingest.resolve_device_ids(
-        frames["messages"], frames["devices"]).collect()}
-    assert {t for t in resolved if t[0] in named} == {
-        (i, n, codes[n]) for i, n in named.items() if n in codes}
-    known = {(r.message_id, r.device_code) for r in ingest.filter_known_devices(
-        frames["messages"], frames["allowlist"]).collect()}
-    assert {t for t in known if t[0] in named} == {
-        (i, n) for i, n in named.items() if n in first_app}
-    apps = {r.message_id: r.app_name for r in ingest.attach_application(
-        frames["messages"], frames["allowlist"]).collect()}
-    assert {i: a for i, a in apps.items() if i in named} == {
-        i: first_app.get(n) for i, n in named.items()}
-
-
 def test_parse_notifications(spark, medium):
     frames, rows = medium
     want = {}

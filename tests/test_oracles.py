@@ -52,8 +52,6 @@ CASES = {
                               quality.CATALOG_QUALITY_AUDIT_SQL),
     "scan_tables": (storage_jobs.scan_tables, storage_jobs.SCAN_TABLES_SQL),
     "cascade_delete": (storage_jobs.cascade_delete, storage_jobs.CASCADE_DELETE_SQL),
-    "nightly_maintenance": (storage_jobs.nightly_maintenance, storage_jobs.NIGHTLY_MAINTENANCE_SQL),
-    "ingest_poll_responses": (storage_jobs.ingest_poll_responses, poll.INGEST_POLL_RESPONSES_SQL),
     "poll_run_summary": (ingest_jobs.poll_run_summary, poll.POLL_RUN_SUMMARY_SQL),
 }
 

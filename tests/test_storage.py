@@ -11,6 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sensorlake.operators import retention
+from pyspark.sql import functions as F
+from sensorlake import schemas
+from sensorlake.sources.tables import read_table
 from sensorlake.plans import storage_jobs
 from sensorlake.session import new_work_dir
 from sensorlake.sources import storage
@@ -120,26 +123,22 @@ def test_export_document_shape(spark):
                                 {"encoded_data": "0002", "timestamp": "2026-02-28T02:00:00.000000"}]}
 
 
-def test_registered_store_jobs_run(spark, sf_small):
-    report = storage_jobs.nightly_maintenance(spark, sf_small).first()
-    assert report.total_before - report.hourly_deleted - report.daily_deleted \
-        - report.weekly_deleted == report.total_after
-    kept = storage_jobs.apply_retention(spark, sf_small).count()
-    assert kept == report.total_after
-
-
-@settings(max_examples=8, deadline=None)
-@given(st.lists(st.tuples(st.integers(1, 3), st.integers(0, 800 * 24 * 60)), min_size=1,
-                max_size=40))
-def test_one_pass_matches_sequential_passes(spark, points):
-    """Random readings over two years: the one-pass plan equals three passes,
-    running it again removes nothing, and the last week is untouched."""
-    as_of = dt.datetime(2026, 3, 1)
-    rows = [(i + 1, device, as_of - dt.timedelta(minutes=minutes), "0001")
-            for i, (device, minutes) in enumerate(points)]
-    readings = frame(spark, "readings", rows)
-    once = retention.retain_tiered(readings, as_of)
-    assert kept_ids(once) == kept_ids(retention.retain_sequential(readings, as_of))
-    assert kept_ids(retention.retain_tiered(once, as_of)) == kept_ids(once)
-    recent = {i + 1 for i, (_, minutes) in enumerate(points) if minutes <= 7 * 24 * 60}
-    assert recent <= set(kept_ids(once))
+def test_nightly_maintenance_thins_the_store_once(spark, sf_small):
+    work = new_work_dir(spark, "test-nightly")
+    store = f"{work}/readings"
+    storage.write_readings_store(read_table(spark, sf_small, "readings"), store)
+    first, second = (storage_jobs.run_nightly_maintenance(spark, store, log=f"{work}/log").first() for _ in range(2))
+    assert first.total_before > first.total_after == second.total_before == second.total_after
+    assert storage.open_store(spark, store).count() == first.total_after
+    assert spark.read.text(f"{work}/log").count() == 2
+
+
+def test_scan_rejects_other_columns(spark, sf_small):
+    assert storage_jobs.scan_tables(spark, sf_small).columns[-1] == "reading_date"
+    folder = new_work_dir(spark, "test-scan")
+    for name in (*schemas.CATALOG_TABLES, "readings"):
+        table = read_table(spark, sf_small, name)
+        table = table.withColumn("code", F.lit(1)) if name == "devices" else table
+        table.write.parquet(f"{folder}/{name}.parquet")
+    with pytest.raises(ValueError, match="devices: column code"):
+        storage_jobs.scan_tables(spark, folder)

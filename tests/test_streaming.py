@@ -8,8 +8,9 @@ import datetime as dt
 from sensorlake.operators import ingest, monitoring, timeseries
 from sensorlake.session import new_work_dir
 from sensorlake.streaming.ingest import start_stream_ingest, stream_rate_limit_to
-from sensorlake.streaming.latest import latest_from_snapshot, start_stream_latest
+from sensorlake.streaming.latest import latest_from_snapshot, read_snapshot, start_stream_latest
 from sensorlake.streaming.logs import start_stream_log_events
+from sensorlake.streaming.sinks import write_batch
 from tests.seed import ALLOWLIST, DEVICES, ZONES, frame
 
 T0 = dt.datetime(2025, 8, 15, 10, 0, 0)
@@ -56,7 +57,7 @@ def test_stream_rate_limit_matches_batch_over_restart(spark):
         spark.createDataFrame(chunk, messages.schema).coalesce(1).write.mode("append").parquet(
             f"{work}/in")
     run(stream_rate_limit_to(spark, f"{work}/in", f"{work}/out", f"{work}/ckpt", limit=3))
-    streamed = {r.message_id: r.admitted for r in spark.read.parquet(f"{work}/out").collect()}
+    streamed = {r.message_id: r.admitted for r in spark.read.parquet(f"{work}/out/admitted").collect()}
     batch = {r.message_id: r.admitted for r in ingest.rate_limit(messages, limit=3).collect()}
     assert streamed == batch
     assert list(batch.values()).count(False) == 6
@@ -90,7 +91,7 @@ def test_stream_latest_keeps_newest_even_when_older_arrives_later(spark):
     land_in_batches(readings, f"{work}/in", "reading_id", 3)
     run(start_stream_latest(spark, f"{work}/in", f"{work}/out", f"{work}/ckpt"))
     devices, zones = frame(spark, "devices", DEVICES), frame(spark, "zones", ZONES)
-    streamed = latest_from_snapshot(spark.read.parquet(f"{work}/out"), devices, zones).collect()
+    streamed = latest_from_snapshot(read_snapshot(spark, f"{work}/out"), devices, zones).collect()
     batch = timeseries.latest_readings(readings, devices, zones).collect()
     assert streamed == batch
     assert [(r.code, r.reading_id) for r in batch] == [("CZ1", 3), ("CZ2", 6)]
@@ -110,3 +111,24 @@ def test_stream_log_events_matches_batch(spark):
     batch = sorted(map(tuple, monitoring.parse_logs(frame(spark, "log_lines", [(v,) for v in lines]))
                        .collect()), key=str)
     assert streamed == batch
+
+
+def test_late_message_is_counted_with_its_minute(spark):
+    """A message ten minutes behind the newest gets an outcome, after the quota that its minute has used."""
+    work = new_work_dir(spark, "test-late")
+    body = '{"deviceName":"CZ1","data":"01F4"}'
+    batches = [[(1, T0, "a", 30, body), (2, T0, "a", 30, body)], [(3, T0 + dt.timedelta(minutes=10), "a", 30, body)],
+               [(4, T0, "a", 30, body), (5, T0, "b", 30, body)]]
+    for rows in batches:
+        frame(spark, "messages", rows).write.mode("append").parquet(f"{work}/in")
+        run(stream_rate_limit_to(spark, f"{work}/in", f"{work}/out", f"{work}/ckpt", limit=2))
+    got = {r.message_id: r.admitted for r in spark.read.parquet(f"{work}/out/admitted").collect()}
+    assert got == {1: True, 2: True, 3: True, 4: False, 5: True}
+
+
+def test_replayed_batch_leaves_nothing_behind(spark):
+    work = new_work_dir(spark, "test-replay")
+    rows = spark.createDataFrame([(1, T0), (2, T0 + dt.timedelta(days=1))], "id int, ts timestamp_ntz")
+    write_batch(rows, 7, f"{work}/out", by_date="ts")
+    write_batch(rows.filter("id = 2"), 7, f"{work}/out", by_date="ts")
+    assert [r.id for r in spark.read.parquet(f"{work}/out").collect()] == [2]
