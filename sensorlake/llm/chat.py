@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from sensorlake.llm.common import let
+
 TURN_START, TURN_END = "### ", "\n</turn>\n"
 # A backslash before a run of three or more # or before </turn> takes its meaning as a mark away.
 CONTROL = r"(\\*)(#{3,}|</turn>)"
@@ -116,20 +118,19 @@ def canonical_records(records: DataFrame, key: str, record: str) -> DataFrame:
     def turn(role: Column, text: Column) -> Column:
         return F.struct(role.alias("role"), text.alias("text"))
 
-    turns = None
-    print_ = F.col("__print")
+    def from_list(items: str, role: str, text: str) -> Column:
+        return F.transform(F.from_json(value(whole, items), "array<string>"), lambda m: turn(value(m, role), value(m, text)))
+
+    def from_pairs(paths: str, pairs: list[tuple[str, str]]) -> Column:
+        fields = F.from_json(whole, ", ".join(f"`{path}` string" for path in paths.split(",")))
+        return let(fields, lambda f: F.array(*[turn(F.lit(role.strip("'")), f[text] if text.isidentifier() else F.concat_ws(
+            "\n\n", f["instruction"], F.nullif(f["input"], F.lit("")))) for role, text in pairs]))
+
     whole = F.col("__record")
-    for paths, (items, role, text) in LISTS.items():
-        listed = F.transform(F.from_json(value(whole, items), "array<string>"),
-                             lambda m, role=role, text=text: turn(value(m, role), value(m, text)))
-        test = print_ == fingerprint(paths.split(","))
-        turns = F.when(test, listed) if turns is None else turns.when(test, listed)
-    for paths, pairs in PAIRS.items():
-        fields = F.from_json(whole, ", ".join(f"`{p}` string" for p in paths.split(",")))
-        made = F.transform(F.array(fields), lambda f, pairs=pairs: F.array(*[
-            turn(F.lit(role.strip("'")), f[text] if text.isidentifier() else
-                 F.concat_ws("\n\n", f["instruction"], F.nullif(f["input"], F.lit("")))) for role, text in pairs]))[0]
-        turns = turns.when(print_ == fingerprint(paths.split(",")), made)
+    turns = F.when(F.lit(False), F.array().cast("array<struct<role:string,text:string>>"))
+    for table, made in ((LISTS, lambda paths, found: from_list(*found)), (PAIRS, from_pairs)):
+        for paths, mapping in table.items():
+            turns = turns.when(F.col("__print") == fingerprint(paths.split(",")), made(paths, mapping))
     return (records.select(F.col(key).alias("conv_id"), F.col(record).alias("__record"))
             .withColumn("__print", record_fingerprint(F.col("__record")))
             .select("conv_id", F.posexplode(turns).alias("turn", "m"))

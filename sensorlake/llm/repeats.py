@@ -256,7 +256,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     key = F.xxhash64("doc_id", "text")
     numbered = docs.withColumn("__key", key)
     spans = (repeated_spans(docs.filter(F.octet_length("text") >= LENGTH).select(key.alias("key"), "text"))
-             .groupBy("key").agg(F.collect_list(F.struct("start", "n")).alias("__spans")))
+             .groupBy(F.col("key").alias("__of")).agg(F.collect_list(F.struct("start", "n")).alias("__spans")))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -267,7 +267,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 out = out.append_column(name, column)
             yield out
 
-    joined = numbered.join(spans, F.col("__key") == F.col("key"), "left").select(*docs.columns, "__spans")
+    joined = numbered.join(spans, F.col("__key") == F.col("__of"), "left").select(*docs.columns, "__spans")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return joined.mapInArrow(remove, f"{fields}, kept_bytes binary, n_removed bigint, n_spans bigint")
 
