@@ -4,8 +4,9 @@ Documents with equal sets of word shingles are one class. Bands of MinHash
 values bring similar classes together. An odd sketch holds the parity of the
 hashed MinHash samples in a bitmap: the set bits of the XOR of two sketches
 tell how many samples differ, most precisely for similar sets, so it discards
-chance candidates before texts are read again. What remains is confirmed on
-the full shingle sets.
+chance candidates before texts are read again. A second bitmap holds the parity
+of the full set: it never shows more differences than there are, so it rules
+pairs out for certain. What remains is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from sensorlake.llm.components import connected_components
 ROWS = 5
 MISS = 1e-6  # chance that a pair at the threshold shares no band
 SKETCH_WORDS = 8  # 64-bit words of an odd sketch
+PARITY_WORDS = 16  # 64-bit words of a full set's parity bitmap
 
 
 def band_count(threshold: float) -> int:
@@ -56,6 +58,12 @@ def shingle_set(text: str | None, width: int, known: dict[bytes, int]) -> np.nda
     return np.unique(total)
 
 
+def _odd(hashes: np.ndarray, words: int) -> np.ndarray:
+    """Parity bitmap: each hash flips one bit."""
+    bits = (hashes % np.uint64(64 * words)).astype(np.int64)
+    return np.packbits((np.bincount(bits, minlength=64 * words) & 1).astype(np.uint8)).view(np.uint64)
+
+
 def _lists(rows: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
     flat = np.concatenate(rows) if rows else np.empty(0, np.int64)
@@ -63,7 +71,7 @@ def _lists(rows: list[np.ndarray], kind: pa.DataType) -> pa.Array:
 
 
 def signatures(docs: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Per document the size and identity of its shingle set, its band keys and its odd sketch."""
+    """Per document the size and identity of its shingle set, its band keys and its two bitmaps."""
     bands = band_count(threshold)
     k = bands * ROWS
     rng = np.random.default_rng(7)
@@ -90,9 +98,7 @@ def signatures(docs: DataFrame, width: int, threshold: float) -> DataFrame:
                 for row in low.reshape(bands, ROWS).T:
                     key = _mix(key + row)
                 keys.append(key)
-                bits = (_mix(low + slots) % np.uint64(64 * SKETCH_WORDS)).astype(np.int64)
-                odd = (np.bincount(bits, minlength=64 * SKETCH_WORDS) & 1).astype(np.uint8)
-                sketches.append(np.packbits(odd).view(np.uint64))
+                sketches.append(np.r_[_odd(_mix(low + slots), SKETCH_WORDS), _odd(_mix(s), PARITY_WORDS)])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
                                               _lists(keys, pa.int64()), _lists(sketches, pa.int64())],
                                              ["doc_id", "n_shingles", "name", "bands", "sketch"])
@@ -102,20 +108,26 @@ def signatures(docs: DataFrame, width: int, threshold: float) -> DataFrame:
         sign, f"doc_id {kind}, n_shingles bigint, name bigint, bands array<bigint>, sketch array<bigint>")
 
 
-def _alike(a: Column, b: Column, threshold: float) -> Column:
-    """Whether two odd sketches may belong to sets at or above the threshold.
+def _differing(a: Column, b: Column, words: range) -> Column:
+    return reduce(lambda x, y: x + y, [F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in words])
+
 
-    Six standard deviations of the estimate are allowed, so no true pair is lost here.
+def _alike(a: Column, b: Column, total: Column, percent: int) -> Column:
+    """Whether two documents' bitmaps allow a link; ``total`` is the sum of their set sizes.
+
+    The estimate from MinHash samples has six standard deviations of slack, so
+    no true pair is lost; the bound from the full sets is exact.
     """
+    threshold = percent / 100
     k, bits = band_count(threshold) * ROWS, 64 * SKETCH_WORDS
     lowest = threshold - 6 * math.sqrt(threshold * (1 - threshold) / k)
-    most = bits / 2 * (1 - math.exp(-4 * k * (1 - lowest) / bits))
-    differing = reduce(lambda x, y: x + y, [F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(SKETCH_WORDS)])
-    return differing <= math.ceil(most)
+    most = math.ceil(bits / 2 * (1 - math.exp(-4 * k * (1 - lowest) / bits)))
+    return ((_differing(a, b, range(SKETCH_WORDS)) <= most)
+            & (_differing(a, b, range(SKETCH_WORDS, SKETCH_WORDS + PARITY_WORDS)) * (100 + percent) <= total * (100 - percent)))
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the pairs ``a, b`` of document ids whose full shingle sets are similar enough."""
+def shingle_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """``id`` and full shingle set ``s`` of the documents in ``ids``."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, int] = {}
         for batch in batches:
@@ -124,12 +136,16 @@ def confirm(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Data
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], _lists([shingle_set(t.as_py(), width, known) for t in part["text"]], pa.int64())], ["id", "s"])
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     kind = docs.schema["doc_id"].dataType.simpleString()
-    full = staged(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                  .mapInArrow(sets, f"id {kind}, s array<bigint>"), "shingles")
-    both = (pairs.join(full.select(F.col("id").alias("a"), F.col("s").alias("sa")), "a")
-            .join(full.select(F.col("id").alias("b"), F.col("s").alias("sb")), "b")
+    # The ids grow with the corpus, so they are joined by a shuffle at every size.
+    return (docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+            .mapInArrow(sets, f"id {kind}, s array<bigint>"))
+
+
+def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``a, b`` of document ids whose full shingle sets are similar enough."""
+    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("s").alias("sa")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("s").alias("sb")), "b")
             .withColumn("both", F.size(F.array_intersect("sa", "sb"))))
     return both.filter(100 * F.col("both") >= percent * (F.size("sa") + F.size("sb") - F.col("both"))).select("a", "b")
 
@@ -141,27 +157,28 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     ``component_id`` is the smallest id reachable over links; that document is kept.
     Texts without words link with nothing. Rows that share an id are one document.
 
-    Classes in a band first meet one of them, another one in each band. Only
-    where a band still holds classes of different components are those compared
-    with each other, so a large group of near copies costs links, not pairs.
+    The classes of a band first meet the one of them that has most company over
+    all bands, which is the one closest to what its near copies share. Only where
+    a band still holds several components are those compared with each other,
+    so a large group of near copies costs links, not pairs.
     """
-    threshold = percent / 100
-    signed = staged(signatures(docs, width, threshold), "signatures")
+    signed = staged(signatures(docs, width, percent / 100), "signatures")
     classes = staged(signed.filter("name IS NOT NULL").groupBy("name").agg(
-        F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "classes")
-    keyed = classes.select("id", F.explode("bands").alias("band"), F.col("name"))
-    hubs = (keyed.groupBy("band").agg(F.min_by("id", F.struct(F.xxhash64("band", "id"), "id")).alias("hub"), F.count("*").alias("n"))
-            .filter("n > 1").select("band", "hub"))
-    keyed = staged(keyed.join(hubs, "band").select("band", "hub", "id"), "bands")
-    sketches = classes.groupBy("id").agg(F.first("sketch").alias("sketch"))
-
-    def likely(pairs: DataFrame) -> DataFrame:
-        found = (pairs.join(sketches.withColumnsRenamed({"id": "a", "sketch": "x"}), "a")
-                 .join(sketches.withColumnsRenamed({"id": "b", "sketch": "y"}), "b"))
-        return staged(found.filter(_alike(F.col("x"), F.col("y"), threshold)).select("a", "b"), "pairs")
-
-    first = likely(keyed.filter("id != hub").select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct())
-    links = staged(confirm(first, docs, width, percent), "links")
+        F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"),
+        F.first("sketch").alias("sketch")), "classes")
+    keyed = classes.select("id", F.explode("bands").alias("band"))
+    shared = keyed.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    keyed = staged(keyed.join(shared, "band"), "bands")
+    company = keyed.groupBy("id").agg(F.sum("n").alias("company"))
+    hubs = keyed.join(company, "id").groupBy("band").agg(F.max_by("id", F.struct("company", "id")).alias("hub"))
+    sets = staged(shingle_sets(docs, company.select(F.col("id").alias("doc_id")), width), "shingles")
+    sketches = classes.groupBy("id").agg(F.first("size").alias("size"), F.first("sketch").alias("sketch"))
+
+    stars = (keyed.join(hubs, "band").filter("id != hub").select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct()
+             .join(sketches.withColumnsRenamed({"id": "a", "size": "m", "sketch": "x"}), "a")
+             .join(sketches.withColumnsRenamed({"id": "b", "size": "n", "sketch": "y"}), "b")
+             .filter(_alike(F.col("x"), F.col("y"), F.col("m") + F.col("n"), percent)).select("a", "b"))
+    links = staged(confirm(stars, sets, percent), "links")
     groups = connected_components(links)
     placed = (keyed.join(groups.withColumnRenamed("id", "i"), F.col("id") == F.col("i"), "left")
               .select("band", "id", F.coalesce("component", "id").alias("group")))
@@ -169,10 +186,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     rest = staged(placed.join(mixed.select("band"), "band").join(sketches, "id"), "mixed")
     x, y = rest.alias("x"), rest.alias("y")
     across = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.group") < F.col("y.group"))
-                     & _alike(F.col("x.sketch"), F.col("y.sketch"), threshold))
-              .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
-              .join(first, ["a", "b"], "left_anti"))
-    more = confirm(staged(across, "pairs"), docs, width, percent)
+                     & _alike(F.col("x.sketch"), F.col("y.sketch"), F.col("x.size") + F.col("y.size"), percent))
+              .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct())
+    more = confirm(staged(across, "pairs"), sets, percent)
     groups = connected_components(links.unionByName(more)).withColumnsRenamed({"id": "i"})
     homes = classes.select(F.col("name").alias("class"), "id").join(groups, F.col("id") == F.col("i"), "left").select(
         "class", F.coalesce("component", "id").alias("home"))
