@@ -24,7 +24,7 @@ from sensorlake.llm.common import read, staged
 
 LENGTH, ANCHOR = 200, 32
 BLOCK = 1 << 20  # string starts handled at once
-WIDE = 512  # an anchor with more different runs is settled by counting its strings
+WIDE = BLOCK // (LENGTH - ANCHOR + 1)  # a bucket of more different runs may outgrow a block: its strings are counted instead
 PERIOD = 73
 COVER = sorted({2**k % PERIOD for k in range(9)})  # every difference modulo 73 lies between two of these
 STEP = np.uint64(0x9E3779B97F4A7C15)
