@@ -114,7 +114,8 @@ def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
     labels every text is kept. Null and empty texts have no perplexity and are rejected.
     """
     trusted = labels.filter("quality = 1").select(F.col("doc_id").alias("t")).distinct()
-    model = train(docs.select("doc_id", "text").join(trusted, F.col("doc_id") == F.col("t"), "left_semi"))
+    # Labels grow with the corpus, so they are joined by a shuffle at every size.
+    model = train(docs.select("doc_id", "text").join(trusted.hint("merge"), F.col("doc_id") == F.col("t"), "left_semi"))
     scores = staged(perplexities(docs, model).join(trusted, F.col("doc_id") == F.col("t"), "left"), "perplexities")
     good = scores.filter("t IS NOT NULL AND n > 0")
     mean = good.agg(F.sum("surprise") / F.sum("n")).first()[0] or 0.0
