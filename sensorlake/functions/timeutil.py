@@ -34,6 +34,12 @@ def minus(as_of: str | dt.datetime, delta: dt.timedelta) -> dt.datetime:
     return as_timestamp(as_of) - delta
 
 
+def micros(ts: Column) -> Column:
+    """Microseconds of a UTC wall-clock time since 1970, whatever the session's time zone."""
+    minutes = (F.unix_date(F.to_date(ts)).cast("bigint") * 24 + F.hour(ts)) * 60 + F.minute(ts)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+
+
 def floor_minute(ts: Column) -> Column:
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
                                 F.minute(ts), F.lit(0))

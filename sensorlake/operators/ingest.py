@@ -114,6 +114,45 @@ def listed_codes(allowlist: DataFrame) -> DataFrame:
     return allowlist.select(F.col("device_code").alias("_listed_code")).distinct()
 
 
+def identified(parsed: DataFrame, allowlist: DataFrame, devices: DataFrame) -> DataFrame:
+    """Parsed messages with their device's allowlist and catalog entries, null where it has none."""
+    catalog = devices.select(F.col("code").alias("_catalog_code"), "device_id")
+    return (parsed.join(listed_codes(allowlist), F.col("device_code") == F.col("_listed_code"), "left")
+            .join(catalog, F.col("device_code") == F.col("_catalog_code"), "left"))
+
+
+def reading_outcome() -> Column:
+    """The first check on device and data that an identified message fails, or accepted."""
+    data = F.col("encoded_data")
+    return (F.when(F.col("_listed_code").isNull(), "unknown_device")
+            .when((F.col("data_kind") != "string") | ~is_well_formed_hex(data), "invalid_data")
+            .when(F.col("_catalog_code").isNull(), "unregistered_device")
+            .when(F.length(data) > MAX_PAYLOAD_CHARS, "too_long")
+            .otherwise("accepted"))
+
+
+def retry_unrecognised(quarantined: DataFrame, messages: DataFrame, allowlist: DataFrame, devices: DataFrame,
+                       aliases: DataFrame) -> DataFrame:
+    """Judge messages again whose device wasn't recognised, under the code that ``aliases`` gives its name.
+
+    ``quarantined`` has ``message_id, outcome``. Size and rate limits aren't
+    applied again. ``device_id``, ``ts`` and ``encoded_data`` are null unless
+    the message is accepted now.
+    """
+    held = (quarantined.where(F.col("outcome").isin("unknown_device", "unregistered_device"))
+            .select("message_id", F.col("outcome").alias("first_outcome")))
+    parsed = with_envelope_fields(messages.join(held.select("message_id"), "message_id", "left_semi"), ["message_id", "received_at"])
+    table = aliases.select(F.col("alias").alias("_alias"), F.col("device_code").alias("_target"))
+    renamed = (parsed.join(table, F.col("device_code") == F.col("_alias"), "left")
+               .withColumn("device_code", F.coalesce("_target", "device_code")))
+    judged = identified(renamed, allowlist, devices).withColumn("retry_outcome", reading_outcome())
+    accepted = F.col("retry_outcome") == "accepted"
+    when = event_time(F.col("ts_text"), F.col("received_at"))[0]
+    return judged.join(held, "message_id").select(
+        "message_id", "first_outcome", "device_code", "retry_outcome", F.when(accepted, F.col("device_id")).alias("device_id"),
+        F.when(accepted, when).alias("ts"), F.when(accepted, F.col("encoded_data")).alias("encoded_data"))
+
+
 def route(messages: DataFrame, allowlist: DataFrame, devices: DataFrame,
           limit: int = RATE_LIMIT, max_bytes: int = MAX_BYTES,
           earlier: DataFrame | None = None) -> DataFrame:
@@ -128,22 +167,14 @@ def route(messages: DataFrame, allowlist: DataFrame, devices: DataFrame,
         F.col("_doc").isNull().alias("_malformed"), F.col("_obj").alias("_is_obj"),
         nonempty.alias("_nonempty")])
     parsed = rate_limit(parsed, limit, max_bytes, earlier)
-    codes = listed_codes(allowlist)
-    catalog = devices.select(F.col("code").alias("_catalog_code"), "device_id")
-    joined = (parsed.join(codes, parsed.device_code == codes._listed_code, "left")
-              .join(catalog, F.col("device_code") == F.col("_catalog_code"), "left"))
-    data = F.col("encoded_data")
+    joined = identified(parsed, allowlist, devices)
     outcome = (F.when(oversize(F.col("content_length"), max_bytes), "too_large")
                .when(F.col("admitted") == F.lit(False), "rate_limited")
                .when(F.col("_malformed"), "malformed_json")
                .when(~F.col("_nonempty"), "empty_payload")
                .when(~F.col("_is_obj") | F.col("device_code").isNull()
                      | (F.col("data_kind") == "missing"), "unparseable")
-               .when(F.col("_listed_code").isNull(), "unknown_device")
-               .when((F.col("data_kind") != "string") | ~is_well_formed_hex(data), "invalid_data")
-               .when(F.col("_catalog_code").isNull(), "unregistered_device")
-               .when(F.length(data) > MAX_PAYLOAD_CHARS, "too_long")
-               .otherwise("accepted"))
+               .otherwise(reading_outcome()))
     return joined.withColumn("outcome", outcome).select(
         "message_id", "received_at", "client_ip", "device_code", "device_id", "encoded_data",
         "ts_text", "outcome")

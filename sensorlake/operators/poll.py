@@ -112,3 +112,19 @@ FROM poll_responses p
 LEFT JOIN g ON g.run_id = p.run_id AND g.app_name = p.app_name AND g.device_code = p.device_code
 GROUP BY p.run_id
 """
+
+POLL_OUTAGES_SQL = _FIRST_USABLE_SQL + """,
+runs AS (
+  SELECT p.app_name, p.device_code, p.run_id, min(p.fetched_at) AS tried_at, any_value(g.fetched_at) AS stored_at
+  FROM poll_responses p LEFT JOIN g
+    ON g.run_id = p.run_id AND g.app_name = p.app_name AND g.device_code = p.device_code
+  GROUP BY ALL),
+next AS (
+  SELECT r.*, (SELECT min(s.run_id) FROM runs s WHERE s.app_name = r.app_name AND s.device_code = r.device_code
+               AND s.run_id > r.run_id AND s.stored_at IS NOT NULL) AS success
+  FROM runs r WHERE r.stored_at IS NULL)
+SELECT n.app_name, n.device_code, min(n.run_id) AS first_run_id, max(n.run_id) AS last_run_id,
+  count(*) AS failed_runs, min(n.tried_at) AS started_at, any_value(s.stored_at) AS recovered_at
+FROM next n LEFT JOIN runs s ON s.app_name = n.app_name AND s.device_code = n.device_code AND s.run_id = n.success
+GROUP BY n.app_name, n.device_code, n.success
+"""

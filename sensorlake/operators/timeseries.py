@@ -44,6 +44,21 @@ def latest_decoded(readings: DataFrame, devices: DataFrame, zones: DataFrame) ->
                          *decode_wide_columns(F.col("code"), F.col("encoded_data"))).orderBy("code")
 
 
+def current_values(readings: DataFrame, new: DataFrame, devices: DataFrame) -> DataFrame:
+    """Every reporting device's newest reading, decoded, and how many readings it has.
+
+    ``new`` holds the readings just stored with their ``feed``; ``pushed`` and
+    ``polled`` count them.
+    """
+    totals = readings.groupBy("device_id").agg(F.count("*").alias("total"))
+    added = new.groupBy("device_id").agg(F.count_if(F.col("feed") == "push").alias("pushed"),
+                                         F.count_if(F.col("feed") == "poll").alias("polled"))
+    return (newest_per_device(readings).join(totals, "device_id").join(added, "device_id", "left")
+            .join(devices.select("device_id", "code"), "device_id")
+            .select("device_id", "code", F.coalesce("pushed", F.lit(0)).alias("pushed"), F.coalesce("polled", F.lit(0)).alias("polled"),
+                    "total", "ts", "encoded_data", *decode_wide_columns(F.col("code"), F.col("encoded_data"))))
+
+
 def latest_for_device(readings: DataFrame, devices: DataFrame, code: str) -> DataFrame:
     """Newest reading of one device; empty for unknown and silent devices alike."""
     device = devices_with_code(devices, code).select("device_id")

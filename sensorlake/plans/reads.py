@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.operators import decode, retention, timeseries
+from sensorlake.operators import conditions, decode, outages, retention, timeseries
 from sensorlake.plans.params import DEFAULT_AS_OF, DEFAULT_DEVICE_CODE
 from sensorlake.sources.tables import read_tables
 
@@ -114,3 +114,30 @@ def retention_report(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) ->
 def silent_devices(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     devices, readings = read_tables(spark, location, "devices", "readings")
     return timeseries.silent_devices(devices, readings, as_of)
+
+
+def crop_conditions(spark: SparkSession, location: str) -> DataFrame:
+    """The conditions that each crop grew in, by week."""
+    return conditions.crop_conditions(*read_tables(
+        spark, location, "readings", "devices", "device_sensors", "sensors", "zones", "plants"))
+
+
+def decode_alerts(spark: SparkSession, location: str) -> DataFrame:
+    return conditions.decode_alerts(*read_tables(spark, location, "readings", "devices", "device_sensors", "sensors"))
+
+
+def device_gaps(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return outages.device_gaps(*read_tables(spark, location, "readings", "devices"), as_of)
+
+
+def probe_health(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Which installed sensors need service."""
+    return outages.probe_health(*read_tables(spark, location, "readings", "devices", "device_sensors", "sensors"), as_of)
+
+
+def poll_outages(spark: SparkSession, location: str) -> DataFrame:
+    return outages.poll_outages(*read_tables(spark, location, "poll_responses", "devices"))
+
+
+def poll_push_overlap(spark: SparkSession, location: str) -> DataFrame:
+    return outages.poll_push_overlap(*read_tables(spark, location, "feed_readings"))

@@ -12,6 +12,7 @@ instead of recomputing them, and no step depends on executor-local state.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,6 +87,65 @@ def ingest_poll_into(spark: SparkSession, store: str, poll_responses: DataFrame,
     return readings
 
 
+# Both feeds ----------------------------------------------------------------
+
+def ingest_both_feeds(spark: SparkSession, store: str, messages: DataFrame, poll_responses: DataFrame,
+                      allowlist: DataFrame, devices: DataFrame, logs: str, batch: str) -> DataFrame:
+    """Store a batch of push messages and poll responses, then return every device's current values.
+
+    Rejected messages go to the table ``quarantine`` in the folder ``logs``,
+    polled devices without a reading to ``poll_misses``. A batch that failed
+    half-way is run again under the same name and adds only what is missing.
+    New reading ids follow the store's greatest: pushed rows by message id,
+    then polled rows by response id.
+    """
+    work = new_work_dir(spark, "feeds")
+    routed = storage.staged(spark, ingest.route(messages, allowlist, devices), f"{work}/routed")
+    first = storage.first_free_id(spark, store, f"{logs}/batches", batch)
+    low, high = messages.agg(F.coalesce(F.min("message_id"), F.lit(0)), F.coalesce(F.max("message_id"), F.lit(-1))).first()
+    lowest = poll_responses.agg(F.coalesce(F.min("response_id"), F.lit(0))).first()[0]
+    pushed = ingest.accepted_readings(routed).select(
+        (F.col("message_id") - low + first).alias("reading_id"), "device_id", "ts", "encoded_data", F.lit("push").alias("feed"))
+    polled = poll.ingest_poll_responses(poll_responses, devices).select(
+        (F.col("response_id") - lowest + first + high - low + 1).alias("reading_id"), "device_id", "ts", "encoded_data",
+        F.lit("poll").alias("feed"))
+    new = storage.staged(spark, pushed.unionByName(polled), f"{work}/new")
+    storage.append_once(spark, new.drop("feed"), store, first)
+    name = F.lit(batch).alias("batch")
+    storage.add_missing(spark, ingest.rejected_messages(routed).select("*", name), f"{logs}/quarantine", ["batch", "message_id"])
+    missed = poll.poll_outcomes(poll_responses, devices).where(~F.col("stored")).select("*", name)
+    storage.add_missing(spark, missed, f"{logs}/poll_misses", ["batch", *poll.POLL_KEY])
+    return timeseries.current_values(storage.open_store(spark, store), new, devices)
+
+
+def replay_quarantine(spark: SparkSession, store: str, quarantine: str, messages: DataFrame, allowlist: DataFrame,
+                      devices: DataFrame, aliases: DataFrame, logs: str, batch: str) -> DataFrame:
+    """Retry quarantined messages of unrecognised devices under their catalog codes; store those that pass.
+
+    Messages stored leave the quarantine: they are listed in the table
+    ``released`` in ``logs``, and :func:`still_quarantined` leaves them out, as
+    do later replays. Run a replay that failed again under the same name.
+    """
+    held = still_quarantined(spark, quarantine, logs)
+    retried = storage.staged(spark, ingest.retry_unrecognised(held, messages, allowlist, devices, aliases),
+                             f"{new_work_dir(spark, 'replay')}/retried")
+    accepted = retried.where("retry_outcome = 'accepted'")
+    first = storage.first_free_id(spark, store, f"{logs}/batches", batch)
+    low = messages.agg(F.coalesce(F.min("message_id"), F.lit(0))).first()[0]
+    storage.append_once(spark, accepted.select((F.col("message_id") - low + first).alias("reading_id"), "device_id", "ts",
+                                               "encoded_data"), store, first)
+    storage.add_missing(spark, accepted.select("message_id"), f"{logs}/released", ["message_id"])
+    return retried
+
+
+def still_quarantined(spark: SparkSession, quarantine: str, logs: str) -> DataFrame:
+    """The quarantine's rows without those that a replay has stored since."""
+    held = spark.read.parquet(quarantine)
+    if storage.exists(spark, f"{logs}/released"):
+        held = held.join(spark.read.schema("message_id bigint").parquet(f"{logs}/released"), "message_id", "left_anti")
+    return held
+
+
 # Retention -----------------------------------------------------------------
 
 def apply_retention_to_store(spark: SparkSession, store: str, as_of, work: str,
@@ -150,6 +210,12 @@ def run_nightly_maintenance(spark: SparkSession, store: str, as_of=DEFAULT_AS_OF
     return report
 
 
+def catch_up_maintenance(spark: SparkSession, store: str, nights: list, log: str | None = None) -> DataFrame:
+    """Run overdue nights in order, each on what the one before left; a row for each night."""
+    reports = [run_nightly_maintenance(spark, store, night, log) for night in sorted(map(as_timestamp, nights))]
+    return reduce(DataFrame.unionByName, reports)
+
+
 # Catalog -------------------------------------------------------------------
 
 def cascade_delete(spark: SparkSession, location: str, plant_ids=(1,), sensor_ids=(7,)

@@ -26,6 +26,7 @@ DEVICES = _schema(("device_id", L), ("zone_id", L), ("code", S), ("description",
 DEVICE_SENSORS = _schema(("device_sensor_id", L), ("device_id", L), ("sensor_id", L),
                          ("sensor_label", S), ("sensor_order", I))
 READINGS = _schema(("reading_id", L), ("device_id", L), ("ts", TS), ("encoded_data", S))
+FEED_READINGS = _schema(*((f.name, f.dataType) for f in READINGS), ("feed", S))
 ALLOWLIST = _schema(("app_name", S), ("app_order", I), ("device_code", S))
 ALIASES = _schema(("alias", S), ("device_code", S))
 MESSAGES = _schema(("message_id", L), ("received_at", TS), ("client_ip", S),
@@ -43,6 +44,7 @@ TABLES: dict[str, T.StructType] = {
     "devices": DEVICES,
     "device_sensors": DEVICE_SENSORS,
     "readings": READINGS,
+    "feed_readings": FEED_READINGS,
     "allowlist": ALLOWLIST,
     "aliases": ALIASES,
     "messages": MESSAGES,

@@ -81,3 +81,36 @@ def max_or_zero(df: DataFrame, column: str) -> int:
     """The greatest value of a numeric column, 0 for an empty table (one scalar)."""
     value = df.agg(F.max(column)).first()[0]
     return int(value) if value is not None else 0
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def add_missing(spark: SparkSession, rows: DataFrame, path: str, key: list[str]) -> None:
+    """Append to a table the rows whose key it doesn't hold yet, so that a retry adds nothing twice."""
+    if exists(spark, path):
+        rows = rows.join(spark.read.schema(rows.schema).parquet(path).select(*key), key, "left_anti")
+    write_table(rows, path, "append")
+
+
+def first_free_id(spark: SparkSession, store: str, batches: str, batch: str) -> int:
+    """The reading id after the store's greatest when ``batch`` was first tried.
+
+    It's noted in the table ``batches``, so a retried batch gives its rows the
+    same ids again. One batch at a time may write to a store.
+    """
+    if exists(spark, batches):
+        noted = spark.read.schema("batch string, first_id bigint").parquet(batches).where(F.col("batch") == batch).first()
+        if noted:
+            return noted["first_id"]
+    first = max_or_zero(open_store(spark, store), "reading_id") + 1
+    write_table(spark.createDataFrame([(batch, first)], "batch string, first_id bigint"), batches, "append")
+    return first
+
+
+def append_once(spark: SparkSession, rows: DataFrame, store: str, first_id: int) -> None:
+    """Append the batch's rows that an earlier try didn't store; only ids from ``first_id`` on are read."""
+    stored = open_store(spark, store).where(F.col("reading_id") >= first_id).select("reading_id")
+    append_to_store(rows.join(stored, "reading_id", "left_anti"), store)

@@ -8,8 +8,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("plants", "sensors", "zones", "devices", "device_sensors", "readings", "allowlist",
-          "aliases", "messages", "poll_responses", "log_lines", "metrics")
+TABLES = ("plants", "sensors", "zones", "devices", "device_sensors", "readings", "feed_readings",
+          "allowlist", "aliases", "messages", "poll_responses", "log_lines", "metrics")
 
 
 def connect(location: str) -> duckdb.DuckDBPyConnection:

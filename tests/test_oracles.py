@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sensorlake.operators import catalog, decode, ingest, monitoring, poll, quality, retention
+from sensorlake.operators import catalog, conditions, decode, ingest, monitoring, outages, poll, quality, retention
 from sensorlake.operators import timeseries
 from sensorlake.plans import catalog_jobs, ingest_jobs, reads, storage_jobs
 from tests.oracle import assert_same, connect
@@ -53,6 +53,12 @@ CASES = {
     "scan_tables": (storage_jobs.scan_tables, storage_jobs.SCAN_TABLES_SQL),
     "cascade_delete": (storage_jobs.cascade_delete, storage_jobs.CASCADE_DELETE_SQL),
     "poll_run_summary": (ingest_jobs.poll_run_summary, poll.POLL_RUN_SUMMARY_SQL),
+    "crop_conditions": (reads.crop_conditions, conditions.CROP_CONDITIONS_SQL),
+    "decode_alerts": (reads.decode_alerts, conditions.DECODE_ALERTS_SQL),
+    "device_gaps": (reads.device_gaps, outages.DEVICE_GAPS_SQL),
+    "probe_health": (reads.probe_health, outages.PROBE_HEALTH_SQL),
+    "poll_outages": (reads.poll_outages, poll.POLL_OUTAGES_SQL),
+    "poll_push_overlap": (reads.poll_push_overlap, outages.POLL_PUSH_OVERLAP_SQL),
 }
 
 
