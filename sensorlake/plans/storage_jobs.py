@@ -40,29 +40,40 @@ def scan_tables(spark: SparkSession, location: str) -> DataFrame:
     return with_reading_date(read_table(spark, location, "readings"))
 
 
+def _id_range(df: DataFrame, column: str) -> tuple[int, int]:
+    """The least and greatest id; 0 and -1 for an empty table."""
+    return df.agg(F.coalesce(F.min(column), F.lit(0)), F.coalesce(F.max(column), F.lit(-1))).first()
+
+
 # Push ingest ---------------------------------------------------------------
 
 def ingest_messages_into(spark: SparkSession, store: str, messages: DataFrame,
                          allowlist: DataFrame, devices: DataFrame, work: str,
                          limit: int = RATE_LIMIT, max_bytes: int = MAX_BYTES,
-                         quarantine: str | None = None) -> DataFrame:
+                         quarantine: str | None = None, batch: str | None = None, as_of=None) -> DataFrame:
     """Route messages, append accepted readings to ``store``, quarantine the rest.
 
     Rejects are appended to ``quarantine``, by default a folder in ``work``.
     Returns the accepted rows (``message_id, device_id, ts, encoded_data,
-    ts_defaulted``). New reading ids are the store's greatest id plus the
-    message id, so they are unique and collide with no stored id. Raises when
-    accepted plus quarantined rows differ from the input count.
+    ts_defaulted``). Readings without any time are stored with ``as_of``, if
+    given. A ``batch`` that failed is run again under its name, with a new
+    ``work`` folder, and adds only what is missing. Raises when accepted plus
+    quarantined rows differ from the input count.
     """
     routed = storage.staged(spark, ingest.route(messages, allowlist, devices, limit, max_bytes),
                             f"{work}/routed")
     accepted = ingest.accepted_readings(routed)
     rejected = ingest.rejected_messages(routed)
-    base = storage.max_or_zero(storage.open_store(spark, store), "reading_id")
-    new_rows = accepted.select((F.lit(base) + F.col("message_id")).alias("reading_id"),
-                               "device_id", "ts", "encoded_data")
-    storage.append_to_store(new_rows, store)
-    storage.write_table(rejected, quarantine or f"{work}/quarantine", "append")
+    low, high = _id_range(messages, "message_id")
+    first, again = storage.reserve_ids(spark, store, batch or work, high - low + 1)
+    ts = F.coalesce("ts", F.lit(as_timestamp(as_of))) if as_of else F.col("ts")
+    new_rows = accepted.select((F.col("message_id") - low + first).alias("reading_id"),
+                               "device_id", ts.alias("ts"), "encoded_data")
+    storage.append_once(spark, new_rows, store, first, again)
+    if again:
+        storage.add_missing(spark, rejected, quarantine or f"{work}/quarantine", ["message_id"])
+    else:
+        storage.write_table(rejected, quarantine or f"{work}/quarantine", "append")
     n_in = messages.count()
     n_ok = accepted.count()
     n_bad = rejected.count()
@@ -78,10 +89,7 @@ def ingest_poll_into(spark: SparkSession, store: str, poll_responses: DataFrame,
     """Append readings of poll runs to ``store``, and polled devices without one to ``poll_log``."""
     readings = storage.staged(spark, poll.ingest_poll_responses(poll_responses, devices),
                               f"{work}/poll-readings")
-    base = storage.max_or_zero(storage.open_store(spark, store), "reading_id")
-    storage.append_to_store(readings.select(
-        (F.lit(base) + F.col("response_id")).alias("reading_id"), "device_id", "ts",
-        "encoded_data"), store)
+    storage.append_batch(spark, readings, "response_id", store, work)
     missed = poll.poll_outcomes(poll_responses, devices).where(~F.col("stored"))
     storage.write_table(missed, poll_log or f"{work}/poll-log", "append")
     return readings
@@ -101,16 +109,16 @@ def ingest_both_feeds(spark: SparkSession, store: str, messages: DataFrame, poll
     """
     work = new_work_dir(spark, "feeds")
     routed = storage.staged(spark, ingest.route(messages, allowlist, devices), f"{work}/routed")
-    first = storage.first_free_id(spark, store, f"{logs}/batches", batch)
-    low, high = messages.agg(F.coalesce(F.min("message_id"), F.lit(0)), F.coalesce(F.max("message_id"), F.lit(-1))).first()
-    lowest = poll_responses.agg(F.coalesce(F.min("response_id"), F.lit(0))).first()[0]
+    low, high = _id_range(messages, "message_id")
+    lowest, highest = _id_range(poll_responses, "response_id")
+    first, again = storage.reserve_ids(spark, store, batch, high - low + 1 + highest - lowest + 1)
     pushed = ingest.accepted_readings(routed).select(
         (F.col("message_id") - low + first).alias("reading_id"), "device_id", "ts", "encoded_data", F.lit("push").alias("feed"))
     polled = poll.ingest_poll_responses(poll_responses, devices).select(
         (F.col("response_id") - lowest + first + high - low + 1).alias("reading_id"), "device_id", "ts", "encoded_data",
         F.lit("poll").alias("feed"))
     new = storage.staged(spark, pushed.unionByName(polled), f"{work}/new")
-    storage.append_once(spark, new.drop("feed"), store, first)
+    storage.append_once(spark, new.drop("feed"), store, first, again)
     name = F.lit(batch).alias("batch")
     storage.add_missing(spark, ingest.rejected_messages(routed).select("*", name), f"{logs}/quarantine", ["batch", "message_id"])
     missed = poll.poll_outcomes(poll_responses, devices).where(~F.col("stored")).select("*", name)
@@ -130,10 +138,10 @@ def replay_quarantine(spark: SparkSession, store: str, quarantine: str, messages
     retried = storage.staged(spark, ingest.retry_unrecognised(held, messages, allowlist, devices, aliases),
                              f"{new_work_dir(spark, 'replay')}/retried")
     accepted = retried.where("retry_outcome = 'accepted'")
-    first = storage.first_free_id(spark, store, f"{logs}/batches", batch)
-    low = messages.agg(F.coalesce(F.min("message_id"), F.lit(0))).first()[0]
+    low, high = _id_range(messages, "message_id")
+    first, again = storage.reserve_ids(spark, store, batch, high - low + 1)
     storage.append_once(spark, accepted.select((F.col("message_id") - low + first).alias("reading_id"), "device_id", "ts",
-                                               "encoded_data"), store, first)
+                                               "encoded_data"), store, first, again)
     storage.add_missing(spark, accepted.select("message_id"), f"{logs}/released", ["message_id"])
     return retried
 
@@ -148,6 +156,7 @@ def still_quarantined(spark: SparkSession, quarantine: str, logs: str) -> DataFr
 
 # Retention -----------------------------------------------------------------
 
+@storage.one_at_a_time
 def apply_retention_to_store(spark: SparkSession, store: str, as_of, work: str,
                              policy=retention.DEFAULT_POLICY) -> dict[int, int]:
     """Thin the store in place and return the rows each pass removed.

@@ -8,12 +8,26 @@ on ``device_id`` and ``ts`` skip row groups.
 
 from __future__ import annotations
 
+import threading
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.sources.tables import read_store, with_reading_date
 
 STORE_COLUMNS = ["reading_id", "device_id", "ts", "encoded_data", "reading_date"]
+_WRITER = threading.RLock()
+
+
+def one_at_a_time(job):
+    """Let jobs and streams of one application that write to stores take turns."""
+    @wraps(job)
+    def wait(*args, **kwargs):
+        with _WRITER:
+            return job(*args, **kwargs)
+
+    return wait
 
 
 def _laid_out(readings: DataFrame) -> DataFrame:
@@ -31,6 +45,7 @@ def write_readings_store(readings: DataFrame, path: str) -> None:
     _laid_out(readings).write.mode("errorifexists").partitionBy("reading_date").parquet(path)
 
 
+@one_at_a_time
 def append_to_store(readings: DataFrame, path: str) -> None:
     """Append rows; nothing is deduplicated."""
     _laid_out(readings).write.mode("append").partitionBy("reading_date").parquet(path)
@@ -95,22 +110,47 @@ def add_missing(spark: SparkSession, rows: DataFrame, path: str, key: list[str])
     write_table(rows, path, "append")
 
 
-def first_free_id(spark: SparkSession, store: str, batches: str, batch: str) -> int:
-    """The reading id after the store's greatest when ``batch`` was first tried.
+@one_at_a_time
+def reserve_ids(spark: SparkSession, store: str, batch: str, n: int) -> tuple[int, bool]:
+    """The first of ``n`` reading ids for ``batch``, and whether it was tried before.
+
+    Reservations are noted in the table ``<store>-ids``: a retried batch gets its
+    ids again, and only the first reservation searches the store for its
+    greatest id. All that adds to a store must take its ids here.
+    """
+    notes, columns = f"{store.rstrip('/')}-ids", "batch string, first_id bigint, next_id bigint"
+    free = None
+    if exists(spark, notes):
+        noted = spark.read.schema(columns).parquet(notes)
+        free, mine = noted.agg(F.max("next_id"), F.max(F.when(F.col("batch") == batch, F.col("first_id")))).first()
+        if mine is not None:
+            return mine, True
+    if free is None:
+        free = (max_or_zero(open_store(spark, store), "reading_id") if exists(spark, store) else 0) + 1
+    write_table(spark.createDataFrame([(batch, free, free + n)], columns).coalesce(1), notes, "append")
+    return free, False
+
+
+def append_once(spark: SparkSession, rows: DataFrame, store: str, first_id: int, retried: bool) -> None:
+    """Append a batch's rows; of a retried batch those that an earlier try didn't store.
+
+    Only then is the store read, and of it only ids from ``first_id`` on.
+    """
+    if retried and exists(spark, store):
+        stored = open_store(spark, store).where(F.col("reading_id") >= first_id).select("reading_id")
+        rows = rows.join(stored, "reading_id", "left_anti")
+    append_to_store(rows, store)
+
+
+def append_batch(spark: SparkSession, rows: DataFrame, source_id: str, store: str, batch: str) -> DataFrame:
+    """Append rows under new reading ids, in the order of ``source_id``; return them with ``reading_id``.
 
-    It's noted in the table ``batches``, so a retried batch gives its rows the
-    same ids again. One batch at a time may write to a store.
+    A retried batch has to bring the same rows, and adds only what is missing.
     """
-    if exists(spark, batches):
-        noted = spark.read.schema("batch string, first_id bigint").parquet(batches).where(F.col("batch") == batch).first()
-        if noted:
-            return noted["first_id"]
-    first = max_or_zero(open_store(spark, store), "reading_id") + 1
-    write_table(spark.createDataFrame([(batch, first)], "batch string, first_id bigint"), batches, "append")
-    return first
-
-
-def append_once(spark: SparkSession, rows: DataFrame, store: str, first_id: int) -> None:
-    """Append the batch's rows that an earlier try didn't store; only ids from ``first_id`` on are read."""
-    stored = open_store(spark, store).where(F.col("reading_id") >= first_id).select("reading_id")
-    append_to_store(rows.join(stored, "reading_id", "left_anti"), store)
+    low, high = rows.agg(F.min(source_id), F.max(source_id)).first()
+    if low is None:
+        return rows.withColumn("reading_id", F.lit(None).cast("bigint"))
+    first, retried = reserve_ids(spark, store, batch, high - low + 1)
+    numbered = rows.withColumn("reading_id", F.col(source_id) - low + first)
+    append_once(spark, numbered.select("reading_id", "device_id", "ts", "encoded_data"), store, first, retried)
+    return numbered

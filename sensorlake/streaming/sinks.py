@@ -3,24 +3,28 @@
 ``foreachBatch`` is at-least-once: after a failure Spark replays the last
 micro-batch with the same id. Each batch has a ``batch_id=<n>`` folder of its
 own that a write replaces as a whole, so nothing of a first attempt is left,
-even if the replay has fewer rows or none.
+even if the replay has fewer rows or none. What is added to a shared table is
+decided once instead, and a replay follows the first decision.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from sensorlake.sources.storage import exists
 
-def write_batch(df: DataFrame, batch_id: int, path: str, by_date: str | None = None) -> None:
-    """Write one micro-batch as ``<path>/batch_id=<n>``, replacing what a first attempt wrote.
 
-    With ``by_date`` (a timestamp column) its rows are partitioned by calendar
-    date inside, so readers prune by date.
+def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
+    """Write one micro-batch as ``<path>/batch_id=<n>``, replacing what a first attempt wrote."""
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
+def decided_once(df: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """``df`` as the first attempt at this micro-batch computed and wrote it.
+
+    A replay may see another catalog; it still gets the rows of the first attempt.
     """
     folder = f"{path}/batch_id={batch_id}"
-    if by_date:
-        df.withColumn("reading_date", F.to_date(by_date)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "static").partitionBy("reading_date").parquet(folder)
-    else:
-        df.write.mode("overwrite").parquet(folder)
+    if not exists(df.sparkSession, f"{folder}/_SUCCESS"):
+        write_batch(df, batch_id, path)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -108,6 +108,29 @@ def test_ingest_appends_with_fresh_ids(spark):
     assert [(r.message_id, r.outcome) for r in quarantine] == [(3, "unknown_device")]
 
 
+def test_ingest_retried_under_its_name_adds_nothing(spark, monkeypatch):
+    work = new_work_dir(spark, "test-retry")
+    arrival = dt.datetime(2025, 8, 15, 12, 0)
+    messages = frame(spark, "messages", [(1, arrival, "a", 40, '{"deviceName":"CZ1","data":"01F4"}'), (2, None, "a", 40, '{"deviceName":"CZ1","data":"01F5"}'),
+                                         (3, arrival, "a", 40, "no json")])
+    tables = [messages, frame(spark, "allowlist", ALLOWLIST), frame(spark, "devices", DEVICES)]
+
+    def ingest(attempt):
+        return storage_jobs.ingest_messages_into(spark, f"{work}/readings", *tables, f"{work}/{attempt}", quarantine=f"{work}/quarantine",
+                                                 batch="one", as_of=AS_OF)
+
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(storage, "write_table")  # the store is written, the quarantine isn't
+        patch.setattr(storage, "reserve_ids", lambda *_: (1, False))
+        ingest("first")
+    storage.write_table(spark.createDataFrame([("one", 1, 4)], "batch string, first_id bigint, next_id bigint"), f"{work}/readings-ids")
+    for attempt in ("second", "third"):
+        ingest(attempt)
+        rows = storage.open_store(spark, f"{work}/readings").orderBy("reading_id").collect()
+        assert [(r.ts, r.encoded_data) for r in rows] == [(arrival, "01F4"), (AS_OF, "01F5")]
+        assert [r.message_id for r in spark.read.parquet(f"{work}/quarantine").collect()] == [3]
+
+
 def test_export_document_shape(spark):
     readings = frame(spark, "readings", [
         (1, 1, dt.datetime(2026, 2, 28, 1, 0), "0001"),

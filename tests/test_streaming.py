@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 
+from sensorlake import schemas
 from sensorlake.operators import ingest, monitoring, timeseries
 from sensorlake.session import new_work_dir
+from sensorlake.sources import storage
+from sensorlake.streaming import ingest as stream_ingest
 from sensorlake.streaming.ingest import start_stream_ingest, stream_rate_limit_to
 from sensorlake.streaming.latest import latest_from_snapshot, read_snapshot, start_stream_latest
 from sensorlake.streaming.logs import start_stream_log_events
+from sensorlake.streaming.poll import start_stream_poll_ingest
 from sensorlake.streaming.sinks import write_batch
 from tests.seed import ALLOWLIST, DEVICES, ZONES, frame
 
@@ -70,16 +75,22 @@ def test_stream_ingest_matches_batch(spark, tmp_path):
     frame(spark, "devices", DEVICES).write.parquet(f"{catalog_dir}/devices.parquet")
     messages = burst_messages(spark)
     land_in_batches(messages, f"{work}/in", "received_at", 3)
-    run(start_stream_ingest(spark, f"{work}/in", catalog_dir, f"{work}/out", f"{work}/ckpt",
+    store = f"{work}/readings"
+    storage.write_readings_store(frame(spark, "readings", [(70, 1, T0, "0001")]), store)
+    run(start_stream_ingest(spark, f"{work}/in", catalog_dir, store, f"{work}/out", f"{work}/ckpt",
                             limit=3))
     cols = ["message_id", "device_id", "ts", "encoded_data", "ts_defaulted"]
-    streamed = sorted(tuple(r) for r in spark.read.parquet(f"{work}/out/readings").select(*cols).collect())
+    readings = storage.open_store(spark, store)
+    streamed = sorted(tuple(r) for r in readings.join(spark.read.parquet(f"{work}/out/accepted"), "reading_id").select(*cols).collect())
     batch = sorted(tuple(r) for r in ingest.ingest_messages(
         messages, frame(spark, "allowlist", ALLOWLIST), frame(spark, "devices", DEVICES),
         limit=3).select(*cols).collect())
     assert streamed == batch
     quarantined = spark.read.parquet(f"{work}/out/quarantine").count()
     assert quarantined + len(streamed) == messages.count()
+    assert readings.count() == readings.select("reading_id").distinct().count() == len(streamed) + 1
+    newest = timeseries.latest_readings(readings, frame(spark, "devices", DEVICES), frame(spark, "zones", ZONES)).first()
+    assert newest.reading_id > 70
 
 
 def test_stream_latest_keeps_newest_even_when_older_arrives_later(spark):
@@ -129,6 +140,49 @@ def test_late_message_is_counted_with_its_minute(spark):
 def test_replayed_batch_leaves_nothing_behind(spark):
     work = new_work_dir(spark, "test-replay")
     rows = spark.createDataFrame([(1, T0), (2, T0 + dt.timedelta(days=1))], "id int, ts timestamp_ntz")
-    write_batch(rows, 7, f"{work}/out", by_date="ts")
-    write_batch(rows.filter("id = 2"), 7, f"{work}/out", by_date="ts")
+    write_batch(rows, 7, f"{work}/out")
+    write_batch(rows.filter("id = 2"), 7, f"{work}/out")
     assert [r.id for r in spark.read.parquet(f"{work}/out").collect()] == [2]
+
+
+def test_replay_under_another_catalog_follows_the_first_decision(spark, monkeypatch):
+    """A batch fails before, or after, its readings are stored; then the allowlist changes and the batch is replayed."""
+    messages = burst_messages(spark)
+    for broken in ("append_batch", "write_batch"):
+        work = new_work_dir(spark, "test-changed-catalog")
+        frame(spark, "allowlist", ALLOWLIST).write.parquet(f"{work}/first/allowlist.parquet")
+        frame(spark, "allowlist", []).write.parquet(f"{work}/second/allowlist.parquet")
+        for catalog in ("first", "second"):
+            frame(spark, "devices", DEVICES).write.parquet(f"{work}/{catalog}/devices.parquet")
+
+        def fail(*_):
+            raise OSError("made-up failure")
+
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+            patch.setattr(stream_ingest, broken, fail)
+            stream_ingest.ingest_batch(messages, 0, f"{work}/first", f"{work}/readings", f"{work}/out", limit=3)
+        for _ in range(2):
+            stream_ingest.ingest_batch(messages, 0, f"{work}/second", f"{work}/readings", f"{work}/out", limit=3)
+        accepted = [r.message_id for r in spark.read.parquet(f"{work}/out/accepted").collect()]
+        rejected = [r.message_id for r in spark.read.parquet(f"{work}/out/quarantine").collect()]
+        assert accepted and sorted(accepted + rejected) == sorted(r.message_id for r in messages.collect())
+        assert storage.open_store(spark, f"{work}/readings").count() == len(accepted)
+
+
+def test_poll_stream_and_push_stream_share_the_store(spark):
+    work = new_work_dir(spark, "test-poll-stream")
+    for name, rows in (("allowlist", ALLOWLIST), ("devices", DEVICES)):
+        frame(spark, name, rows).write.parquet(f"{work}/catalog/{name}.parquet")
+    messages = burst_messages(spark)
+    stream_ingest.ingest_batch(messages, 0, f"{work}/catalog", f"{work}/readings", f"{work}/push")
+    pushed = storage.open_store(spark, f"{work}/readings").count()
+    body = '{"m2m:cin":{"con":"{\\"data\\":\\"01F4\\"}"}}'
+    columns = ["response_id", "run_id", "app_name", "device_code", "attempt", "fetched_at", "http_status", "body"]
+    rows = [dict(zip(columns, (n, n, "app", "CZ1", 1, T0, 200, body), strict=True)) for n in (1, 2)]
+    names = schemas.POLL_RESPONSES.names
+    for row in rows:  # one run at a time, with a restart in between
+        frame(spark, "poll_responses", [tuple(row.get(n) for n in names)]).write.mode("append").parquet(f"{work}/in")
+        run(start_stream_poll_ingest(spark, f"{work}/in", f"{work}/catalog", f"{work}/readings", f"{work}/poll", f"{work}/ckpt"))
+    ids = [r.reading_id for r in storage.open_store(spark, f"{work}/readings").collect()]
+    assert pushed and len(ids) == len(set(ids)) == pushed + 2
+    assert {r.response_id for r in spark.read.parquet(f"{work}/poll/stored").collect()} == {1, 2}
