@@ -1,109 +1,210 @@
 """A quality classifier: how surprising a text is to a model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model over strings of four
-characters. Counts of all trusted text are sharded by string and joined with
-the totals of their contexts, order by order. Characters fold to 32 classes, so
-the finished model has 32^4 cells at most, however large the corpus, and goes
-to the documents instead of their strings going to it. A document is rejected
-if its perplexity lies outside the range of trusted text in its language.
+The model is an interpolated modified Kneser-Ney model over strings of five
+characters, as they are written in any script. It's a table with a row for each
+string in the corpus, so it grows with the corpus, and it's never gathered in one
+place. Documents are dealt to parts once; each part asks the table for the
+strings that its documents hold, each string once, and scores the documents
+with the answers. The parts form two folds, and trusted text of one fold makes the
+model for the other: no text is judged by a model that has seen it, so trusted
+and other text compare. A document is rejected if its perplexity lies outside the
+range of trusted text in its language.
 """
 
 from __future__ import annotations
 
-import string
+import bz2
+import pickle
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import RDD
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.llm.common import read, staged
 
-ORDER, CLASSES = 4, 32
+ORDER = 5
 OUTSIDE = 0.001  # share of trusted text that may lie beyond either end of a language's range
 PRIOR = 300  # characters of average text added to each document, so that short ones aren't judged by chance
+TOGETHER = 1 << 19  # characters whose strings are numbered at once
+PACKED = 1 << 23  # bytes of rows that a task packs at once
+PART = 1 << 24  # characters in a part, about, whose different strings one task holds
 
 
-def _class_table() -> np.ndarray:
-    """Character classes: 0 space, 1-26 letters, 27 digits, 28 marks of sentences, 29 other ASCII, 30 and 31 the rest."""
-    table = np.full(128, 29, np.uint32)
-    table[[ord(c) for c in string.whitespace]] = 0
-    for at, letter in enumerate(string.ascii_lowercase, 1):
-        table[[ord(letter), ord(letter.upper())]] = at
-    table[[ord(c) for c in string.digits]] = 27
-    table[[ord(c) for c in ".,;:?'\"()-"]] = 28
-    return table
+def grams(texts: list[str]) -> tuple[list[str], np.ndarray]:
+    """The different strings of five characters, and the number of the one that ends at each character of the texts.
 
+    Every text starts after four spaces.
+    """
+    pad = " " * (ORDER - 1)
+    joined = "".join(pad + text for text in texts)
+    sizes = np.array([len(text) for text in texts], np.int64)
+    starts = np.cumsum(sizes + len(pad)) - sizes - len(pad)
+    places = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+    points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+    threes = pd.factorize(points[:-2] << 42 | points[1:-1] << 21 | points[2:])[0]  # a code point has 21 bits
+    numbers, different = pd.factorize(threes[places] << 32 | threes[places + 2])
+    at = np.empty(len(different), np.int64)
+    at[numbers] = places
+    return [joined[i:i + ORDER] for i in at.tolist()], numbers
+
+
+def pack(rows: dict[str, list]) -> bytes:
+    return bz2.compress(pickle.dumps(rows, pickle.HIGHEST_PROTOCOL))
 
-TABLE = _class_table()
 
+def unpack(packet: bytes) -> dict[str, list]:
+    return pickle.loads(bz2.decompress(packet))
 
-def grams(text: str | None) -> np.ndarray:
-    """Every string of four classes as a number; the text starts after three spaces."""
-    points = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), np.uint32)
-    c = np.where(points < 128, TABLE[np.minimum(points, 127)], 30 + points % 2)
-    c = np.r_[np.zeros(ORDER - 1, np.uint32), c]
-    return ((c[:-3] * CLASSES + c[1:-2]) * CLASSES + c[2:-1]) * CLASSES + c[3:]
 
+def deal(rows: DataFrame, parts: int) -> RDD:
+    """Packets of ``rows``, each at the partition that its column ``part`` names.
 
-def count_grams(docs: DataFrame) -> DataFrame:
-    """``gram`` and ``c``, its count over all texts; each task sends its own sums."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(CLASSES**ORDER, np.int64)
+    What is dealt stays in the shuffle's files while the result is in use, so
+    several jobs can read it, and it's dealt again if an executor is lost.
+    """
+    names = [c for c in rows.columns if c != "part"]
+
+    def packets(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(held)
+        part = table["part"].to_numpy()
+        order = np.argsort(part, kind="stable")
+        found, starts = np.unique(part[order], return_index=True)
+        own = (table.take(pa.array(at)) for at in np.split(order, starts[1:]))
+        packed = [pack({c: x[c].to_pylist() for c in names}) for x in own]
+        return pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(packed, pa.binary())], ["part", "packet"])
+
+    def by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
         for batch in batches:
-            for text in batch["text"]:
-                found = grams(text)
-                if len(found) > 1 << 16:
-                    total += np.bincount(found, minlength=len(total))
+            if batch.num_rows:
+                held.append(batch)
+            if sum(x.nbytes for x in held) >= PACKED:
+                yield packets(held)
+                held = []
+        if held:
+            yield packets(held)
+
+    return rows.mapInArrow(by_part, "part int, packet binary").rdd.map(tuple).partitionBy(parts, int)
+
+
+def together(packets: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
+    """The documents of several packets at a time."""
+    held: dict[str, list] = {"doc_id": [], "lang": [], "text": []}
+    size = 0
+    for packet in packets:
+        for row in zip(*(packet[c] for c in held), strict=True):
+            for column, value in zip(held.values(), row, strict=True):
+                column.append(value)
+            held["text"][-1] = row[-1] or ""
+            size += len(held["text"][-1])
+            if size >= TOGETHER:
+                yield held
+                held, size = {c: [] for c in held}, 0
+    if held["text"]:
+        yield held
+
+
+def count_grams(dealt: RDD, trusted: RDD, spark: SparkSession) -> DataFrame:
+    """``part, gram, c``: the strings in each part's documents and how often trusted ones hold them, which may be never."""
+    def count(part: int, pairs: Iterator[tuple[int, bytes]]) -> Iterator[tuple[int, bytes]]:
+        good: set = set()
+
+        def documents() -> Iterator[dict[str, list]]:
+            for _, packet in pairs:  # labels come before documents
+                rows = unpack(packet)
+                if "text" in rows:
+                    yield rows
                 else:
-                    np.add.at(total, found, 1)
-        seen = np.flatnonzero(total)
-        yield pd.DataFrame({"gram": seen, "c": total[seen]})
+                    good.update(rows["t"])
+
+        total: Counter = Counter()
+        for docs in together(documents()):
+            found, numbers = grams(docs["text"])
+            weights = np.repeat([float(x in good) for x in docs["doc_id"]], [len(x) for x in docs["text"]])
+            total.update(dict(zip(found, np.bincount(numbers, weights, len(found)).astype(np.int64).tolist(), strict=True)))
+        if total:
+            yield part, pack({"gram": list(total), "c": list(total.values())})
 
-    return docs.select("text").mapInPandas(count, "gram bigint, c bigint").groupBy("gram").agg(F.sum("c").alias("c"))
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, packet in zip(*(x.to_pylist() for x in batch.columns), strict=True):
+                own = unpack(packet)
+                yield pa.RecordBatch.from_arrays([pa.array([part] * len(own["c"]), pa.int32()), pa.array(own["gram"], pa.string()), pa.array(own["c"], pa.int64())], ["part", "gram", "c"])
+
+    packets = trusted.union(dealt).mapPartitionsWithIndex(count)
+    return spark.createDataFrame(packets, "part int, packet binary", verifySchema=False).mapInArrow(rows, "part int, gram string, c bigint")
 
 
-def train(docs: DataFrame) -> np.ndarray:
-    """Surprise in nats of the last of four character classes after the other three, for all 32^4 strings.
+def train(counts: DataFrame) -> DataFrame:
+    """``fold, gram, surprise``: nats of the last character after the others, for every string in ``counts``.
 
-    Without any text every class is equally likely.
+    ``counts`` has ``fold``, ``gram`` and ``c``, 0 for strings that the fold's trusted text doesn't hold.
+    Each fold has a model of its own. Without any trusted text every character is equally likely.
     """
-    levels = [count_grams(docs)]
-    levels[0] = staged(levels[0], "grams")
+    levels = [staged(counts, "grams")]
     for order in range(ORDER - 1, 0, -1):  # shorter strings count the different characters before them
-        levels.append(levels[-1].groupBy((F.col("gram") % CLASSES**order).alias("gram")).agg(F.count("*").alias("c")))
-    likely = np.full(1, 1 / CLASSES)
-    for order, counts in enumerate(reversed(levels), 1):
-        n = [x or 0 for x in counts.agg(*[F.count_if(F.col("c") == k) for k in (1, 2, 3, 4)]).first()]
+        shorter = levels[-1].groupBy("fold", F.substring("gram", 2, order).alias("gram")).agg(F.count_if(F.col("c") > 0).alias("c"))
+        levels.append(staged(shorter, "grams"))
+    characters = max(levels[-1].select("gram").distinct().count(), 1)
+    likely = None
+    for order, counted in enumerate(reversed(levels), 1):
+        n = [x or 0 for x in counted.agg(*[F.count_if(F.col("c") == k) for k in (1, 2, 3, 4)]).first()]
         y = n[0] / (n[0] + 2 * n[1]) if n[0] and n[1] else 0.5
         cut = [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.0), float(k)) if n[k - 1] else y for k in (1, 2, 3)]
-        off = F.when(F.col("c") == 1, cut[0]).when(F.col("c") == 2, cut[1]).otherwise(cut[2])
-        counts = counts.select("gram", F.floor(F.col("gram") / CLASSES).alias("context"), "c", off.alias("off"))
-        totals = counts.groupBy(F.col("context").alias("of")).agg(F.sum("c").alias("total"), F.sum("off").alias("spread"))
-        rows = counts.join(totals, F.col("context") == F.col("of")).select(
-            "gram", "context", ((F.col("c") - F.col("off")) / F.col("total")).alias("own"), (F.col("spread") / F.col("total")).alias("rest"))
-        seen = rows.toPandas()  # 32^order rows at most
-        own, rest = np.zeros(CLASSES**order), np.ones(CLASSES**(order - 1))
-        own[seen["gram"].to_numpy(int)] = seen["own"]
-        rest[seen["context"].to_numpy(int)] = seen["rest"]
-        shorter = np.tile(likely, CLASSES) if order > 1 else np.repeat(likely, CLASSES)
-        likely = own + np.repeat(rest, CLASSES) * shorter
-    return -np.log(np.maximum(likely, 1e-12)).astype(np.float32)
-
-
-def perplexities(docs: DataFrame, model: np.ndarray) -> DataFrame:
-    """``doc_id, lang, n, surprise``: characters of each document and their summed surprise."""
-    sent = docs.sparkSession.sparkContext.broadcast(model)  # 4 MB, whatever the corpus
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [grams(text) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang": batch["lang"], "n": [len(g) for g in found],
-                                "surprise": [float(sent.value[g].sum(dtype=np.float64)) for g in found]})
+        off = F.when(F.col("c") == 0, 0.0).when(F.col("c") == 1, cut[0]).when(F.col("c") == 2, cut[1]).otherwise(cut[2])
+        context = Window.partitionBy("fold", F.substring("gram", 1, order - 1))
+        rows = counted.withColumn("off", off).withColumns({"total": F.sum("c").over(context), "spread": F.sum("off").over(context)})
+        rows = rows.withColumn("end", F.substring("gram", 2, order - 1))
+        rows = rows.withColumn("less", F.lit(1 / characters)) if likely is None else rows.join(likely, ["fold", "end"])
+        seen = (F.col("c") - F.col("off") + F.col("spread") * F.col("less")) / F.col("total")
+        likely = rows.select("fold", F.col("gram").alias("end"), F.when(F.col("total") > 0, seen).otherwise(F.col("less")).alias("less"))
+    return likely.select("fold", F.col("end").alias("gram"), (-F.log(F.greatest("less", F.lit(1e-12)))).cast("float").alias("surprise"))
+
+
+def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``doc_id, lang, n, surprise``: characters of each document and their summed surprise to a model of other, ``trusted`` ones."""
+    spark = docs.sparkSession
+    characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), characters // PART, 2)
+    kind = docs.schema["doc_id"].dataType
+
+    def part(*of: Column) -> Column:
+        return F.pmod(F.xxhash64(*of), F.lit(parts)).cast("int").alias("part")
+
+    # Documents without an id are dealt by their text, so that they don't meet in one part.
+    dealt = deal(docs.select(part("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))), "doc_id", "lang", "text"), parts)
+    labels = deal(trusted.select(F.col("t").cast(kind).alias("t")).select(part("t", F.lit(None).cast("string")), "t"), parts)
+    asked = staged(count_grams(dealt, labels, spark), "part-grams")
+    fold = F.col("part") % 2
+    counts = asked.groupBy("gram").agg(*[F.sum(F.when(fold != k, F.col("c")).otherwise(0)).alias(f"c{k}") for k in (0, 1)])
+    model = train(counts.select("gram", F.posexplode(F.array("c0", "c1")).alias("fold", "c")))
+    answers = deal(asked.select("part", fold.alias("fold"), "gram").join(model, ["fold", "gram"]).select("part", "gram", "surprise"), parts)
+
+    def score(pairs: Iterator[tuple[int, bytes]]) -> Iterator[tuple]:
+        surprise: dict[str, float] = {}
+
+        def documents() -> Iterator[dict[str, list]]:
+            for _, packet in pairs:  # answers come before documents
+                rows = unpack(packet)
+                if "text" in rows:
+                    yield rows
+                else:
+                    surprise.update(zip(rows["gram"], rows["surprise"], strict=True))
+
+        for own in together(documents()):
+            found, numbers = grams(own["text"])
+            sizes = [len(x) for x in own["text"]]
+            each = np.array([surprise[x] for x in found], np.float64)[numbers]
+            sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), each, len(sizes))
+            yield from zip(own["doc_id"], own["lang"], sizes, sums.tolist(), strict=True)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "lang", "text").mapInPandas(score, f"doc_id {kind}, lang string, n bigint, surprise double")
+    scored = answers.union(dealt).mapPartitions(score)
+    return spark.createDataFrame(scored, f"doc_id {kind.simpleString()}, lang string, n bigint, surprise double", verifySchema=False)
 
 
 def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -114,9 +215,7 @@ def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
     labels every text is kept. Null and empty texts have no perplexity and are rejected.
     """
     trusted = labels.filter("quality = 1").select(F.col("doc_id").alias("t")).distinct()
-    # Labels grow with the corpus, so they are joined by a shuffle at every size.
-    model = train(docs.select("doc_id", "text").join(trusted.hint("merge"), F.col("doc_id") == F.col("t"), "left_semi"))
-    scores = staged(perplexities(docs, model).join(trusted, F.col("doc_id") == F.col("t"), "left"), "perplexities")
+    scores = staged(perplexities(docs, trusted).join(trusted, F.col("doc_id") == F.col("t"), "left"), "perplexities")
     good = scores.filter("t IS NOT NULL AND n > 0")
     mean = good.agg(F.sum("surprise") / F.sum("n")).first()[0] or 0.0
     level = (F.col("surprise") + PRIOR * mean) / (F.col("n") + PRIOR)

@@ -188,6 +188,20 @@ def test_quality_model_tells_junk_apart(spark):
     assert len(kept) >= 290  # half of these texts were held out
 
 
+def test_quality_model_reads_every_script(spark):
+    cyrillic = str.maketrans("abeiklmnorstu", "абеиклмнорсту")
+    good = [(n, prose(n, 120).translate(cyrillic), "ru") for n in range(300)]
+    letters = sorted({c for _, text, _ in good for c in text} - {" "})
+    # Made-up junk: each letter becomes another one whose code point is as odd or even.
+    other = {ord(c): own[(own.index(c) + 1) % len(own)] for k in (0, 1) for own in [[x for x in letters if ord(x) % 2 == k]] for c in own}
+    junk = [(1000 + n, prose(n, 120).translate(cyrillic).translate(other), "ru") for n in range(40)]
+    docs = spark.createDataFrame([*good, *junk], "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame([(n, 1) for n in range(0, 300, 2)], "doc_id bigint, quality int")
+    kept = {r.doc_id for r in language_model.classify(docs, labels).filter("kept").collect()}
+    assert not kept & {d[0] for d in junk}
+    assert len(kept) >= 290
+
+
 def test_licences(spark):
     texts = [prose(1, 100) + " " + n + " " + prose(2, 90) for notices in licenses.NOTICES.values() for n in notices]
     want = [name for name, notices in licenses.NOTICES.items() for _ in notices]
