@@ -1,21 +1,21 @@
 """A quality classifier: how surprising a text is to a model of trusted text.
 
 The model is an interpolated modified Kneser-Ney model over strings of five
-characters, as they are written in any script. It's a table with a row for each
-string in the corpus, so it grows with the corpus, and it's never gathered in one
-place. Documents are dealt to parts once; each part asks the table for the
-strings that its documents hold, each string once, and scores the documents
-with the answers. The parts form two folds, and trusted text of one fold makes the
-model for the other: no text is judged by a model that has seen it, so trusted
-and other text compare. A document is rejected if its perplexity lies outside the
-range of trusted text in its language.
+characters. It's a table with a row for each string in the corpus, so it grows
+with the corpus, and it's never gathered in one place. Documents are dealt to
+parts once; each part asks the table for the strings that its documents hold,
+each string once, and scores the documents with the answers. The parts form two
+folds, and trusted text of one fold makes the model for the other: no text is
+judged by a model that has seen it, so trusted and other text compare. A document
+is rejected if its perplexity lies outside the range of trusted text in its language.
+
+A string is one number: twelve bits for each character. The scripts below code
+point 4096, from Latin to Tibetan, keep their characters apart; later characters share
+those numbers.
 """
 
 from __future__ import annotations
 
-import bz2
-import pickle
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,37 +28,41 @@ from pyspark.sql import functions as F
 from sensorlake.llm.common import read, staged
 
 ORDER = 5
+BITS = 12  # for each character
 OUTSIDE = 0.001  # share of trusted text that may lie beyond either end of a language's range
 PRIOR = 300  # characters of average text added to each document, so that short ones aren't judged by chance
-TOGETHER = 1 << 19  # characters whose strings are numbered at once
-PACKED = 1 << 23  # bytes of rows that a task packs at once
-PART = 1 << 24  # characters in a part, about, whose different strings one task holds
+TOGETHER = 1 << 20  # characters whose strings are numbered at once
+PACKED = 1 << 25  # bytes of rows that a task packs at once
+PART = 1 << 26  # characters in a part, about; a task holds the different strings of one part
 
 
-def grams(texts: list[str]) -> tuple[list[str], np.ndarray]:
+def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The different strings of five characters, and the number of the one that ends at each character of the texts.
 
     Every text starts after four spaces.
     """
     pad = " " * (ORDER - 1)
-    joined = "".join(pad + text for text in texts)
-    sizes = np.array([len(text) for text in texts], np.int64)
-    starts = np.cumsum(sizes + len(pad)) - sizes - len(pad)
-    places = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-    points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
-    threes = pd.factorize(points[:-2] << 42 | points[1:-1] << 21 | points[2:])[0]  # a code point has 21 bits
-    numbers, different = pd.factorize(threes[places] << 32 | threes[places + 2])
-    at = np.empty(len(different), np.int64)
-    at[numbers] = places
-    return [joined[i:i + ORDER] for i in at.tolist()], numbers
+    points = np.frombuffer((pad + pad.join(texts)).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+    points = (points ^ (points >> BITS) * 2654435761) & ((1 << BITS) - 1)
+    size = len(points) - len(pad)
+    keys = np.zeros(size, np.int64)
+    for at in range(ORDER):
+        keys = keys << BITS | points[at:at + size]
+    sizes = [len(text) for text in texts]
+    # Between two texts stand the spaces before the second one.
+    numbers, different = pd.factorize(keys[np.arange(sum(sizes)) + np.repeat(np.arange(len(texts)) * len(pad), sizes)])
+    return different, numbers
 
 
-def pack(rows: dict[str, list]) -> bytes:
-    return bz2.compress(pickle.dumps(rows, pickle.HIGHEST_PROTOCOL))
+def pack(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as stream:
+        stream.write_table(table)
+    return sink.getvalue().to_pybytes()
 
 
-def unpack(packet: bytes) -> dict[str, list]:
-    return pickle.loads(bz2.decompress(packet))
+def unpack(packet: bytes) -> pa.Table:
+    return pa.ipc.open_stream(packet).read_all()
 
 
 def deal(rows: DataFrame, parts: int) -> RDD:
@@ -74,8 +78,7 @@ def deal(rows: DataFrame, parts: int) -> RDD:
         part = table["part"].to_numpy()
         order = np.argsort(part, kind="stable")
         found, starts = np.unique(part[order], return_index=True)
-        own = (table.take(pa.array(at)) for at in np.split(order, starts[1:]))
-        packed = [pack({c: x[c].to_pylist() for c in names}) for x in own]
+        packed = [pack(table.select(names).take(pa.array(at))) for at in np.split(order, starts[1:])]
         return pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(packed, pa.binary())], ["part", "packet"])
 
     def by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,21 +95,20 @@ def deal(rows: DataFrame, parts: int) -> RDD:
     return rows.mapInArrow(by_part, "part int, packet binary").rdd.map(tuple).partitionBy(parts, int)
 
 
-def together(packets: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
-    """The documents of several packets at a time."""
-    held: dict[str, list] = {"doc_id": [], "lang": [], "text": []}
-    size = 0
+def together(packets: Iterator[pa.Table]) -> Iterator[tuple[pa.Table, list[str]]]:
+    """The documents of each packet, and their texts, some at a time."""
     for packet in packets:
-        for row in zip(*(packet[c] for c in held), strict=True):
-            for column, value in zip(held.values(), row, strict=True):
-                column.append(value)
-            held["text"][-1] = row[-1] or ""
-            size += len(held["text"][-1])
-            if size >= TOGETHER:
-                yield held
-                held, size = {c: [] for c in held}, 0
-    if held["text"]:
-        yield held
+        texts = [text or "" for text in packet["text"].to_pylist()]
+        groups = np.cumsum([len(text) for text in texts]) // TOGETHER
+        starts = np.unique(groups, return_index=True)[1].tolist()
+        for start, end in zip(starts, [*starts[1:], len(texts)], strict=True):
+            yield packet.slice(start, end - start), texts[start:end]
+
+
+def added(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys, each once, with the sums of their counts."""
+    keys, numbers = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
+    return keys, np.bincount(numbers, np.concatenate([c for _, c in found]), len(keys))
 
 
 def count_grams(dealt: RDD, trusted: RDD, spark: SparkSession) -> DataFrame:
@@ -114,30 +116,33 @@ def count_grams(dealt: RDD, trusted: RDD, spark: SparkSession) -> DataFrame:
     def count(part: int, pairs: Iterator[tuple[int, bytes]]) -> Iterator[tuple[int, bytes]]:
         good: set = set()
 
-        def documents() -> Iterator[dict[str, list]]:
+        def documents() -> Iterator[pa.Table]:
             for _, packet in pairs:  # labels come before documents
                 rows = unpack(packet)
-                if "text" in rows:
+                if "text" in rows.column_names:
                     yield rows
                 else:
-                    good.update(rows["t"])
-
-        total: Counter = Counter()
-        for docs in together(documents()):
-            found, numbers = grams(docs["text"])
-            weights = np.repeat([float(x in good) for x in docs["doc_id"]], [len(x) for x in docs["text"]])
-            total.update(dict(zip(found, np.bincount(numbers, weights, len(found)).astype(np.int64).tolist(), strict=True)))
-        if total:
-            yield part, pack({"gram": list(total), "c": list(total.values())})
+                    good.update(rows["t"].to_pylist())
+
+        found: list[tuple[np.ndarray, np.ndarray]] = []
+        for docs, texts in together(documents()):
+            different, numbers = grams(texts)
+            weights = np.repeat([float(x in good) for x in docs["doc_id"].to_pylist()], [len(x) for x in texts])
+            found.append((different, np.bincount(numbers, weights, len(different))))
+            if sum(len(k) for k, _ in found[1:]) > max(1 << 20, len(found[0][0])):
+                found = [added(found)]
+        if found:
+            keys, counts = added(found)
+            yield part, pack(pa.table({"gram": keys, "c": counts.astype(np.int64)}))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, packet in zip(*(x.to_pylist() for x in batch.columns), strict=True):
                 own = unpack(packet)
-                yield pa.RecordBatch.from_arrays([pa.array([part] * len(own["c"]), pa.int32()), pa.array(own["gram"], pa.string()), pa.array(own["c"], pa.int64())], ["part", "gram", "c"])
+                yield from own.add_column(0, "part", pa.array(np.full(len(own), part, np.int32))).to_batches(1 << 16)
 
     packets = trusted.union(dealt).mapPartitionsWithIndex(count)
-    return spark.createDataFrame(packets, "part int, packet binary", verifySchema=False).mapInArrow(rows, "part int, gram string, c bigint")
+    return spark.createDataFrame(packets, "part int, packet binary", verifySchema=False).mapInArrow(rows, "part int, gram bigint, c bigint")
 
 
 def train(counts: DataFrame) -> DataFrame:
@@ -146,9 +151,13 @@ def train(counts: DataFrame) -> DataFrame:
     ``counts`` has ``fold``, ``gram`` and ``c``, 0 for strings that the fold's trusted text doesn't hold.
     Each fold has a model of its own. Without any trusted text every character is equally likely.
     """
+    def end(order: int) -> Column:
+        """The last ``order`` characters of a string."""
+        return F.col("gram").bitwiseAND(F.lit((1 << BITS * order) - 1))
+
     levels = [staged(counts, "grams")]
     for order in range(ORDER - 1, 0, -1):  # shorter strings count the different characters before them
-        shorter = levels[-1].groupBy("fold", F.substring("gram", 2, order).alias("gram")).agg(F.count_if(F.col("c") > 0).alias("c"))
+        shorter = levels[-1].groupBy("fold", end(order).alias("gram")).agg(F.count_if(F.col("c") > 0).alias("c"))
         levels.append(staged(shorter, "grams"))
     characters = max(levels[-1].select("gram").distinct().count(), 1)
     likely = None
@@ -157,9 +166,9 @@ def train(counts: DataFrame) -> DataFrame:
         y = n[0] / (n[0] + 2 * n[1]) if n[0] and n[1] else 0.5
         cut = [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.0), float(k)) if n[k - 1] else y for k in (1, 2, 3)]
         off = F.when(F.col("c") == 0, 0.0).when(F.col("c") == 1, cut[0]).when(F.col("c") == 2, cut[1]).otherwise(cut[2])
-        context = Window.partitionBy("fold", F.substring("gram", 1, order - 1))
+        context = Window.partitionBy("fold", F.shiftright("gram", BITS))  # at most 4096 characters follow one
         rows = counted.withColumn("off", off).withColumns({"total": F.sum("c").over(context), "spread": F.sum("off").over(context)})
-        rows = rows.withColumn("end", F.substring("gram", 2, order - 1))
+        rows = rows.withColumn("end", end(order - 1))
         rows = rows.withColumn("less", F.lit(1 / characters)) if likely is None else rows.join(likely, ["fold", "end"])
         seen = (F.col("c") - F.col("off") + F.col("spread") * F.col("less")) / F.col("total")
         likely = rows.select("fold", F.col("gram").alias("end"), F.when(F.col("total") > 0, seen).otherwise(F.col("less")).alias("less"))
@@ -167,17 +176,20 @@ def train(counts: DataFrame) -> DataFrame:
 
 
 def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``doc_id, lang, n, surprise``: characters of each document and their summed surprise to a model of other, ``trusted`` ones."""
+    """``doc_id, lang, mark, n, surprise``: characters of each document and their summed surprise to a model of other, ``trusted`` ones.
+
+    ``mark`` tells rows with one id and different texts or languages apart.
+    """
     spark = docs.sparkSession
     characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), characters // PART, 2)
+    parts = max(2 * spark.sparkContext.defaultParallelism, characters // PART)
     kind = docs.schema["doc_id"].dataType
 
     def part(*of: Column) -> Column:
         return F.pmod(F.xxhash64(*of), F.lit(parts)).cast("int").alias("part")
 
     # Documents without an id are dealt by their text, so that they don't meet in one part.
-    dealt = deal(docs.select(part("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))), "doc_id", "lang", "text"), parts)
+    dealt = deal(docs.select(part("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))), "doc_id", "lang", row_mark(), "text"), parts)
     labels = deal(trusted.select(F.col("t").cast(kind).alias("t")).select(part("t", F.lit(None).cast("string")), "t"), parts)
     asked = staged(count_grams(dealt, labels, spark), "part-grams")
     fold = F.col("part") % 2
@@ -186,34 +198,35 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     answers = deal(asked.select("part", fold.alias("fold"), "gram").join(model, ["fold", "gram"]).select("part", "gram", "surprise"), parts)
 
     def score(pairs: Iterator[tuple[int, bytes]]) -> Iterator[tuple]:
-        surprise: dict[str, float] = {}
-
-        def documents() -> Iterator[dict[str, list]]:
-            for _, packet in pairs:  # answers come before documents
-                rows = unpack(packet)
-                if "text" in rows:
-                    yield rows
-                else:
-                    surprise.update(zip(rows["gram"], rows["surprise"], strict=True))
-
-        for own in together(documents()):
-            found, numbers = grams(own["text"])
-            sizes = [len(x) for x in own["text"]]
-            each = np.array([surprise[x] for x in found], np.float64)[numbers]
-            sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), each, len(sizes))
-            yield from zip(own["doc_id"], own["lang"], sizes, sums.tolist(), strict=True)
+        held: list[pa.Table] = []
+        keys, surprise = np.zeros(0, np.int64), np.zeros(0, np.float32)  # a part may hold empty texts only
+        for _, packet in pairs:  # answers come before documents
+            rows = unpack(packet)
+            if "text" not in rows.column_names:
+                held.append(rows)
+                continue
+            if held:
+                table = pa.concat_tables(held)
+                held.clear()
+                order = np.argsort(table["gram"].to_numpy())
+                keys, surprise = table["gram"].to_numpy()[order], table["surprise"].to_numpy()[order]
+            for own, texts in together(iter([rows])):
+                different, numbers = grams(texts)
+                sizes = [len(x) for x in texts]
+                each = surprise[np.searchsorted(keys, different)].astype(np.float64)[numbers] if len(different) else np.zeros(0)
+                sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), each, len(sizes))
+                yield from zip(*(own[c].to_pylist() for c in ("doc_id", "lang", "mark")), sizes, sums.tolist(), strict=True)
 
     scored = answers.union(dealt).mapPartitions(score)
-    return spark.createDataFrame(scored, f"doc_id {kind.simpleString()}, lang string, n bigint, surprise double", verifySchema=False)
+    return spark.createDataFrame(scored, f"doc_id {kind.simpleString()}, lang string, mark bigint, n bigint, surprise double", verifySchema=False)
 
 
-def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, lang, perplexity, lowest, highest, kept`` for every row of ``docs``.
+def row_mark() -> Column:
+    return F.xxhash64("lang", "text").alias("mark")
 
-    Trusted text is that of all documents with ``quality`` 1 in ``labels``. A language
-    without any, null included, takes the range of all trusted text; without
-    labels every text is kept. Null and empty texts have no perplexity and are rejected.
-    """
+
+def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``classify`` with the ``mark`` of each row."""
     trusted = labels.filter("quality = 1").select(F.col("doc_id").alias("t")).distinct()
     scores = staged(perplexities(docs, trusted).join(trusted, F.col("doc_id") == F.col("t"), "left"), "perplexities")
     good = scores.filter("t IS NOT NULL AND n > 0")
@@ -224,14 +237,27 @@ def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ranges = good.groupBy(F.col("lang").alias("l")).agg(ends.alias("e"))
     low, high = (F.coalesce(F.get("e", F.lit(i)), F.lit(every[i]).cast("double")) for i in (0, 1))
     return (scores.join(ranges, F.col("lang") == F.col("l"), "left")
-            .select("doc_id", "lang", F.when(F.col("n") > 0, F.exp(level)).alias("perplexity"), F.exp(low).alias("lowest"), F.exp(high).alias("highest"))
+            .select("doc_id", "lang", "mark", F.when(F.col("n") > 0, F.exp(level)).alias("perplexity"), F.exp(low).alias("lowest"), F.exp(high).alias("highest"))
             .withColumn("kept", F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity").between(F.col("lowest"), F.col("highest")), F.lit(True))))
 
 
+def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id, lang, perplexity, lowest, highest, kept`` for every row of ``docs``.
+
+    Trusted text is that of all documents with ``quality`` 1 in ``labels``. A language
+    without any, null included, takes the range of all trusted text; without
+    labels every text is kept. Null and empty texts have no perplexity and are rejected.
+
+    ``perplexity`` is that of the text with ``PRIOR`` characters of average trusted text added, which pulls
+    short texts towards the mean.
+    """
+    return judge(docs, labels).drop("mark")
+
+
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the rejected documents."""
-    gone = classify(docs, labels).filter("NOT kept").select(F.col("doc_id").alias("__gone")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("__gone"), "left_anti")
+    """``docs`` without the rejected documents. Rows that share an id, or have none, are judged one by one."""
+    gone = judge(docs, labels).filter("NOT kept").select(F.col("doc_id").alias("__id"), F.col("mark").alias("__mark")).distinct()
+    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("__id")) & (row_mark() == F.col("__mark")), "left_anti")
 
 
 def classify_documents(spark: SparkSession, location: str) -> DataFrame:
