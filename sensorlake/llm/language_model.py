@@ -32,7 +32,7 @@ BITS = 12  # for each character
 OUTSIDE = 0.001  # share of trusted text that may lie beyond either end of a language's range
 PRIOR = 300  # characters of average text added to each document, so that short ones aren't judged by chance
 TOGETHER = 1 << 20  # characters whose strings are numbered at once
-PACKED = 1 << 25  # bytes of rows that a task packs at once
+PACKED = 1 << 24  # bytes of rows that a task packs at once
 PART = 1 << 26  # characters in a part, about; a task holds the different strings of one part
 
 

@@ -198,9 +198,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, repeated rows of it once."""
-    kept = near_duplicates(docs).filter("kept").select(F.col("doc_id").alias("__kept")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("__kept"), "left_semi").dropDuplicates(["doc_id"])
+    """``docs`` with one document of each group of near duplicates: the one whose id and text have the least hash.
+
+    A document is an id and a text. Different texts that share an id, or have none, are documents of their own;
+    repeated rows of one document stay once. Texts without words stay.
+    """
+    key = F.xxhash64("doc_id", "text")
+    kept = near_duplicates(docs.select(key.alias("doc_id"), "text")).filter("kept").select(F.col("doc_id").alias("__kept")).distinct()
+    return (docs.withColumn("__key", key).join(kept, F.col("__key") == F.col("__kept"), "left_semi")
+            .dropDuplicates(["__key", "doc_id"]).select(*docs.columns))
 
 
 def group_documents(spark: SparkSession, location: str) -> DataFrame:

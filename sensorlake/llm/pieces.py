@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -53,11 +53,15 @@ class Pieces:
                 text = b""
             self.bytes.append(text)
         self.unknown = unknown
-        self.tails = {piece[at:] for piece in self.id for at in range(len(piece))}
+        self.tails = self.endings()
         self.least = min(self.score.values(), default=0.0) - 10
         self.stays = lru_cache(1 << 20)(self._stays)
         self.known: dict[str, bytes] = {}
 
+    def endings(self) -> dict[str, bytes]:
+        """Every string that a piece ends with, and its ids if it's a piece itself."""
+        return {piece[at:]: b"" for piece in self.id for at in range(1, len(piece))} | {piece: self.ids_of(piece) for piece in self.id}
+
     def merge(self, word: str) -> list[str]:
         """Join the neighbours that make the best piece, leftmost first, until none do."""
         none, parts = -np.inf, list(word)
@@ -78,9 +82,17 @@ class Pieces:
             return False
         return self.merge(before + piece) == ([before, piece] if before else [piece])
 
-    def encode_words(self, found: list[str]) -> Iterator[tuple[str, bytes]]:
+    def ids_of(self, piece: str) -> bytes:
+        """The ids of one piece or, where the vocabulary lacks it, of its bytes, as int32 bytes."""
+        if piece in self.id:
+            ids = [self.id[piece]]
+        else:
+            ids = [self.byte_id.get(b, self.unknown) for b in piece.encode("utf-8", "surrogatepass")] if self.byte_id else [self.unknown]
+        return np.array(ids, np.int32).tobytes()
+
+    def encode_words(self, found: Iterable[str]) -> Iterator[tuple[str, bytes]]:
         """Each word with its ids as int32 bytes."""
-        last, total, previous = [""], [0.0], ""
+        last, ids, total, previous = [""], [b""], [0.0], ""  # of each prefix: its last piece, its ids and its score
         score, tails, stays = self.score, self.tails, self.stays
         for word in sorted(found):
             same = 0
@@ -88,39 +100,38 @@ class Pieces:
                 if x != y:
                     break
                 same += 1
-            del last[same + 1:], total[same + 1:]
+            del last[same + 1:], ids[same + 1:], total[same + 1:]
             for end in range(same + 1, len(word) + 1):
                 start, fits = end - 1, []
-                while start >= 0 and (piece := word[start:end]) in tails:
-                    if piece in score:
-                        fits.append((start, piece))
+                while start >= 0 and (coded := tails.get(piece := word[start:end])) is not None:
+                    if coded:
+                        fits.append((start, piece, coded))
                     start -= 1
-                best, most = word[end - 1], total[end - 1] + self.least
+                before, best, most = end - 1, "", total[end - 1] + self.least
                 if self.merges:
-                    for start, piece in reversed(fits):
+                    for start, piece, coded in reversed(fits):
                         if stays(last[start], piece):
-                            best = piece
+                            before, best = start, piece
+                            ids.append(ids[start] + coded)
                             break
                 else:
-                    for start, piece in fits:
+                    for start, piece, _ in fits:
                         if total[start] + score[piece] > most:
-                            best, most = piece, total[start] + score[piece]
+                            before, best, most = start, piece, total[start] + score[piece]
+                    if best:
+                        ids.append(ids[before] + tails[best])
+                if not best:
+                    best = word[before]
+                    ids.append(ids[before] + self.ids_of(best))
                 last.append(best)
                 total.append(most)
-            ids, end = [], len(word)
-            while end:
-                piece = last[end]
-                ids.extend([self.id[piece]] if piece in self.id else
-                           [self.byte_id.get(b, self.unknown) for b in reversed(piece.encode("utf-8", "surrogatepass"))]
-                           if self.byte_id else [self.unknown])
-                end -= len(piece)
-            yield word, np.array(ids[::-1], np.int32).tobytes()
+            yield word, ids[-1]
             previous = word
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text; null and empty texts have none."""
         split = [WORD.findall(self.prefix + text.replace(" ", MARK)) if text else [] for text in texts]
-        if len(self.known) > 1_500_000:
+        if len(self.known) > 1_000_000:
             self.known.clear()
         new = {word for found in split for word in found}.difference(self.known)
         self.known.update(self.encode_words(new))

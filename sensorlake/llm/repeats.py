@@ -246,44 +246,49 @@ def _remove(text: str | None, spans: list | None) -> tuple[bytes, int, int]:
     return kept, len(data) - len(kept), len(removed)
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """Every row of ``docs`` with ``kept_bytes``, ``n_bytes``, ``n_removed`` and ``n_spans`` added.
-
-    A byte goes if a 200-byte string over it begins anywhere else too, in the
-    same document or another; no string reaches over the end of a document.
-    Null texts are empty, and repeated rows are copies of each other like any.
-    """
+def _with_cuts(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` as ``row``, with ``kept_bytes``, ``n_bytes``, ``n_removed`` and ``n_spans`` of its text."""
     key = F.xxhash64("doc_id", "text")
-    numbered = docs.withColumn("__key", key)
     spans = (repeated_spans(docs.filter(F.octet_length("text") >= LENGTH).select(key.alias("key"), "text"))
-             .groupBy(F.col("key").alias("__of")).agg(F.collect_list(F.struct("start", "n")).alias("__spans")))
+             .groupBy(F.col("key").alias("of")).agg(F.collect_list(F.struct("start", "n")).alias("spans")))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = [_remove(t, s) for t, s in zip(batch["text"].to_pylist(), batch["__spans"].to_pylist(), strict=True)]
-            out = batch.drop_columns(["__spans"])
-            for name, column in (("kept_bytes", pa.array([m[0] for m in made], pa.binary())),
-                                 ("n_removed", pa.array([m[1] for m in made], pa.int64())), ("n_spans", pa.array([m[2] for m in made], pa.int64()))):
-                out = out.append_column(name, column)
-            yield out
+            made = [_remove(t, s) for t, s in zip(batch["row"].field("text").to_pylist(), batch["spans"].to_pylist(), strict=True)]
+            numbers = [pa.array([m[i] for m in made], pa.int64()) for i in (1, 2)]
+            left = pa.array([m[0] for m in made], pa.binary())
+            before = pa.array([len(m[0]) + m[1] for m in made], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch["row"], left, before, *numbers], ["row", "kept_bytes", "n_bytes", "n_removed", "n_spans"])
+
+    rows = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key"))
+    joined = rows.join(spans, F.col("key") == F.col("of"), "left").select("row", "spans")
+    result = rows.select("row").schema.add("kept_bytes", "binary").add("n_bytes", "bigint").add("n_removed", "bigint").add("n_spans", "bigint")
+    return joined.mapInArrow(remove, result)
 
-    joined = numbered.join(spans, F.col("__key") == F.col("__of"), "left").select(*docs.columns, "__spans")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return joined.mapInArrow(remove, f"{fields}, kept_bytes binary, n_removed bigint, n_spans bigint")
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` with ``kept_bytes``, ``n_bytes``, ``n_removed`` and ``n_spans``, in place of columns with these names.
+
+    A byte goes if a 200-byte string over it begins anywhere else too, in the
+    same document or another; no string reaches over the end of a document.
+    Null texts are empty, and repeated rows are copies of each other like any.
+    """
+    new = ["kept_bytes", "n_bytes", "n_removed", "n_spans"]
+    return _with_cuts(docs).select(*[F.col("row").getField(c).alias(c) for c in docs.columns if c not in new], *new)
 
 
 def drop_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated passages; a character that lost some of its bytes goes too."""
+    text, cut = F.col("row.text"), F.col("n_removed") > 0
     valid = F.make_valid_utf8(F.col("kept_bytes").cast("string"))
-    left = F.when(F.contains("text", F.lit("�")), valid).otherwise(F.regexp_replace(valid, "�", ""))
-    cut = without_repeats(docs).withColumn("text", F.when(F.col("n_removed") > 0, left).otherwise(F.col("text")))
+    left = F.when(F.contains(text, F.lit("�")), valid).otherwise(F.regexp_replace(valid, "�", ""))
+    new = {"text": F.when(cut, left).otherwise(text)}
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("bigint")).otherwise(F.col("n_chars")))
-    return cut.select(*docs.columns)
+        new["n_chars"] = F.when(cut, F.length(left).cast(docs.schema["n_chars"].dataType)).otherwise(F.col("row.n_chars"))
+    return _with_cuts(docs).select(*[new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def remove_repeats(spark: SparkSession, location: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that the corpus holds twice."""
     cut = without_repeats(read(spark, location, "documents").select("doc_id", "text"))
-    return cut.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"), "n_removed", "n_spans",
-                      F.sha2("kept_bytes", 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))

@@ -168,7 +168,7 @@ def test_unigram_pieces_are_the_best_path(monkeypatch):
     model.merges = False
     model.score = {"a": -3.0, "b": -3.0, "c": -2.5, "ab": -4.0, "bc": -3.5, "abc": -7.0, "ca": -4.1}
     model.id = {piece: at for at, piece in enumerate(model.score)}
-    model.tails = {piece[at:] for piece in model.id for at in range(len(piece))}
+    model.tails = model.endings()
 
     def best(word):
         return max((model.score[word[:n]] + best(word[n:]) for n in range(1, len(word) + 1) if word[:n] in model.score), default=0.0)
