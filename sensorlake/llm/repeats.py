@@ -262,7 +262,7 @@ def _with_cuts(docs: DataFrame) -> DataFrame:
 
     rows = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key"))
     joined = rows.join(spans, F.col("key") == F.col("of"), "left").select("row", "spans")
-    result = rows.select("row").schema.add("kept_bytes", "binary").add("n_bytes", "bigint").add("n_removed", "bigint").add("n_spans", "bigint")
+    result = rows.select("row").schema.add("kept_bytes", "binary").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")
     return joined.mapInArrow(remove, result)
 
 
