@@ -25,6 +25,7 @@ from sensorlake.llm.common import read
 MARK = "▁"
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 LONG_WORD = 64  # longer words are rare and not remembered
+REMEMBERED = 400_000  # words whose ids a Python worker keeps, about 100 MB
 
 
 class Pieces:
@@ -55,7 +56,7 @@ class Pieces:
         self.unknown = unknown
         self.tails = self.endings()
         self.least = min(self.score.values(), default=0.0) - 10
-        self.stays = lru_cache(1 << 20)(self._stays)
+        self.stays = lru_cache(1 << 18)(self._stays)
         self.known: dict[str, bytes] = {}
 
     def endings(self) -> dict[str, bytes]:
@@ -131,7 +132,7 @@ class Pieces:
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text; null and empty texts have none."""
         split = [WORD.findall(self.prefix + text.replace(" ", MARK)) if text else [] for text in texts]
-        if len(self.known) > 1_000_000:
+        if len(self.known) > REMEMBERED:
             self.known.clear()
         new = {word for found in split for word in found}.difference(self.known)
         self.known.update(self.encode_words(new))

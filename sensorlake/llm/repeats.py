@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from sensorlake.llm.common import read, staged
 
 LENGTH, ANCHOR = 200, 32
-BLOCK = 1 << 20  # string starts handled at once
+BLOCK = 1 << 20  # string starts sorted at once
+SCANNED = 1 << 18  # string starts whose anchors are found at once
 WIDE = BLOCK // (LENGTH - ANCHOR + 1)  # a bucket of more different runs may outgrow a block: its strings are counted instead
 PERIOD = 73
 COVER = sorted({2**k % PERIOD for k in range(9)})  # every difference modulo 73 lies between two of these
@@ -58,17 +59,17 @@ def find_runs(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray,
     ``data`` holds documents one after another, ``ends`` where each ends.
     """
     span = LENGTH - ANCHOR + 1
-    for at in range(0, max(len(data) - LENGTH + 1, 0), BLOCK):
-        part = data[at:at + BLOCK + LENGTH - 1]
+    for at in range(0, max(len(data) - LENGTH + 1, 0), SCANNED):
+        part = data[at:at + SCANNED + LENGTH - 1]
         grams, whole = _hashes(part)
         # The place in the low bits makes the leftmost of equal hashes the anchor.
-        least = (_mix(grams) & ~np.uint64(2 * BLOCK - 1)) | np.arange(len(grams), dtype=np.uint64)
+        least = (_mix(grams) & ~np.uint64(2 * SCANNED - 1)) | np.arange(len(grams), dtype=np.uint64)
         size = 1
         while size * 2 <= span:
             least = np.minimum(least[:-size], least[size:])
             size *= 2
         least = np.minimum(least[:len(whole)], least[span - size:span - size + len(whole)])
-        place = (least & np.uint64(2 * BLOCK - 1)).astype(np.int64)
+        place = (least & np.uint64(2 * SCANNED - 1)).astype(np.int64)
         starts = np.arange(at, at + len(whole))
         doc = np.searchsorted(ends, starts, "right")
         fits = starts + LENGTH <= ends[np.minimum(doc, len(ends) - 1)]
