@@ -1,6 +1,6 @@
 """JSON envelope expressions for push messages.
 
-Bodies are parsed into a VARIANT with :func:`strict_json`, which gives null for
+Bodies are parsed into a VARIANT with :func:`with_json`, which gives null for
 text that is not exactly one JSON value and for objects that repeat a key; every field is
 then read with variant path expressions. Python-style truthiness decides what
 counts as missing: null, ``""``, ``false``, ``0`` and empty containers.
@@ -11,7 +11,8 @@ Envelope precedence, first to last:
 2. only while data is missing, ``m2m:cin.con`` holding JSON object text
    supplies data and fills a missing name, never a time;
 3. only while data is missing, an object ``payload`` supplies data and fills
-   a missing name and time; any other ``payload`` value voids name and data;
+   a missing name and time; any other ``payload``, null included, ends parsing
+   and leaves name, data and time missing;
 4. only while data is missing, a subscription notification's
    ``m2m:sgn.nev.rep.m2m:cin.con`` acts like step 2.
 
@@ -58,36 +59,42 @@ def as_text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
-def strict_json(text: Column) -> Column:
-    """Parse text that is exactly one JSON value; null for any other text.
+def with_json(df: DataFrame, keep: list[str], **texts: Column) -> DataFrame:
+    """``keep`` columns plus a variant for each named text that is exactly one JSON value; null for any other text.
 
     The parser stops after the first value, so text after it would be accepted.
     Inside brackets such text breaks the array or adds an element; a text that
-    closes the bracket itself breaks the object.
+    closes the bracket itself breaks the object. Each text is parsed in these two
+    forms once per row, however often later columns use the result. A filter on the
+    result would be pushed below and parse again: put :func:`computed_once` between them.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    whole = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
-    return F.when(whole & field(listed, "$[1]").isNull(), field(listed, "$[0]"))
+    parses = []
+    for name, text in texts.items():
+        parses += [F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias(f"{name}_list"),
+                   F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull().alias(f"{name}_whole")]
+    listed = {name: F.col(f"{name}_list") for name in texts}
+    return df.select(*keep, *parses).select(*keep, *[
+        F.when(F.col(f"{name}_whole") & field(v, "$[1]").isNull(), field(v, "$[0]")).alias(name) for name, v in listed.items()])
 
 
-def embedded_object(text_variant: Column) -> Column:
-    """Parse a variant holding JSON object text; null unless it is such text."""
-    parsed = strict_json(F.when(is_string(text_variant), as_text(text_variant)))
-    return F.when(is_object(parsed), parsed)
+def object_text(v: Column) -> Column:
+    """The text in a variant that may hold a JSON object; null if it holds no text."""
+    return F.when(is_string(v), as_text(v))
 
 
 def with_envelope(messages: DataFrame, body: str = "body") -> DataFrame:
     """Add ``_doc`` (the parsed body), ``_obj`` and the resolved ``_name``, ``_data``, ``_ts``."""
-    df = messages.withColumn("_doc", strict_json(F.col(body)))
+    df = with_json(messages, messages.columns, _doc=F.col(body))
     df = df.withColumn("_obj", is_object(F.col("_doc")))
     d = F.when(F.col("_obj"), F.col("_doc"))
+    df = with_json(df, df.columns, _con=object_text(field(d, CIN_CON)), _note=object_text(field(d, NOTIFICATION_CON)))
     df = df.select(
         "*",
         field(d, "$.deviceName").alias("_t_dn"), field(d, "$.device").alias("_t_dev"),
         field(d, "$.data").alias("_t_data"), field(d, "$.timestamp").alias("_t_ts"),
-        embedded_object(field(d, CIN_CON)).alias("_c"),
+        F.when(is_object(F.col("_con")), F.col("_con")).alias("_c"),
         field(d, "$.payload").alias("_p"),
-        embedded_object(field(d, NOTIFICATION_CON)).alias("_n"))
+        F.when(is_object(F.col("_note")), F.col("_note")).alias("_n"))
     c, p, n = F.col("_c"), F.col("_p"), F.col("_n")
     df = df.select(
         "*",
@@ -108,12 +115,12 @@ def with_envelope(messages: DataFrame, body: str = "body") -> DataFrame:
     data2 = col("_ok_data") | (step2 & col("_ok_c_data"))
     step3 = ~data2 & p.isNotNull()
     data3 = data2 | (step3 & col("_p_obj") & col("_ok_p_data"))
-    step4 = ~data3 & n.isNotNull()
     void = step3 & ~col("_p_obj")
+    step4 = ~data3 & ~void & n.isNotNull()
     df = df.select("*", step2.alias("_s2"), step3.alias("_s3"), step4.alias("_s4"),
                    void.alias("_void"))
     s2, s3, s4, vd = col("_s2"), col("_s3"), col("_s4"), col("_void")
-    name = (F.when(vd, F.when(s4 & col("_ok_n_dn"), col("_n_dn")))
+    name = (F.when(vd, None)
             .when(col("_ok_dn"), col("_t_dn"))
             .when(col("_ok_dev"), col("_t_dev"))
             .when(s2 & col("_ok_c_dn"), col("_c_dn"))
@@ -123,7 +130,7 @@ def with_envelope(messages: DataFrame, body: str = "body") -> DataFrame:
             .when(s2 & col("_ok_c_data"), col("_c_data"))
             .when(s3 & col("_p_obj") & col("_ok_p_data"), col("_p_data"))
             .when(s4 & col("_ok_n_data"), col("_n_data")))
-    ts = F.when(s3 & col("_p_obj") & ~col("_ok_ts"), col("_p_ts")).otherwise(col("_t_ts"))
+    ts = F.when(vd, None).when(s3 & ~col("_ok_ts"), col("_p_ts")).otherwise(col("_t_ts"))
     helpers = [c for c in df.columns if c.startswith(("_t_", "_ok_", "_c", "_p", "_n", "_s"))
                or c == "_void"]
     return df.select("*", name.alias("_name"), data.alias("_data"), ts.alias("_ts")).drop(*helpers)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.envelopes import (
-    NOTIFICATION_CON, as_text, embedded_object, field, strict_json, truthy, with_envelope_fields)
+    NOTIFICATION_CON, as_text, field, is_object, object_text, truthy, with_envelope_fields, with_json)
 from sensorlake.functions.hexcodec import is_well_formed_hex
 from sensorlake.functions.timestamps import parse_event_time
 from sensorlake.functions.timeutil import floor_minute
@@ -29,9 +29,9 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
 
 def parse_notifications(messages: DataFrame) -> DataFrame:
     """Messages carrying a subscription notification, unwrapped."""
-    inner = embedded_object(field(strict_json(F.col("body")), NOTIFICATION_CON))
-    unwrapped = computed_once(messages, ["message_id"], [inner.alias("_inner")]).where(
-        F.col("_inner").isNotNull())
+    bodies = with_json(messages, ["message_id"], _doc=F.col("body"))
+    inner = with_json(bodies, ["message_id"], _inner=object_text(field(F.col("_doc"), NOTIFICATION_CON)))
+    unwrapped = computed_once(inner, ["message_id"], [F.col("_inner")]).where(is_object(F.col("_inner")))
     dn = F.nullif(F.try_variant_get(F.col("_inner"), "$.deviceName", "string"), F.lit(""))
     dev = F.nullif(F.try_variant_get(F.col("_inner"), "$.device", "string"), F.lit(""))
     data = field(F.col("_inner"), "$.data")

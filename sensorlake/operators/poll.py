@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.envelopes import CIN_CON, as_text, embedded_object, field, is_object, strict_json
+from sensorlake.functions.envelopes import CIN_CON, field, is_object, object_text, with_json
 from sensorlake.operators.common import computed_once, top1
 
 POLL_KEY = ["run_id", "app_name", "device_code"]
@@ -26,12 +26,12 @@ def first_usable_attempts(poll_responses: DataFrame) -> DataFrame:
     before the shuffle, and the key includes the run, so no device gathers its
     whole history in one task.
     """
-    doc = strict_json(F.when(F.col("http_status") == 200, F.col("body")))
-    con = field(F.when(is_object(doc), doc), CIN_CON)
+    keep = ["response_id", *POLL_KEY, "attempt", "fetched_at"]
+    docs = with_json(poll_responses.where("http_status = 200"), keep, _doc=F.col("body"))
+    doc = F.col("_doc")
     # The text itself is kept: a number read back from a parsed value can change its digits.
-    inner = F.when(embedded_object(con).isNotNull(), as_text(con))
-    usable = computed_once(poll_responses, ["response_id", *POLL_KEY, "attempt", "fetched_at"],
-                           [inner.alias("_inner")]).where(F.col("_inner").isNotNull())
+    texts = computed_once(docs, keep, [object_text(field(F.when(is_object(doc), doc), CIN_CON)).alias("_inner")])
+    usable = with_json(texts, [*keep, "_inner"], _object=F.col("_inner")).where(is_object(F.col("_object"))).drop("_object")
     order = Window.partitionBy(*POLL_KEY).orderBy("attempt", "response_id")
     first = top1(usable, order)
     return first.select("response_id", *POLL_KEY, "fetched_at",
@@ -40,20 +40,25 @@ def first_usable_attempts(poll_responses: DataFrame) -> DataFrame:
 
 def ingest_poll_responses(poll_responses: DataFrame, devices: DataFrame) -> DataFrame:
     """Readings ``response_id, run_id, device_id, ts, encoded_data`` of a set of poll runs."""
-    chosen = first_usable_attempts(poll_responses).where(F.col("data").isNotNull())
+    return readings_of_attempts(first_usable_attempts(poll_responses), devices)
+
+
+def readings_of_attempts(attempts: DataFrame, devices: DataFrame) -> DataFrame:
+    """The readings in what :func:`first_usable_attempts` chose."""
     catalog = devices.select(F.col("code").alias("device_code"), "device_id")
-    return chosen.join(catalog, "device_code").select(
+    return attempts.where(F.col("data").isNotNull()).join(catalog, "device_code").select(
         "response_id", "run_id", "device_id", F.col("fetched_at").alias("ts"),
         F.col("data").alias("encoded_data"))
 
 
-def poll_outcomes(poll_responses: DataFrame, devices: DataFrame) -> DataFrame:
+def poll_outcomes(poll_responses: DataFrame, devices: DataFrame, attempts: DataFrame | None = None) -> DataFrame:
     """Every polled (run, application, device) with ``stored`` and a ``reason`` when not.
 
-    Reasons: no_usable_attempt, no_data, unknown_device.
+    Reasons: no_usable_attempt, no_data, unknown_device. ``attempts`` is what
+    :func:`first_usable_attempts` chose, if that is at hand.
     """
     pairs = poll_responses.select(*POLL_KEY).distinct()
-    chosen = first_usable_attempts(poll_responses).select(*POLL_KEY, "data").withColumn(
+    chosen = (attempts or first_usable_attempts(poll_responses)).select(*POLL_KEY, "data").withColumn(
         "_usable", F.lit(True))
     catalog = devices.select(F.col("code").alias("device_code")).withColumn("_known", F.lit(True))
     joined = pairs.join(chosen, POLL_KEY, "left").join(catalog, "device_code", "left")

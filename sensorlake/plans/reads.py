@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.operators import conditions, decode, outages, retention, timeseries
+from sensorlake.operators import climate, conditions, decode, outages, retention, timeseries
 from sensorlake.plans.params import DEFAULT_AS_OF, DEFAULT_DEVICE_CODE
 from sensorlake.sources.tables import read_tables
 
@@ -141,3 +141,8 @@ def poll_outages(spark: SparkSession, location: str) -> DataFrame:
 
 def poll_push_overlap(spark: SparkSession, location: str) -> DataFrame:
     return outages.poll_push_overlap(*read_tables(spark, location, "feed_readings"))
+
+
+def ambient_at_reading(spark: SparkSession, location: str) -> DataFrame:
+    """Every crop reading with the climate in the crop house at that moment."""
+    return climate.ambient_at_reading(*read_tables(spark, location, "readings", "devices", "zones"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sensorlake import schemas
 from sensorlake.functions.timeutil import as_timestamp
-from sensorlake.operators import catalog, ingest, poll, quality, retention, timeseries
+from sensorlake.operators import catalog, ingest, percentiles, poll, quality, retention, timeseries
 from sensorlake.plans.params import DEFAULT_AS_OF, MAX_BYTES, RATE_LIMIT
 from sensorlake.session import new_work_dir
 from sensorlake.sources import storage
@@ -32,11 +32,13 @@ def scan_tables(spark: SparkSession, location: str) -> DataFrame:
     """Read the six stored tables under their declared schemas; return the
     readings with the ``reading_date`` that partitions them.
 
-    A missing table, a missing column or a changed type fails here, before any
-    job runs on a partial catalog.
+    A missing table, a missing column, a changed type or a file that can't be read fails
+    here, before any job runs on a partial catalog.
     """
     for name in (*schemas.CATALOG_TABLES, "readings"):
         check_stored_schema(spark, location, name)
+    for name in schemas.CATALOG_TABLES:
+        read_table(spark, location, name).write.format("noop").mode("overwrite").save()
     return with_reading_date(read_table(spark, location, "readings"))
 
 
@@ -87,10 +89,10 @@ def ingest_messages_into(spark: SparkSession, store: str, messages: DataFrame,
 def ingest_poll_into(spark: SparkSession, store: str, poll_responses: DataFrame,
                      devices: DataFrame, work: str, poll_log: str | None = None) -> DataFrame:
     """Append readings of poll runs to ``store``, and polled devices without one to ``poll_log``."""
-    readings = storage.staged(spark, poll.ingest_poll_responses(poll_responses, devices),
-                              f"{work}/poll-readings")
+    attempts = storage.staged(spark, poll.first_usable_attempts(poll_responses), f"{work}/attempts")
+    readings = storage.staged(spark, poll.readings_of_attempts(attempts, devices), f"{work}/poll-readings")
     storage.append_batch(spark, readings, "response_id", store, work)
-    missed = poll.poll_outcomes(poll_responses, devices).where(~F.col("stored"))
+    missed = poll.poll_outcomes(poll_responses, devices, attempts).where(~F.col("stored"))
     storage.write_table(missed, poll_log or f"{work}/poll-log", "append")
     return readings
 
@@ -114,14 +116,15 @@ def ingest_both_feeds(spark: SparkSession, store: str, messages: DataFrame, poll
     first, again = storage.reserve_ids(spark, store, batch, high - low + 1 + highest - lowest + 1)
     pushed = ingest.accepted_readings(routed).select(
         (F.col("message_id") - low + first).alias("reading_id"), "device_id", "ts", "encoded_data", F.lit("push").alias("feed"))
-    polled = poll.ingest_poll_responses(poll_responses, devices).select(
+    attempts = storage.staged(spark, poll.first_usable_attempts(poll_responses), f"{work}/attempts")
+    polled = poll.readings_of_attempts(attempts, devices).select(
         (F.col("response_id") - lowest + first + high - low + 1).alias("reading_id"), "device_id", "ts", "encoded_data",
         F.lit("poll").alias("feed"))
     new = storage.staged(spark, pushed.unionByName(polled), f"{work}/new")
     storage.append_once(spark, new.drop("feed"), store, first, again)
     name = F.lit(batch).alias("batch")
     storage.add_missing(spark, ingest.rejected_messages(routed).select("*", name), f"{logs}/quarantine", ["batch", "message_id"])
-    missed = poll.poll_outcomes(poll_responses, devices).where(~F.col("stored")).select("*", name)
+    missed = poll.poll_outcomes(poll_responses, devices, attempts).where(~F.col("stored")).select("*", name)
     storage.add_missing(spark, missed, f"{logs}/poll_misses", ["batch", *poll.POLL_KEY])
     return timeseries.current_values(storage.open_store(spark, store), new, devices)
 
@@ -309,3 +312,17 @@ UNION ALL SELECT 'device_sensors', device_sensor_id FROM device_sensors
   WHERE device_id IN (SELECT device_id FROM gd) OR sensor_id IN (SELECT sensor_id FROM gs)
 UNION ALL SELECT 'readings', reading_id FROM readings WHERE device_id IN (SELECT device_id FROM gd)
 """
+
+
+# Summaries -----------------------------------------------------------------
+
+def value_percentiles(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, periods: tuple[int, ...] = (1, 7, 30, 365),
+                      summaries: str | None = None) -> DataFrame:
+    """Median and 95th percentile of every probe over periods of whole days.
+
+    Stores a summary for each probe and date in the table ``summaries``, by default a new folder in the
+    work folder, and answers from that table alone; :func:`percentiles.percentiles` answers other periods from it.
+    """
+    path = summaries or new_work_dir(spark, "daily-sketches")
+    storage.write_table(percentiles.daily_summaries(*read_tables(spark, location, "readings", "devices", "device_sensors", "sensors")), path)
+    return percentiles.percentiles(spark.read.schema(percentiles.SUMMARIES).parquet(path), as_of, periods)

@@ -42,18 +42,6 @@ def with_reading_date(readings: DataFrame) -> DataFrame:
     return readings.withColumn("reading_date", F.to_date("ts"))
 
 
-def scan_tables(spark: SparkSession, location: str) -> dict[str, DataFrame]:
-    """Read readings and the five catalog tables under the declared schemas.
-
-    Readings gain ``reading_date`` (null when ``ts`` is null). When the readings
-    are a store partitioned by ``reading_date``, Spark discovers that column from
-    the folder names and prunes partitions on it.
-    """
-    tables = {name: read_table(spark, location, name) for name in schemas.CATALOG_TABLES}
-    tables["readings"] = with_reading_date(read_table(spark, location, "readings"))
-    return tables
-
-
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """Read a readings store written by :func:`sensorlake.sources.storage.write_readings_store`."""
     schema = T.StructType([*schemas.READINGS.fields, T.StructField("reading_date", T.DateType())])

@@ -21,6 +21,8 @@ ENVELOPES = {
     '{"m2m:cin":{"con":"{\\"deviceName\\":\\"CZ1\\",\\"data\\":\\"0A\\"} x"}}': (None, None, "missing", None),
     '{"payload":{"deviceName":"CZ1","data":"0A","timestamp":"t"}}': ("CZ1", "0A", "string", "t"),
     '{"deviceName":"CZ1","payload":"text"}': (None, None, "missing", None),
+    '{"deviceName":"A","timestamp":"2026-01-01T00:00:00Z","payload":"x"}': (None, None, "missing", None),
+    '{"payload":null,"m2m:sgn":{"nev":{"rep":{"m2m:cin":{"con":"{\\"deviceName\\":\\"CZ1\\",\\"data\\":\\"0A\\"}"}}}}}': (None, None, "missing", None),
     '{"m2m:sgn":{"nev":{"rep":{"m2m:cin":{"con":"{\\"deviceName\\":\\"CZ1\\",\\"data\\":\\"0A\\"}"}}}}}': ("CZ1", "0A", "string", None),
     '{"deviceName":"CZ1","data":"01F4"} trailing': (None, None, "missing", None),
     '{"deviceName":"CZ1","data":"01F4"}{"deviceName":"CZ1","data":"01F4"}': (None, None, "missing", None),
@@ -50,6 +52,24 @@ def test_text_after_json_is_malformed(spark):
         "accepted", "accepted", "malformed_json", "malformed_json", "malformed_json", "empty_payload", "empty_payload", "malformed_json"]
 
 
+def test_a_payload_without_fields_ends_parsing(spark):
+    note = '"m2m:sgn":{"nev":{"rep":{"m2m:cin":{"con":"{\\"deviceName\\":\\"CZ1\\",\\"data\\":\\"0A\\"}"}}}}'
+    bodies = ['{"deviceName":"CZ1","timestamp":"2026-01-01T00:00:00Z","payload":"x"}', '{"payload":null,%s}' % note, "{%s}" % note]
+    routed = ingest.route(messages(spark, bodies), frame(spark, "allowlist", [("app", 1, "CZ1")]), frame(spark, "devices", [(1, 1, "CZ1", None)]))
+    assert {r.message_id: r.outcome for r in routed.collect()} == {0: "unparseable", 1: "unparseable", 2: "accepted"}
+
+
+def test_each_json_text_is_parsed_once(spark):
+    def parses(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson")
+
+    responses = frame(spark, "poll_responses", [(1, 1, "app", "CZ1", 1, 200, ARRIVAL, "{}")])
+    devices = frame(spark, "devices", [(1, 1, "CZ1", None)])
+    assert 0 < parses(poll.poll_run_summary(responses, devices)) <= 5  # body and content in two forms each, one of them for the filter too
+    assert parses(ingest.parse_notifications(messages(spark, ["{}"]))) <= 4
+    assert parses(ingest.parse_envelopes(messages(spark, ["{}"]))) <= 6
+
+
 @pytest.mark.parametrize("value, text", [("480.0", "480.0"), ("12345678901234567890123456789012345678901234", "12345678901234567890123456789012345678901234"),
                                          ('\\"01F4\\"', "01F4"), ("true", "true"), ("null", None)])
 def test_polled_values_keep_their_text(spark, value, text):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sensorlake.operators import catalog, conditions, decode, ingest, monitoring, outages, poll, quality, retention
+from sensorlake.operators import catalog, climate, conditions, decode, ingest, monitoring, outages, poll, quality, retention
 from sensorlake.operators import timeseries
 from sensorlake.plans import catalog_jobs, ingest_jobs, reads, storage_jobs
 from tests.oracle import assert_same, connect
@@ -58,6 +58,7 @@ CASES = {
     "device_gaps": (reads.device_gaps, outages.DEVICE_GAPS_SQL),
     "probe_health": (reads.probe_health, outages.PROBE_HEALTH_SQL),
     "poll_outages": (reads.poll_outages, poll.POLL_OUTAGES_SQL),
+    "ambient_at_reading": (reads.ambient_at_reading, climate.AMBIENT_AT_READING_SQL),
     "poll_push_overlap": (reads.poll_push_overlap, outages.POLL_PUSH_OVERLAP_SQL),
 }
 

@@ -11,6 +11,7 @@ from sensorlake.operators import ingest, monitoring, timeseries
 from sensorlake.session import new_work_dir
 from sensorlake.sources import storage
 from sensorlake.streaming import ingest as stream_ingest
+from sensorlake.streaming import rate_limit
 from sensorlake.streaming.ingest import start_stream_ingest, stream_rate_limit_to
 from sensorlake.streaming.latest import latest_from_snapshot, read_snapshot, start_stream_latest
 from sensorlake.streaming.logs import start_stream_log_events
@@ -125,16 +126,17 @@ def test_stream_log_events_matches_batch(spark):
 
 
 def test_late_message_is_counted_with_its_minute(spark):
-    """A message ten minutes behind the newest gets an outcome, after the quota that its minute has used."""
+    """A message two minutes behind the newest shares the quota of its minute; far behind, its counter has expired."""
     work = new_work_dir(spark, "test-late")
     body = '{"deviceName":"CZ1","data":"01F4"}'
-    batches = [[(1, T0, "a", 30, body), (2, T0, "a", 30, body)], [(3, T0 + dt.timedelta(minutes=10), "a", 30, body)],
-               [(4, T0, "a", 30, body), (5, T0, "b", 30, body)]]
+    batches = [[(1, T0, "a", 30, body), (2, T0, "a", 30, body)], [(3, T0 + dt.timedelta(minutes=2), "a", 30, body)],
+               [(4, T0, "a", 30, body), (5, T0, "b", 30, body)], [(6, T0 + dt.timedelta(minutes=10), "a", 30, body)],
+               [(7, T0, "a", 30, body)]]
     for rows in batches:
         frame(spark, "messages", rows).write.mode("append").parquet(f"{work}/in")
         run(stream_rate_limit_to(spark, f"{work}/in", f"{work}/out", f"{work}/ckpt", limit=2))
     got = {r.message_id: r.admitted for r in spark.read.parquet(f"{work}/out/admitted").collect()}
-    assert got == {1: True, 2: True, 3: True, 4: False, 5: True}
+    assert got == {1: True, 2: True, 3: True, 4: False, 5: True, 6: True, 7: True}
 
 
 def test_replayed_batch_leaves_nothing_behind(spark):
@@ -186,3 +188,22 @@ def test_poll_stream_and_push_stream_share_the_store(spark):
     ids = [r.reading_id for r in storage.open_store(spark, f"{work}/readings").collect()]
     assert pushed and len(ids) == len(set(ids)) == pushed + 2
     assert {r.response_id for r in spark.read.parquet(f"{work}/poll/stored").collect()} == {1, 2}
+
+
+def test_rate_counters_expire_and_survive_a_restart(spark):
+    work, stored = new_work_dir(spark, "test-expiry"), []
+    clients = [f"10.0.0.{n}" for n in range(5)]  # made up
+    for batch in range(51):
+        at = T0 + dt.timedelta(minutes=batch)
+        rows = [(batch * 10 + n, at + dt.timedelta(seconds=n), client, 30, "{}") for n, client in enumerate(clients)]
+        before = rate_limit.counted_earlier(frame(spark, "messages", rows), batch, f"{work}/counts").collect()
+        assert {r.minute for r in before} == {at - dt.timedelta(minutes=n) for n in (1, 2, 3) if n <= batch}
+        stored.append(sum(1 for _ in open_counters(spark, f"{work}/counts")))
+    assert set(stored[6:]) == {30}  # two folders with three minutes each
+    again = rate_limit.counted_earlier(frame(spark, "messages", rows), 50, f"{work}/counts").collect()
+    assert sorted(again) == sorted(before)  # a replay sees what the first attempt saw
+    assert sum(1 for _ in open_counters(spark, f"{work}/counts")) == 30
+
+
+def open_counters(spark, path):
+    return spark.read.schema(rate_limit.COUNTERS).option("recursiveFileLookup", True).parquet(path).collect()
