@@ -64,8 +64,8 @@ def write_archive(records: DataFrame, path: str) -> None:
     records.select(text.alias("value")).write.option("compression", "gzip").option("lineSep", "\r\n\r\n").text(path)
 
 
-def _records(content: bytes) -> Iterator[tuple]:
-    """The records of one archive file; payload digests are checked."""
+def _records(content: bytes, payloads: bool) -> Iterator[tuple]:
+    """The records of one archive file; if ``payloads`` are asked for, their digests are checked."""
     import hashlib
 
     data, rest = bytearray(), content
@@ -78,28 +78,28 @@ def _records(content: bytes) -> Iterator[tuple]:
         end = data.index(b"\r\n\r\n", at)
         header = data[at:end].decode()
         field = {k.lower(): v for k, v in re.findall(r"^([^\r\n:]+): ?([^\r\n]*)", header, re.M)}
-        size = int(field["content-length"])
-        payload = data[end + 4:end + 4 + size]
-        at = end + 4 + size + 4
+        start = end + 4
+        at = start + int(field["content-length"]) + 4
         sha1, sha256 = field["warc-payload-digest"].removeprefix("sha1:"), field["warc-payload-sha256"]
-        revisit = field["warc-type"] == "revisit"
-        if not revisit and (hashlib.sha256(payload).hexdigest(), hashlib.sha1(payload).hexdigest()) != (sha256, sha1):
+        payload = data[start:at - 4] if payloads and field["warc-type"] != "revisit" else None
+        if payload is not None and (hashlib.sha256(payload).hexdigest(), hashlib.sha1(payload).hexdigest()) != (sha256, sha1):
             raise ValueError(f"payload of {field['warc-record-id']} doesn't match its digest")
         name = lambda key: field[key].removeprefix("<urn:page:").removesuffix(">") if key in field else None
-        yield name("warc-record-id"), field["warc-type"], name("warc-refers-to"), sha1, sha256, header, None if revisit else payload
+        yield name("warc-record-id"), field["warc-type"], name("warc-refers-to"), sha1, sha256, header, payload
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
+def read_archive(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """The records of an archive folder, with payloads where the record holds them.
 
-    A payload that doesn't match its digest raises ValueError.
+    A payload that doesn't match its digest raises ValueError. Without ``payloads``
+    only headers are read, and the column is null.
     """
     def parse(files: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = [part.split()[0] for part in HEADERS.split(", ")]
         for file in files:
             for content in file["content"]:
                 rows, held = [], 0
-                for row in _records(content):
+                for row in _records(content, payloads):
                     rows.append(row)
                     held += len(row[-1] or b"") + len(row[-2])
                     if held > 8 << 20:
@@ -122,13 +122,16 @@ def reconstruct(headers: DataFrame, payloads: DataFrame) -> DataFrame:
     return headers.join(payloads, headers["payload_sha256"] == payloads["sha256"]).drop("sha256")
 
 
+def store_archive(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """An archive's record headers, and its payloads once for each digest, as two written tables."""
+    headers = staged(read_archive(spark, path, payloads=False).drop("payload"), "warc-headers")
+    return headers, staged(payload_store(read_archive(spark, path)), "warc-payloads")
+
+
 def archive_pages(spark: SparkSession, location: str) -> DataFrame:
-    """Archive every page, read the archive back, and report each record with its full payload's size."""
+    """Archive every page, read the archive back, rebuild each record and report it with its full payload's size and digest."""
     path = new_work_dir(spark, "warc")
     write_archive(page_records(read(spark, location, "pages")), path)
-    records = staged(read_archive(spark, path).withColumn("size", F.octet_length("payload").cast("long")).drop("payload", "header"),
-                     "warc-records")
-    sizes = records.filter("size IS NOT NULL").groupBy(F.col("payload_sha256").alias("sha256")).agg(F.max("size").alias("bytes"))
-    return reconstruct(records, sizes).select(
-        F.col("record_id").cast("long").alias("page_id"), F.col("bytes").alias("payload_bytes"),
-        F.col("payload_sha1").alias("payload_digest"), "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+    return reconstruct(*store_archive(spark, path)).select(
+        F.col("record_id").cast("long").alias("page_id"), F.octet_length("bytes").cast("long").alias("payload_bytes"),
+        F.sha1("bytes").alias("payload_digest"), "record_type", F.col("refers_to").cast("long").alias("refers_to"))
