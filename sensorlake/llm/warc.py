@@ -38,9 +38,10 @@ def page_records(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> DataFr
     """
     digests = pages.select("page_id", F.coalesce("html", F.lit("")).alias("body")).select(
         "page_id", F.sha2("body", 256).alias("sha256"), F.octet_length("body").alias("n"))
-    keepers = (digests.filter(F.col("n") >= SHARED_FROM).groupBy("sha256")
-               .agg(F.max("page_id").alias("keeper"), F.count("*").alias("copies")).filter("copies > 1")
-               .select(F.col("sha256").alias("shared"), "keeper"))
+    # Written first, so that Spark knows their size: while few payloads are shared, no page is shuffled.
+    keepers = staged(digests.filter(F.col("n") >= SHARED_FROM).groupBy("sha256")
+                     .agg(F.max("page_id").alias("keeper"), F.count("*").alias("copies")).filter("copies > 1")
+                     .select(F.col("sha256").alias("shared"), "keeper"), "shared-payloads")
     body = F.coalesce("html", F.lit(""))
     rows = (pages.select("page_id", "url", body.alias("body"), F.sha2(body, 256).alias("sha256"))
             .join(keepers, F.col("sha256") == F.col("shared"), "left")
