@@ -16,14 +16,14 @@ def read(spark: SparkSession, location: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{location.rstrip('/')}/{table}.parquet")
 
 
-def staged(df: DataFrame, purpose: str) -> DataFrame:
+def staged(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once to the shared work folder and read it back.
 
     Later steps read the written rows instead of computing them again, and a
     lost executor costs only the tasks that it was running.
     """
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

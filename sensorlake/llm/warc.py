@@ -126,7 +126,7 @@ def reconstruct(headers: DataFrame, payloads: DataFrame) -> DataFrame:
 def store_archive(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """An archive's record headers, and its payloads once for each digest, as two written tables."""
     headers = staged(read_archive(spark, path, payloads=False).drop("payload"), "warc-headers")
-    return headers, staged(payload_store(read_archive(spark, path)), "warc-payloads")
+    return headers, staged(payload_store(read_archive(spark, path)), "warc-payloads", "zstd")
 
 
 def archive_pages(spark: SparkSession, location: str) -> DataFrame:
