@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake import schemas
 from sensorlake.operators import catalog, monitoring, quality
+from sensorlake.operators import log_templates as templates
 from sensorlake.plans.params import DEFAULT_AS_OF
+from sensorlake.session import new_work_dir
+from sensorlake.sources import storage
 from sensorlake.sources.tables import read_table, read_tables
 
 
@@ -69,6 +72,12 @@ def log_tail(spark: SparkSession, location: str, k: int = 10) -> DataFrame:
     return monitoring.log_tail(_events(spark, location), k)
 
 
+def log_templates(spark: SparkSession, location: str) -> DataFrame:
+    """Kinds of log lines, found from the lines themselves."""
+    shapes = templates.line_shapes(_events(spark, location))
+    return templates.log_templates(storage.staged(spark, shapes, new_work_dir(spark, "line-shapes")))
+
+
 def threshold_status(spark: SparkSession, location: str) -> DataFrame:
     metrics = read_table(spark, location, "metrics")
     return monitoring.threshold_status(metrics, monitoring.thresholds_frame(spark))

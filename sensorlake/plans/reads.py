@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.operators import climate, conditions, decode, outages, retention, timeseries
+from sensorlake.operators import climate, comparison, conditions, decode, outages, retention, timeseries
 from sensorlake.plans.params import DEFAULT_AS_OF, DEFAULT_DEVICE_CODE
 from sensorlake.sources.tables import read_tables
 
@@ -146,3 +146,13 @@ def poll_push_overlap(spark: SparkSession, location: str) -> DataFrame:
 def ambient_at_reading(spark: SparkSession, location: str) -> DataFrame:
     """Every crop reading with the climate in the crop house at that moment."""
     return climate.ambient_at_reading(*read_tables(spark, location, "readings", "devices", "zones"))
+
+
+def gridded_readings(spark: SparkSession, location: str) -> DataFrame:
+    """All probes on one quarter-hour grid."""
+    return comparison.gridded_readings(*read_tables(spark, location, "readings", "devices", "device_sensors", "sensors"))
+
+
+def probe_drift(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Which probes need calibration."""
+    return comparison.probe_drift(*read_tables(spark, location, "readings", "devices", "device_sensors", "sensors", "zones"), as_of)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sensorlake import schemas
 from sensorlake.functions.timeutil import as_timestamp
-from sensorlake.operators import catalog, ingest, percentiles, poll, quality, retention, timeseries
+from sensorlake.operators import catalog, daily_summary, ingest, percentiles, poll, quality, retention, timeseries
 from sensorlake.plans.params import DEFAULT_AS_OF, MAX_BYTES, RATE_LIMIT
 from sensorlake.session import new_work_dir
 from sensorlake.sources import storage
@@ -326,3 +326,23 @@ def value_percentiles(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, p
     path = summaries or new_work_dir(spark, "daily-sketches")
     storage.write_table(percentiles.daily_summaries(*read_tables(spark, location, "readings", "devices", "device_sensors", "sensors")), path)
     return percentiles.percentiles(spark.read.schema(percentiles.SUMMARIES).parquet(path), as_of, periods)
+
+
+@storage.one_at_a_time
+def refresh_daily_summary(spark: SparkSession, summary: str, readings: DataFrame, devices: DataFrame, device_sensors: DataFrame,
+                          sensors: DataFrame, batch: str) -> None:
+    """Add a batch of new readings to the stored daily summary at ``summary``, which the first batch creates.
+
+    Give each batch a name of its own. One that failed is run again under its name with the same readings, and
+    adds only what is missing. Nothing stored is rewritten; :func:`stored_daily_summary` reads the summary.
+    """
+    parts = daily_summary.summary_parts(readings, devices, device_sensors, sensors, batch)
+    if storage.exists(spark, summary):
+        held = spark.read.schema(daily_summary.PARTS).parquet(summary).where(F.col("batch") == batch)
+        parts = parts.join(held.select(*daily_summary.PART_KEY), daily_summary.PART_KEY, "left_anti").select(*parts.columns)
+    storage.write_table(parts, summary, "append")
+
+
+def stored_daily_summary(spark: SparkSession, summary: str, new_batches: list[str]) -> DataFrame:
+    """The stored summary, one row for each probe and date; days that ``new_batches`` added to are marked."""
+    return daily_summary.daily_summary(spark.read.schema(daily_summary.PARTS).parquet(summary), new_batches)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from sensorlake.operators import catalog, climate, conditions, decode, ingest, monitoring, outages, poll, quality, retention
-from sensorlake.operators import timeseries
+from sensorlake.operators import catalog, climate, comparison, conditions, decode, ingest, log_templates, monitoring, outages, poll, quality
+from sensorlake.operators import retention, timeseries
 from sensorlake.plans import catalog_jobs, ingest_jobs, reads, storage_jobs
 from tests.oracle import assert_same, connect
 
@@ -55,6 +55,9 @@ CASES = {
     "poll_run_summary": (ingest_jobs.poll_run_summary, poll.POLL_RUN_SUMMARY_SQL),
     "crop_conditions": (reads.crop_conditions, conditions.CROP_CONDITIONS_SQL),
     "decode_alerts": (reads.decode_alerts, conditions.DECODE_ALERTS_SQL),
+    "gridded_readings": (reads.gridded_readings, comparison.GRIDDED_READINGS_SQL),
+    "probe_drift": (reads.probe_drift, comparison.PROBE_DRIFT_SQL),
+    "log_templates": (catalog_jobs.log_templates, log_templates.LOG_TEMPLATES_SQL),
     "device_gaps": (reads.device_gaps, outages.DEVICE_GAPS_SQL),
     "probe_health": (reads.probe_health, outages.PROBE_HEALTH_SQL),
     "poll_outages": (reads.poll_outages, poll.POLL_OUTAGES_SQL),
