@@ -208,7 +208,8 @@ def test_licences(spark):
     docs = spark.createDataFrame([*enumerate(texts), (900, None), (901, prose(3, 500)), (902, "MIT License")], "doc_id bigint, text string")
     got = licenses.scan(docs).collect()
     assert {(n, name) for n, name in enumerate(want)} <= {(r.doc_id, r.license) for r in got}
-    assert not {r.doc_id for r in got} & {900, 901, 902}
+    assert not {r.doc_id for r in got} & {900, 901}
+    assert [(r.license, r.share) for r in got if r.doc_id == 902] == [("MIT", 1.0)]
 
 
 def test_embedding_links(spark, monkeypatch):
