@@ -192,8 +192,7 @@ def apply_retention_to_store(spark: SparkSession, store: str, as_of, work: str,
     new_content = rest.where(in_changed).unionByName(
         kept.where(in_changed).select(*storage.STORE_COLUMNS))
     staged = storage.staged(spark, new_content, f"{work}/rewritten-dates")
-    still_there = {r.reading_date for r in staged.select("reading_date").distinct().collect()}
-    storage.replace_dates(spark, store, staged, [d for d in changed if d not in still_there])
+    storage.replace_dates(spark, store, staged, changed)
     return removed_by_pass
 
 
@@ -228,6 +227,22 @@ def catch_up_maintenance(spark: SparkSession, store: str, nights: list, log: str
     return reduce(DataFrame.unionByName, reports)
 
 
+@storage.one_at_a_time
+def compact_store(spark: SparkSession, store: str, target_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+    """Give each date of the store few files of about ``target_bytes``; one row per date with its files before and after.
+
+    Compact dates stay as they are, so a second run writes nothing. Rewritten rows can take less room than
+    before and so need fewer files still; the job goes on until every date is compact.
+    """
+    work = new_work_dir(spark, "compact")
+    before = storage.staged(spark, storage.files_per_date(spark, store), f"{work}/before")
+    while storage.compact(spark, store, target_bytes):
+        pass
+    after = storage.files_per_date(spark, store).select(F.col("reading_date").alias("_date"), F.col("files").alias("files_after"))
+    return (before.join(after, F.col("reading_date").eqNullSafe(F.col("_date")))
+            .select("reading_date", "readings", F.col("files").alias("files_before"), "files_after"))
+
+
 # Catalog -------------------------------------------------------------------
 
 def cascade_delete(spark: SparkSession, location: str, plant_ids=(1,), sensor_ids=(7,)

@@ -1,13 +1,19 @@
-"""The readings store: Parquet partitioned by ``reading_date``.
+"""The readings store: Parquet partitioned by ``version`` and ``reading_date``.
 
 Date partitions let time-bounded queries prune whole folders and let
 retention rewrite only the dates it changes. Within a date, files are sized by
 adaptive execution and sorted by device and time, so the Parquet statistics
 on ``device_id`` and ``ts`` skip row groups.
+
+Nothing stored is ever overwritten or removed. Rewritten dates go to a new
+version, and a line for each in the table ``<store>-versions``, written as one file,
+makes them count instead of the older versions. A rewrite that is interrupted
+before that changes nothing.
 """
 
 from __future__ import annotations
 
+import json
 import threading
 from functools import wraps
 
@@ -17,6 +23,7 @@ from pyspark.sql import functions as F
 from sensorlake.sources.tables import read_store, with_reading_date
 
 STORE_COLUMNS = ["reading_id", "device_id", "ts", "encoded_data", "reading_date"]
+VERSIONS = "version int, reading_date date, replaced boolean"
 _WRITER = threading.RLock()
 
 
@@ -42,40 +49,63 @@ def _laid_out(readings: DataFrame) -> DataFrame:
 
 def write_readings_store(readings: DataFrame, path: str) -> None:
     """Create a new store at ``path`` from readings (fails if it already exists)."""
-    _laid_out(readings).write.mode("errorifexists").partitionBy("reading_date").parquet(path)
+    _laid_out(readings).write.mode("errorifexists").partitionBy("reading_date").parquet(f"{path}/version=0")
 
 
 @one_at_a_time
 def append_to_store(readings: DataFrame, path: str) -> None:
     """Append rows; nothing is deduplicated."""
-    _laid_out(readings).write.mode("append").partitionBy("reading_date").parquet(path)
+    version = max(_versions(readings.sparkSession, path)[0])
+    _laid_out(readings).write.mode("append").partitionBy("reading_date").parquet(f"{path}/version={version}")
 
 
-def replace_dates(spark: SparkSession, path: str, rows: DataFrame, emptied_dates: list) -> None:
-    """Replace the date partitions present in ``rows`` and remove ``emptied_dates``.
+def _versions(spark: SparkSession, path: str) -> tuple[set[int], dict[str, int]]:
+    """The versions that count, and the first one that counts for each rewritten date.
 
-    ``rows`` must be materialised outside the store (it is read while the
-    store is rewritten). Dynamic partition overwrite replaces exactly the dates
-    that still hold rows. A date whose rows were all removed has no output row
-    to overwrite it, so its folder is removed after the write: those are the
-    only folders removed, and only after the surviving data is committed.
+    Holds a line for each date and rewrite, so its size follows the calendar, not the readings.
     """
-    (_laid_out(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("reading_date").parquet(path))
-    if not emptied_dates:
-        return
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for day in emptied_dates:
-        folder = jvm.org.apache.hadoop.fs.Path(root, f"reading_date={day.isoformat()}")
-        if fs.exists(folder):
-            fs.delete(folder, True)
+    complete, first = {0}, {}
+    if exists(spark, f"{path}-versions"):
+        for line in spark.read.schema(VERSIONS).parquet(f"{path}-versions").where("replaced").collect():
+            complete.add(line.version)
+            day = str(line.reading_date or "")
+            first[day] = max(line.version, first.get(day, 0))
+    return complete, first
+
+
+def write_version(spark: SparkSession, path: str, rows: DataFrame) -> int:
+    """Write ``rows``, laid out as they should be stored, as a new version that doesn't count yet."""
+    notes = f"{path}-versions"
+    version = 1 + (max_or_zero(spark.read.schema(VERSIONS).parquet(notes), "version") if exists(spark, notes) else 0)
+    # Noted first, so that no later rewrite takes the number of one that was interrupted.
+    write_table(spark.createDataFrame([(version, None, False)], VERSIONS).coalesce(1), notes, "append")
+    rows.write.mode("errorifexists").partitionBy("reading_date").parquet(f"{path}/version={version}")
+    return version
+
+
+def switch_dates(spark: SparkSession, path: str, version: int, dates: list) -> None:
+    """From now on, only ``version`` and later ones count for ``dates``; one without rows in them is gone."""
+    write_table(spark.createDataFrame([(version, day, True) for day in dates], VERSIONS).coalesce(1), f"{path}-versions", "append")
+
+
+@one_at_a_time
+def replace_dates(spark: SparkSession, path: str, rows: DataFrame, dates: list) -> None:
+    """Let ``rows`` take the place of all that the store holds for ``dates``."""
+    switch_dates(spark, path, write_version(spark, path, _laid_out(rows)), dates)
 
 
 def open_store(spark: SparkSession, path: str) -> DataFrame:
-    """The store's rows, with ``reading_date`` discovered from the folders."""
-    return read_store(spark, path)
+    """The store's rows that count, with ``reading_date`` discovered from the folders.
+
+    Which folders count is decided while planning, from their names alone.
+    """
+    complete, first = _versions(spark, path)
+    rows = read_store(spark, path)
+    if first:
+        starts = F.from_json(F.lit(json.dumps(first)), "map<string,int>")
+        start = F.try_element_at(starts, F.coalesce(F.col("reading_date").cast("string"), F.lit("")))
+        rows = rows.where(F.col("version") >= F.coalesce(start, F.lit(0)))
+    return rows.where(F.col("version").isin(*complete)).drop("version")
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -154,3 +184,53 @@ def append_batch(spark: SparkSession, rows: DataFrame, source_id: str, store: st
     numbered = rows.withColumn("reading_id", F.col(source_id) - low + first)
     append_once(spark, numbered.select("reading_id", "device_id", "ts", "encoded_data"), store, first, retried)
     return numbered
+
+
+# Compaction ----------------------------------------------------------------
+
+def files_per_date(spark: SparkSession, path: str) -> DataFrame:
+    """``reading_date, readings, files, bytes, largest``: what the store holds of each date. Reads no column."""
+    files = (open_store(spark, path).select("reading_date", "_metadata.file_path", "_metadata.file_size")
+             .groupBy("reading_date", "file_path").agg(F.count("*").alias("n"), F.first("file_size").alias("size")))
+    return files.groupBy("reading_date").agg(F.sum("n").alias("readings"), F.count("*").alias("files"),
+                                             F.sum("size").alias("bytes"), F.max("size").alias("largest"))
+
+
+def _contents(rows: DataFrame) -> list:
+    """Per date the number of rows and a sum over their contents, which tell a lost or changed row."""
+    digest = F.xxhash64("reading_id", "device_id", "ts", "encoded_data").cast("decimal(38,0)")
+    return sorted(rows.groupBy("reading_date").agg(F.count("*").alias("n"), F.sum(digest).alias("digest")).collect(), key=str)
+
+
+@one_at_a_time
+def compact(spark: SparkSession, path: str, target_bytes: int) -> bool:
+    """Rewrite dates with more files than their size asks for, or with far too large ones; False if there are none.
+
+    Files that share a task are numbered by date, so that a date which fits in
+    ``target_bytes`` always ends in one file. Raises before anything counts if a reading was lost or changed.
+    """
+    ragged = files_per_date(spark, path).where(
+        (F.col("files") > F.ceil(F.col("bytes") / target_bytes)) | (F.col("largest") > 2 * target_bytes)).collect()
+    if not ragged:
+        return False
+    places, task, filled = [], 0, 0
+    for date in sorted(ragged, key=lambda r: str(r.reading_date)):
+        parts = -(-date.bytes // target_bytes)
+        if filled and (parts > 1 or filled + date.bytes > target_bytes):
+            task, filled = task + 1, 0
+        places.append((date.reading_date, task, parts))
+        filled += date.bytes
+        if parts > 1:
+            task, filled = task + parts, 0
+    dates = [date.reading_date for date in ragged]
+    place = spark.createDataFrame(places, "_date date, _task int, _parts int")
+    old = open_store(spark, path).join(place, F.col("reading_date").eqNullSafe(F.col("_date")))
+    spread = F.col("_task") + F.pmod(F.xxhash64("reading_id"), F.col("_parts")).cast("int")
+    rows = (old.repartitionById(task + 1, spread).select(*STORE_COLUMNS)
+            .sortWithinPartitions("reading_date", "device_id", "ts"))
+    version = write_version(spark, path, rows)
+    written = read_store(spark, path).where(F.col("version") == version)
+    if _contents(written) != _contents(old):
+        raise RuntimeError(f"compaction of {path} lost or changed readings; the store is as it was")
+    switch_dates(spark, path, version, dates)
+    return True

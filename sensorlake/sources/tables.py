@@ -43,6 +43,6 @@ def with_reading_date(readings: DataFrame) -> DataFrame:
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """Read a readings store written by :func:`sensorlake.sources.storage.write_readings_store`."""
-    schema = T.StructType([*schemas.READINGS.fields, T.StructField("reading_date", T.DateType())])
+    """All versions in a readings store; :func:`sensorlake.sources.storage.open_store` gives those that count."""
+    schema = T.StructType([*schemas.READINGS.fields, T.StructField("version", T.IntegerType()), T.StructField("reading_date", T.DateType())])
     return spark.read.schema(schema).parquet(path)

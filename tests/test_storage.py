@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -77,11 +76,10 @@ def test_store_retention_rewrites_and_drops_emptied_dates(spark, boundary):
     removed = storage_jobs.apply_retention_to_store(spark, store, AS_OF, f"{work}/a")
     assert sum(removed.values()) == len(BOUNDARY) + 1 - len(EXPECTED)
     assert kept_ids(storage.open_store(spark, store)) == EXPECTED
-    local = Path(store.removeprefix("file:"))
-    dates = sorted(p.name for p in local.iterdir() if p.name.startswith("reading_date="))
-    # 2024-08-14 lost its only row; no folder is left for it.
-    assert "reading_date=2024-08-14" not in dates
-    assert all(any(f.suffix == ".parquet" for f in (local / d).iterdir()) for d in dates)
+    # 2024-08-14 lost its only row: the store has no such date any more.
+    assert dt.date(2024, 8, 14) not in {r.reading_date for r in storage.open_store(spark, store).collect()}
+    # What was stored before is still there for whoever cleans up.
+    assert kept_ids(spark.read.parquet(f"{store}/version=0")) == sorted([i for i, _, _ in BOUNDARY] + [16])
     again = storage_jobs.apply_retention_to_store(spark, store, AS_OF, f"{work}/b")
     assert sum(again.values()) == 0
     assert kept_ids(storage.open_store(spark, store)) == EXPECTED
@@ -165,3 +163,41 @@ def test_scan_rejects_other_columns(spark, sf_small):
         table.write.parquet(f"{folder}/{name}.parquet")
     with pytest.raises(ValueError, match="devices: column code"):
         storage_jobs.scan_tables(spark, folder)
+
+
+def test_compaction_keeps_every_reading_in_few_files(spark):
+    store = f"{new_work_dir(spark, 'test-compact')}/readings"
+    times = [dt.datetime(2025, 1, 1, 5), dt.datetime(2025, 1, 2), None]
+    rows = [(i, i % 5, times[i % 3], f"{i:04X}") for i in range(60)] + [(60, 1, None, None)] * 2
+    for part in range(3):
+        storage.append_to_store(frame(spark, "readings", rows[part::3] + [(100 + part, 1, times[0], "00")]), store)
+    storage.append_to_store(frame(spark, "readings", [(200, 1, dt.datetime(2025, 1, 3), "00")]), store)
+    before = sorted(storage.open_store(spark, store).collect(), key=str)
+    sizes = {r.reading_date: (r.readings, r.files_before, r.files_after) for r in storage_jobs.compact_store(spark, store).collect()}
+    assert sizes[dt.date(2025, 1, 1)] == (23, 3, 1) and sizes[dt.date(2025, 1, 3)] == (1, 1, 1)
+    assert sizes[None][0] == 22 and all(after == 1 for _, _, after in sizes.values())
+    assert sorted(storage.open_store(spark, store).collect(), key=str) == before
+    assert not storage.compact(spark, store, 128 << 20)
+    # The date with one file was left alone.
+    assert [r.reading_id for r in storage.read_store(spark, store).where("reading_date = '2025-01-03'").collect()] == [200]
+
+
+def test_large_dates_are_split_and_interrupted_rewrites_change_nothing(spark, monkeypatch):
+    store = f"{new_work_dir(spark, 'test-split')}/readings"
+    day = dt.datetime(2025, 1, 1)
+    for part in range(8):
+        rows = spark.range(part * 20000, part * 20000 + 20000).select(
+            F.col("id").alias("reading_id"), F.lit(1).cast("bigint").alias("device_id"), F.lit(day).cast("timestamp_ntz").alias("ts"),
+            F.md5(F.col("id").cast("string")).alias("encoded_data"))
+        storage.append_to_store(rows.coalesce(1), store)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        def stop(*_):
+            raise InterruptedError
+        patch.setattr(storage, "switch_dates", stop)
+        storage.compact(spark, store, 2_000_000)
+    assert storage.open_store(spark, store).count() == 160_000
+    result = storage_jobs.compact_store(spark, store, 2_000_000).first()
+    assert result.files_before == 8 and 2 <= result.files_after < 8
+    ids = storage.open_store(spark, store).agg(F.count("*"), F.countDistinct("reading_id")).first()
+    assert tuple(ids) == (160_000, 160_000)
+    assert not storage.compact(spark, store, 2_000_000)
