@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.operators import climate, comparison, conditions, decode, outages, retention, timeseries
+from sensorlake.operators import climate, comparison, conditions, decode, feeds, outages, retention, timeseries
 from sensorlake.plans.params import DEFAULT_AS_OF, DEFAULT_DEVICE_CODE
 from sensorlake.sources.tables import read_tables
 
@@ -156,3 +156,13 @@ def gridded_readings(spark: SparkSession, location: str) -> DataFrame:
 def probe_drift(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Which probes need calibration."""
     return comparison.probe_drift(*read_tables(spark, location, "readings", "devices", "device_sensors", "sensors", "zones"), as_of)
+
+
+def unify_feeds(spark: SparkSession, location: str) -> DataFrame:
+    """One clean history per device out of both feeds."""
+    return feeds.unify_feeds(*read_tables(spark, location, "feed_readings"))
+
+
+def polling_cutover(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Which devices no longer need polling."""
+    return feeds.polling_cutover(*read_tables(spark, location, "feed_readings", "devices"), as_of)

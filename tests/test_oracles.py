@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sensorlake.operators import catalog, climate, comparison, conditions, decode, ingest, log_templates, monitoring, outages, poll, quality
+from sensorlake.operators import catalog, climate, comparison, conditions, decode, feeds, ingest, log_templates, monitoring, outages, poll, quality
 from sensorlake.operators import retention, timeseries
 from sensorlake.plans import catalog_jobs, ingest_jobs, reads, storage_jobs
 from tests.oracle import assert_same, connect
@@ -62,6 +62,8 @@ CASES = {
     "probe_health": (reads.probe_health, outages.PROBE_HEALTH_SQL),
     "poll_outages": (reads.poll_outages, poll.POLL_OUTAGES_SQL),
     "ambient_at_reading": (reads.ambient_at_reading, climate.AMBIENT_AT_READING_SQL),
+    "unify_feeds": (reads.unify_feeds, feeds.UNIFY_FEEDS_SQL),
+    "polling_cutover": (reads.polling_cutover, feeds.POLLING_CUTOVER_SQL),
     "poll_push_overlap": (reads.poll_push_overlap, outages.POLL_PUSH_OVERLAP_SQL),
 }
 
