@@ -55,22 +55,22 @@ def write_readings_store(readings: DataFrame, path: str) -> None:
 @one_at_a_time
 def append_to_store(readings: DataFrame, path: str) -> None:
     """Append rows; nothing is deduplicated."""
-    version = max(_versions(readings.sparkSession, path)[0])
+    version = max(_versions(readings.sparkSession, path)[0].values(), default=0)
     _laid_out(readings).write.mode("append").partitionBy("reading_date").parquet(f"{path}/version={version}")
 
 
-def _versions(spark: SparkSession, path: str) -> tuple[set[int], dict[str, int]]:
-    """The versions that count, and the first one that counts for each rewritten date.
+def _versions(spark: SparkSession, path: str) -> tuple[dict[str, int], set[int]]:
+    """The first version that counts for each rewritten date, and versions that were never finished.
 
     Holds a line for each date and rewrite, so its size follows the calendar, not the readings.
     """
-    complete, first = {0}, {}
-    if exists(spark, f"{path}-versions"):
-        for line in spark.read.schema(VERSIONS).parquet(f"{path}-versions").where("replaced").collect():
-            complete.add(line.version)
+    lines = spark.read.schema(VERSIONS).parquet(f"{path}-versions").collect() if exists(spark, f"{path}-versions") else []
+    first = {}
+    for line in lines:
+        if line.replaced:
             day = str(line.reading_date or "")
             first[day] = max(line.version, first.get(day, 0))
-    return complete, first
+    return first, {line.version for line in lines} - {line.version for line in lines if line.replaced}
 
 
 def write_version(spark: SparkSession, path: str, rows: DataFrame) -> int:
@@ -99,13 +99,15 @@ def open_store(spark: SparkSession, path: str) -> DataFrame:
 
     Which folders count is decided while planning, from their names alone.
     """
-    complete, first = _versions(spark, path)
+    first, unfinished = _versions(spark, path)
     rows = read_store(spark, path)
     if first:
         starts = F.from_json(F.lit(json.dumps(first)), "map<string,int>")
         start = F.try_element_at(starts, F.coalesce(F.col("reading_date").cast("string"), F.lit("")))
         rows = rows.where(F.col("version") >= F.coalesce(start, F.lit(0)))
-    return rows.where(F.col("version").isin(*complete)).drop("version")
+    if unfinished:
+        rows = rows.where(~F.col("version").isin(*unfinished))
+    return rows.drop("version")
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -206,17 +208,19 @@ def _contents(rows: DataFrame) -> list:
 def compact(spark: SparkSession, path: str, target_bytes: int) -> bool:
     """Rewrite dates with more files than their size asks for, or with far too large ones; False if there are none.
 
-    Files that share a task are numbered by date, so that a date which fits in
-    ``target_bytes`` always ends in one file. Raises before anything counts if a reading was lost or changed.
+    A date that fits in ``target_bytes`` is written by one task, so it always ends in one file; a
+    larger one is spread over as many tasks as it gets files. Raises before anything counts if a reading was lost or changed.
     """
     ragged = files_per_date(spark, path).where(
         (F.col("files") > F.ceil(F.col("bytes") / target_bytes)) | (F.col("largest") > 2 * target_bytes)).collect()
     if not ragged:
         return False
+    # Small dates share tasks, but all cores get some.
+    room = min(target_bytes, sum(date.bytes for date in ragged) // spark.sparkContext.defaultParallelism)
     places, task, filled = [], 0, 0
     for date in sorted(ragged, key=lambda r: str(r.reading_date)):
         parts = -(-date.bytes // target_bytes)
-        if filled and (parts > 1 or filled + date.bytes > target_bytes):
+        if filled and (parts > 1 or filled + date.bytes > room):
             task, filled = task + 1, 0
         places.append((date.reading_date, task, parts))
         filled += date.bytes

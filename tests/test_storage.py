@@ -178,6 +178,9 @@ def test_compaction_keeps_every_reading_in_few_files(spark):
     assert sizes[None][0] == 22 and all(after == 1 for _, _, after in sizes.values())
     assert sorted(storage.open_store(spark, store).collect(), key=str) == before
     assert not storage.compact(spark, store, 128 << 20)
+    # Which versions count is decided from folder names, before any file is read.
+    plan = storage.open_store(spark, store)._jdf.queryExecution().simpleString()
+    assert "version" in plan.split("PartitionFilters:")[1].split("PushedFilters")[0] and "DataFilters: []" in plan
     # The date with one file was left alone.
     assert [r.reading_id for r in storage.read_store(spark, store).where("reading_date = '2025-01-03'").collect()] == [200]
 
