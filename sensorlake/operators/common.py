@@ -11,7 +11,7 @@ from sensorlake.functions.columns import computed_once
 from sensorlake.functions.timeutil import as_timestamp, ts_lit
 
 __all__ = ["computed_once", "since", "before", "newest_first", "oldest_first", "top1",
-           "devices_with_code", "readings_of"]
+           "devices_with_code", "readings_of", "partitions_for"]
 
 
 def since(readings: DataFrame, lower: dt.datetime | str, column: str = "ts") -> DataFrame:
@@ -63,6 +63,14 @@ def top1(df: DataFrame, window: Window) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(window)).where(F.col("_rn") <= 1).drop("_rn")
 
 
+def partitions_for(rows: DataFrame, most: int) -> int:
+    """How many partitions hold at most about ``most`` of ``rows`` each; one for each core at least.
+
+    Sorts and groupings keep a partition in memory, so its size shouldn't grow with the table.
+    """
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // most))
+
+
 def devices_with_code(devices: DataFrame, code: str | None) -> DataFrame:
     """All devices, or those whose code equals ``code`` exactly."""
     return devices if code is None else devices.where(F.col("code") == F.lit(code))

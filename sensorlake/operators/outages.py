@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.hexcodec import word
 from sensorlake.functions.timeutil import as_timestamp, micros, minus, ts_lit
-from sensorlake.operators.common import since
+from sensorlake.operators.common import partitions_for, since
 from sensorlake.operators.decode import with_layout
 from sensorlake.operators.poll import POLL_KEY, first_usable_attempts
 
 SECOND = 1_000_000
+TOGETHER = 200_000  # readings whose values are sorted in one task, about
 
 
 def device_gaps(readings: DataFrame, devices: DataFrame, as_of, multiple: float = 3) -> DataFrame:
@@ -78,15 +79,25 @@ def probe_health(readings: DataFrame, devices: DataFrame, device_sensors: DataFr
         F.count("*").alias("readings"), F.count_if(F.col("raw").isNull()).alias("bad"),
         F.max(F.when(F.col("raw").isNotNull(), F.col("ts"))).alias("last_good"))
 
-    by_day = Window.partitionBy("device_sensor_id", "day").orderBy("ts", "reading_id")
-    good = values.where(F.col("raw").isNotNull()).withColumn("day", F.to_date("ts"))
-    starts = good.withColumn("starts", (F.col("raw") != F.lag("raw").over(by_day)).cast("int"))
-    runs = (starts.withColumn("run", F.coalesce(F.sum("starts").over(by_day), F.lit(0)))
-            .groupBy("device_sensor_id", "day", "run", "raw")
-            .agg(F.min(micros(F.col("ts"))).alias("since"), F.max(micros(F.col("ts"))).alias("until")))
-    run = F.struct("run", "raw", "since", "until")
+    by_day = Window.partitionBy("device_sensor_id", "day").orderBy("at", "reading_id")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    good = (values.where(F.col("raw").isNotNull())
+            .select("device_sensor_id", F.to_date("ts").alias("day"), micros(F.col("ts")).alias("at"), "reading_id", "raw")
+            .repartition(partitions_for(recent, TOGETHER), "device_sensor_id", "day"))
+    starts = good.withColumn("starts", F.coalesce(F.col("raw") != F.lag("raw").over(by_day), F.lit(False)))
+    # A day's first run has number 0 and no start of its own. All is read off the sorted readings, which aren't grouped by run.
+    runs = starts.select("device_sensor_id", "day", "at", "raw", F.count_if("starts").over(so_far).alias("run"),
+                         F.max(F.when(F.col("starts"), F.col("at"))).over(so_far).alias("since"))
+    in_first = F.col("run") == 0
     days = runs.groupBy("device_sensor_id", "day").agg(
-        F.max(F.col("until") - F.col("since")).alias("longest"), F.array_distinct(F.array(F.min(run), F.max(run))).alias("ends"))
+        F.max(F.col("at") - F.col("since")).alias("longest"), F.min("at").alias("first"), F.max("at").alias("last"),
+        F.max(F.when(in_first, F.col("raw"))).alias("first_raw"), F.max(F.when(in_first, F.col("at"))).alias("first_until"),
+        F.max("run").alias("run"), F.max_by("raw", "run").alias("last_raw"), F.max("since").alias("last_since"))
+    first_run = F.struct(F.lit(0).cast("bigint").alias("run"), F.col("first_raw").alias("raw"), F.col("first").alias("since"),
+                         F.col("first_until").alias("until"))
+    last_run = F.struct("run", F.col("last_raw").alias("raw"), F.col("last_since").alias("since"), F.col("last").alias("until"))
+    days = days.select("device_sensor_id", "day", F.greatest("longest", F.col("first_until") - F.col("first")).alias("longest"),
+                       F.when(F.col("run") > 0, F.array(first_run, last_run)).otherwise(F.array(first_run)).alias("ends"))
     across = Window.partitionBy("device_sensor_id").orderBy("day", "run")
     ends = days.select("device_sensor_id", "day", "longest", F.inline("ends"))
     joins = (F.col("raw") == F.lag("raw").over(across)) & (F.col("day") != F.lag("day").over(across))
