@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.timeutil import as_timestamp, floor_hour, micros, ts_lit
-from sensorlake.operators.decode import DECODE_LONG_SQL, decode_long
+from sensorlake.operators.common import partitions_for
+from sensorlake.operators.decode import DECODE_LONG_SQL, decode_long, value_of
 
 DAY = dt.timedelta(days=1)
 MICROSECOND = dt.timedelta(microseconds=1)
+TOGETHER = 250_000  # readings whose values are compared in one task, about
 
 
 def gridded_readings(readings: DataFrame, devices: DataFrame, device_sensors: DataFrame, sensors: DataFrame,
@@ -59,14 +61,20 @@ def probe_drift(readings: DataFrame, devices: DataFrame, device_sensors: DataFra
     through the offsets, in the sensor's unit per day. Probes with offsets in fewer than ``least_hours``
     hours, or in zones without a plant, have no row.
 
-    Readings shrink to one row for each probe and hour before they are compared, hour by hour.
+    Readings shrink to one row for each probe and hour before they are compared, hour by hour. They are dealt by
+    device and hour before they are decoded, into more parts the more there are, so no task holds a larger share of a larger table.
     """
     past = readings.where(F.col("ts") <= ts_lit(as_of))
-    hourly = (decode_long(past, devices, device_sensors, sensors).where("value IS NOT NULL")
-              .groupBy("device_sensor_id", "code", "sensor_type", floor_hour(F.col("ts")).alias("hour")).agg(F.avg("value").alias("value")))
+    parts = partitions_for(past, TOGETHER)
+    dealt = (past.select("device_id", floor_hour(F.col("ts")).alias("hour"), "encoded_data")
+             .join(devices.select("device_id", "code"), "device_id").repartition(parts, "code", "hour"))
+    hourly = (dealt.join(device_sensors.select("device_sensor_id", "device_id", "sensor_id", "sensor_order"), "device_id")
+              .join(sensors.select("sensor_id", "sensor_type", "divisor"), "sensor_id")
+              .select("device_sensor_id", "code", "sensor_type", "hour", value_of(F.col("encoded_data")).alias("value")).where("value IS NOT NULL")
+              .groupBy("device_sensor_id", "code", "sensor_type", "hour").agg(F.avg("value").alias("value")))
     plants = devices.select("code", "zone_id").join(zones.where("plant_id IS NOT NULL").select("zone_id", "plant_id"), "zone_id").drop("zone_id")
     group = Window.partitionBy("plant_id", "sensor_type", "hour")
-    offsets = (hourly.join(plants, "code")
+    offsets = (hourly.join(plants, "code").repartition(parts, "plant_id", "sensor_type", "hour")
                .select("device_sensor_id", "code", "sensor_type", "hour", F.count("*").over(group).alias("probes"),
                        (F.col("value") - F.median("value").over(group)).alias("offset"))
                .where(F.col("probes") >= least_probes))

@@ -7,7 +7,7 @@ positions and divisors, so a new device type is catalog data, not code.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.hexcodec import decode_wide_columns, word
@@ -38,6 +38,11 @@ def with_layout(readings: DataFrame, devices: DataFrame, device_sensors: DataFra
             .join(devices.select("device_id", "code"), "device_id"))
 
 
+def value_of(payload: Column) -> Column:
+    """The value that a layout row (``sensor_order``, ``divisor``) reads from a payload."""
+    return F.try_divide(word(payload, F.col("sensor_order")).cast("double"), F.col("divisor"))
+
+
 def decode_long(readings: DataFrame, devices: DataFrame, device_sensors: DataFrame,
                 sensors: DataFrame) -> DataFrame:
     """One row per reading and layout row of its device, with the decoded value."""

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from sensorlake.operators import outages
+from sensorlake.operators import comparison, outages
 from tests.seed import DEVICES, SENSORS, ZONES, frame
 
 AS_OF = dt.datetime(2026, 3, 1)
@@ -32,3 +32,10 @@ def test_probe_health_sorts_parts_of_bounded_size(tables, monkeypatch):
     got = outages.probe_health(*[tables[t] for t in ("readings", "devices", "device_sensors", "sensors")], AS_OF)
     assert parts(got, "device_sensor_id", "day") == 20
     assert [(r.readings, r.bad, r.stuck_s) for r in got.collect()] == [(40, 0, 39 * 600)]
+
+
+def test_probe_drift_compares_parts_of_bounded_size(tables, monkeypatch):
+    monkeypatch.setattr(comparison, "TOGETHER", 2)
+    got = comparison.probe_drift(*[tables[t] for t in ("readings", "devices", "device_sensors", "sensors", "zones")], AS_OF, 1, 1)
+    assert parts(got, "code", "hour") == parts(got, "plant_id", "sensor_type", "hour") == 20
+    assert [(r.hours, r.mean_offset) for r in got.collect()] == [(8, 0)]
