@@ -165,34 +165,34 @@ def apply_retention_to_store(spark: SparkSession, store: str, as_of, work: str,
     """Thin the store in place and return the rows each pass removed.
 
     Only partitions up to the first cutoff's date are read (partition
-    pruning). Survivors of the first pass are staged once; per-date counts of
-    the old rows and of their survivors (one row per date, so bounded by the
-    calendar, not the data) tell which dates change. Only those dates are
+    pruning). Times and ids alone tell how many rows of each date survive (one
+    row per date and pass, so bounded by the calendar, not the data). Payloads are
+    read only of weeks in which a date changes, and only those dates are
     rewritten, so a second run with the same ``as_of`` writes nothing.
     """
     first_cutoff = as_timestamp(as_of) - dt.timedelta(days=policy[0].older_than_days)
     history = storage.open_store(spark, store).where(
         F.col("reading_date") <= F.lit(first_cutoff.date()))
     rest, tiered = retention.split_tiered(history, as_of, policy)
-    flagged = storage.staged(spark, retention.tiered_survivors(tiered, as_of, policy),
-                             f"{work}/first-pass-survivors")
     old_per_date = {r.reading_date: r.n for r in tiered.groupBy("reading_date").agg(
         F.count(F.lit(1)).alias("n")).collect()}
-    kept = flagged.where(F.col("removed_by").isNull())
-    kept_per_date = {r.reading_date: r.n for r in kept.groupBy("reading_date").agg(
-        F.count(F.lit(1)).alias("n")).collect()}
-    later = {r.removed_by: r.n for r in flagged.where(F.col("removed_by").isNotNull())
-             .groupBy("removed_by").agg(F.count(F.lit(1)).alias("n")).collect()}
-    removed_by_pass = {i: later.get(i, 0) for i in range(len(policy))}
-    removed_by_pass[0] = sum(old_per_date.values()) - flagged.count()
+    times = tiered.select("reading_id", "device_id", "ts", "reading_date")
+    counts = storage.staged(spark, retention.tiered_survivors(times, as_of, policy)
+                            .groupBy("reading_date", "removed_by").agg(F.count(F.lit(1)).alias("n")),
+                            f"{work}/survivors-per-date").collect()
+    kept_per_date = {r.reading_date: r.n for r in counts if r.removed_by is None}
+    removed_by_pass = {i: sum(r.n for r in counts if r.removed_by == i) for i in range(len(policy))}
+    removed_by_pass[0] = sum(old_per_date.values()) - sum(r.n for r in counts)
     changed = sorted(d for d, n in old_per_date.items() if n > kept_per_date.get(d, 0))
     if not changed:
         return removed_by_pass
     in_changed = F.col("reading_date").isin(*changed)
-    new_content = rest.where(in_changed).unionByName(
-        kept.where(in_changed).select(*storage.STORE_COLUMNS))
-    staged = storage.staged(spark, new_content, f"{work}/rewritten-dates")
-    storage.replace_dates(spark, store, staged, changed)
+    # Whether a row survives depends on its device's other rows of the same week at most.
+    mondays = {d - dt.timedelta(days=d.weekday()) for d in changed}
+    in_weeks = F.col("reading_date").isin(*sorted(d for d in old_per_date if d - dt.timedelta(days=d.weekday()) in mondays))
+    kept = retention.tiered_survivors(tiered.where(in_weeks), as_of, policy).where(F.col("removed_by").isNull() & in_changed)
+    new_content = rest.where(in_changed).unionByName(kept.select(*storage.STORE_COLUMNS))
+    storage.replace_dates(spark, store, new_content, changed)
     return removed_by_pass
 
 

@@ -8,6 +8,9 @@ import re
 import pytest
 
 from sensorlake.operators import comparison, outages
+from sensorlake.plans import storage_jobs
+from sensorlake.session import new_work_dir
+from sensorlake.sources import storage
 from tests.seed import DEVICES, SENSORS, ZONES, frame
 
 AS_OF = dt.datetime(2026, 3, 1)
@@ -39,3 +42,12 @@ def test_probe_drift_compares_parts_of_bounded_size(tables, monkeypatch):
     got = comparison.probe_drift(*[tables[t] for t in ("readings", "devices", "device_sensors", "sensors", "zones")], AS_OF, 1, 1)
     assert parts(got, "code", "hour") == parts(got, "plant_id", "sensor_type", "hour") == 20
     assert [(r.hours, r.mean_offset) for r in got.collect()] == [(8, 0)]
+
+
+def test_retention_writes_payloads_to_the_store_alone(spark, tables):
+    work = new_work_dir(spark, "test-retention")
+    storage.write_readings_store(tables["readings"], f"{work}/readings")
+    removed = storage_jobs.apply_retention_to_store(spark, f"{work}/readings", AS_OF + dt.timedelta(days=30), f"{work}/pass")
+    assert removed == {0: 32, 1: 0, 2: 0}
+    scratch = spark.read.option("recursiveFileLookup", True).parquet(f"{work}/pass")
+    assert "encoded_data" not in scratch.columns
