@@ -25,7 +25,7 @@ from pyspark import RDD
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorlake.llm.common import read, staged
+from sensorlake.llm.common import let_go, read, staged
 
 ORDER = 5
 BITS = 12  # for each character
@@ -82,6 +82,7 @@ def deal(rows: DataFrame, parts: int) -> RDD:
         return pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(packed, pa.binary())], ["part", "packet"])
 
     def by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         held: list[pa.RecordBatch] = []
         for batch in batches:
             if batch.num_rows:
@@ -114,6 +115,7 @@ def added(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.nd
 def count_grams(dealt: RDD, trusted: RDD, spark: SparkSession) -> DataFrame:
     """``part, gram, c``: the strings in each part's documents and how often trusted ones hold them, which may be never."""
     def count(part: int, pairs: Iterator[tuple[int, bytes]]) -> Iterator[tuple[int, bytes]]:
+        let_go()
         good: set = set()
 
         def documents() -> Iterator[pa.Table]:
@@ -198,6 +200,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     answers = deal(asked.select("part", fold.alias("fold"), "gram").join(model, ["fold", "gram"]).select("part", "gram", "surprise"), parts)
 
     def score(pairs: Iterator[tuple[int, bytes]]) -> Iterator[tuple]:
+        let_go()
         held: list[pa.Table] = []
         keys, surprise = np.zeros(0, np.int64), np.zeros(0, np.float32)  # a part may hold empty texts only
         for _, packet in pairs:  # answers come before documents

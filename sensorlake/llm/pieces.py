@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.llm.common import read
+from sensorlake.llm.common import kept, read
 
 MARK = "▁"
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
@@ -164,7 +164,7 @@ def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
         content = file.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _loaded(content)
+        pieces = kept(("pieces", content), lambda: Pieces(content))  # the vocabulary and the words met so far
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
@@ -181,12 +181,6 @@ def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, n_tokens bigint, token_ids array<int>, exact boolean")
 
 
-@lru_cache(1)
-def _loaded(model: bytes) -> Pieces:
-    """The vocabulary, kept by a Python worker from task to task."""
-    return Pieces(model)
-
-
 def tokenize_documents(spark: SparkSession, location: str) -> DataFrame:
     """The token ids of every document, and whether they decode to its text."""
     return encode_documents(read(spark, location, "documents"))
