@@ -3,7 +3,7 @@
 The model is an interpolated modified Kneser-Ney model over strings of five
 characters. It's a table with a row for each string in the corpus, so it grows
 with the corpus, and it's never gathered in one place. Documents are dealt to
-parts once; each part asks the table for the strings that its documents hold,
+parts; each part asks the table for the strings that its documents hold,
 each string once, and scores the documents with the answers. The parts form two
 folds, and trusted text of one fold makes the model for the other: no text is
 judged by a model that has seen it, so trusted and other text compare. A document
@@ -21,7 +21,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import RDD
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,25 +60,24 @@ def pack(table: pa.Table) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def unpack(packet: bytes) -> pa.Table:
-    return pa.ipc.open_stream(packet).read_all()
+def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """The rows of each packet, one packet at a time, and the part they belong to."""
+    for batch in batches:
+        for part, packet in zip(batch["part"].to_pylist(), batch["packet"], strict=True):
+            yield part, pa.ipc.open_stream(packet.as_buffer()).read_all()
 
 
-def deal(rows: DataFrame, parts: int) -> RDD:
-    """Packets of ``rows``, each at the partition that its column ``part`` names.
-
-    What is dealt stays in the shuffle's files while the result is in use, so
-    several jobs can read it, and it's dealt again if an executor is lost.
-    """
+def packets(rows: DataFrame) -> DataFrame:
+    """``part, packet``: ``rows`` packed by their column ``part``."""
     names = [c for c in rows.columns if c != "part"]
 
-    def packets(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    def packed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(held)
         part = table["part"].to_numpy()
         order = np.argsort(part, kind="stable")
         found, starts = np.unique(part[order], return_index=True)
-        packed = [pack(table.select(names).take(pa.array(at))) for at in np.split(order, starts[1:])]
-        return pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(packed, pa.binary())], ["part", "packet"])
+        each = [pack(table.select(names).take(pa.array(at))) for at in np.split(order, starts[1:])]
+        return pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(each, pa.binary())], ["part", "packet"])
 
     def by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         let_go()
@@ -88,12 +86,22 @@ def deal(rows: DataFrame, parts: int) -> RDD:
             if batch.num_rows:
                 held.append(batch)
             if sum(x.nbytes for x in held) >= PACKED:
-                yield packets(held)
+                yield packed(held)
                 held = []
         if held:
-            yield packets(held)
+            yield packed(held)
+
+    return rows.mapInArrow(by_part, "part int, packet binary")
+
+
+def deal(first: DataFrame, second: DataFrame, parts: int) -> DataFrame:
+    """Packets of both, each at the partition that its ``part`` names, with those of ``first`` before those of ``second``.
 
-    return rows.mapInArrow(by_part, "part int, packet binary").rdd.map(tuple).partitionBy(parts, int)
+    Everything here stays with DataFrames: steps on RDDs have Python workers of their own,
+    which an executor would hold in memory beside those of all other steps.
+    """
+    both = packets(first).withColumn("turn", F.lit(0)).unionByName(packets(second).withColumn("turn", F.lit(1)))
+    return both.repartitionById(parts, "part").sortWithinPartitions("turn").select("part", "packet")
 
 
 def together(packets: Iterator[pa.Table]) -> Iterator[tuple[pa.Table, list[str]]]:
@@ -112,15 +120,19 @@ def added(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.nd
     return keys, np.bincount(numbers, np.concatenate([c for _, c in found]), len(keys))
 
 
-def count_grams(dealt: RDD, trusted: RDD, spark: SparkSession) -> DataFrame:
-    """``part, gram, c``: the strings in each part's documents and how often trusted ones hold them, which may be never."""
-    def count(part: int, pairs: Iterator[tuple[int, bytes]]) -> Iterator[tuple[int, bytes]]:
+def count_grams(dealt: DataFrame) -> DataFrame:
+    """``part, gram, c``: the strings in each part's documents and how often trusted ones hold them, which may be never.
+
+    ``dealt`` has the ids ``t`` of trusted documents before the documents.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         let_go()
         good: set = set()
+        part = 0
 
         def documents() -> Iterator[pa.Table]:
-            for _, packet in pairs:  # labels come before documents
-                rows = unpack(packet)
+            nonlocal part
+            for part, rows in unpacked(batches):
                 if "text" in rows.column_names:
                     yield rows
                 else:
@@ -135,16 +147,10 @@ def count_grams(dealt: RDD, trusted: RDD, spark: SparkSession) -> DataFrame:
                 found = [added(found)]
         if found:
             keys, counts = added(found)
-            yield part, pack(pa.table({"gram": keys, "c": counts.astype(np.int64)}))
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, packet in zip(*(x.to_pylist() for x in batch.columns), strict=True):
-                own = unpack(packet)
-                yield from own.add_column(0, "part", pa.array(np.full(len(own), part, np.int32))).to_batches(1 << 16)
+            own = pa.table({"part": np.full(len(keys), part, np.int32), "gram": keys, "c": counts.astype(np.int64)})
+            yield from own.to_batches(1 << 16)
 
-    packets = trusted.union(dealt).mapPartitionsWithIndex(count)
-    return spark.createDataFrame(packets, "part int, packet binary", verifySchema=False).mapInArrow(rows, "part int, gram bigint, c bigint")
+    return dealt.mapInArrow(count, "part int, gram bigint, c bigint")
 
 
 def train(counts: DataFrame) -> DataFrame:
@@ -182,29 +188,27 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
     ``mark`` tells rows with one id and different texts or languages apart.
     """
-    spark = docs.sparkSession
     characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = max(2 * spark.sparkContext.defaultParallelism, characters // PART)
+    parts = max(2 * docs.sparkSession.sparkContext.defaultParallelism, characters // PART)
     kind = docs.schema["doc_id"].dataType
 
     def part(*of: Column) -> Column:
         return F.pmod(F.xxhash64(*of), F.lit(parts)).cast("int").alias("part")
 
     # Documents without an id are dealt by their text, so that they don't meet in one part.
-    dealt = deal(docs.select(part("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))), "doc_id", "lang", row_mark(), "text"), parts)
-    labels = deal(trusted.select(F.col("t").cast(kind).alias("t")).select(part("t", F.lit(None).cast("string")), "t"), parts)
-    asked = staged(count_grams(dealt, labels, spark), "part-grams")
+    documents = docs.select(part("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))), "doc_id", "lang", row_mark(), "text")
+    labels = trusted.select(F.col("t").cast(kind).alias("t")).select(part("t", F.lit(None).cast("string")), "t")
+    asked = staged(count_grams(deal(labels, documents, parts)), "part-grams", free=True)
     fold = F.col("part") % 2
     counts = asked.groupBy("gram").agg(*[F.sum(F.when(fold != k, F.col("c")).otherwise(0)).alias(f"c{k}") for k in (0, 1)])
     model = train(counts.select("gram", F.posexplode(F.array("c0", "c1")).alias("fold", "c")))
-    answers = deal(asked.select("part", fold.alias("fold"), "gram").join(model, ["fold", "gram"]).select("part", "gram", "surprise"), parts)
+    answers = asked.select("part", fold.alias("fold"), "gram").join(model, ["fold", "gram"]).select("part", "gram", "surprise")
 
-    def score(pairs: Iterator[tuple[int, bytes]]) -> Iterator[tuple]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         let_go()
         held: list[pa.Table] = []
         keys, surprise = np.zeros(0, np.int64), np.zeros(0, np.float32)  # a part may hold empty texts only
-        for _, packet in pairs:  # answers come before documents
-            rows = unpack(packet)
+        for _, rows in unpacked(batches):  # answers come before documents
             if "text" not in rows.column_names:
                 held.append(rows)
                 continue
@@ -215,13 +219,13 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
                 keys, surprise = table["gram"].to_numpy()[order], table["surprise"].to_numpy()[order]
             for own, texts in together(iter([rows])):
                 different, numbers = grams(texts)
-                sizes = [len(x) for x in texts]
+                sizes = np.array([len(x) for x in texts], np.int64)
                 each = surprise[np.searchsorted(keys, different)].astype(np.float64)[numbers] if len(different) else np.zeros(0)
-                sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), each, len(sizes))
-                yield from zip(*(own[c].to_pylist() for c in ("doc_id", "lang", "mark")), sizes, sums.tolist(), strict=True)
+                sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), each, len(sizes)).astype(np.float64)  # whole numbers if all are empty
+                yield from own.drop_columns("text").append_column("n", pa.array(sizes)).append_column("surprise", pa.array(sums)).to_batches()
 
-    scored = answers.union(dealt).mapPartitions(score)
-    return spark.createDataFrame(scored, f"doc_id {kind.simpleString()}, lang string, mark bigint, n bigint, surprise double", verifySchema=False)
+    return deal(answers, documents, parts).mapInArrow(
+        score, f"doc_id {kind.simpleString()}, lang string, mark bigint, n bigint, surprise double")
 
 
 def row_mark() -> Column:
@@ -231,7 +235,7 @@ def row_mark() -> Column:
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``classify`` with the ``mark`` of each row."""
     trusted = labels.filter("quality = 1").select(F.col("doc_id").alias("t")).distinct()
-    scores = staged(perplexities(docs, trusted).join(trusted, F.col("doc_id") == F.col("t"), "left"), "perplexities")
+    scores = staged(perplexities(docs, trusted).join(trusted, F.col("doc_id") == F.col("t"), "left"), "perplexities", free=True)
     good = scores.filter("t IS NOT NULL AND n > 0")
     mean = good.agg(F.sum("surprise") / F.sum("n")).first()[0] or 0.0
     level = (F.col("surprise") + PRIOR * mean) / (F.col("n") + PRIOR)

@@ -43,6 +43,18 @@ def test_rejecting_a_row_leaves_others_with_its_id(spark):
     assert {(1, good[1][1]), (2, good[2][1]), odd[2][:2]} <= set(left)
 
 
+def test_quality_model_needs_no_second_set_of_python_workers(spark, monkeypatch):
+    """Steps on RDDs run in Python workers of their own, which stay in an executor's memory beside the others."""
+    docs = table(spark, [(n, prose(n, 120), "en", "a") for n in range(40)])
+    labels = spark.createDataFrame([(n, 1) for n in range(0, 40, 2)], "doc_id bigint, quality int")
+
+    def rdd(self):
+        raise AssertionError("a step on an RDD")
+
+    monkeypatch.setattr(type(docs), "rdd", property(rdd))
+    assert language_model.classify(docs, labels).count() == 40
+
+
 def test_repeats_keep_every_row_and_column(spark):
     passage = prose(9, 80)
     docs = table(spark, [(1, prose(1, 40) + passage, "en", "a"), (None, passage + prose(2, 40), "en", None), (3, None, None, None), (3, "short", "en", "a")])
